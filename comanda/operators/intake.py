@@ -155,3 +155,19 @@ FROM menu_prices GROUP BY 1, 2
 HAVING count(*) > 1 OR count(*) FILTER (WHERE price IS NULL) > 0
     OR lower(food) IS NULL OR lower(size) IS NULL
 """
+
+_HASH = "sha256('order:' || request_id)"
+_UUID = (f"substr({_HASH}, 1, 8) || '-' || substr({_HASH}, 9, 4) || '-4' || substr({_HASH}, 14, 3)"
+         f" || '-' || substr('89ab', CAST(('0x' || substr({_HASH}, 17, 1)) AS INTEGER) % 4 + 1, 1)"
+         f" || substr({_HASH}, 18, 3) || '-' || substr({_HASH}, 21, 12)")
+
+BUILD_ORDERS_SQL = f"""
+SELECT r.request_id, {_UUID.replace('request_id', 'r.request_id')} AS id, r.name AS username,
+       r.email, r.phone_number, r.food, r.size, CAST(coalesce(p.price, 0) AS DECIMAL(18,2)) AS cost,
+       r.city, date_trunc('second', r.submitted_at) AS "time", 0 AS order_completed
+FROM {_REQUESTS} r
+LEFT JOIN (SELECT lower(food) AS food, lower(size) AS size, min(price) AS price
+           FROM menu_prices GROUP BY 1, 2) p
+  ON p.food = lower(r.food) AND p.size = lower(r.size)
+WHERE {_OK.replace('coalesce(length(', 'coalesce(length(r.')}
+"""

@@ -49,3 +49,23 @@ FROM food_orders
 BILLING_RECORDS_SQL = """
 SELECT id, username AS customer_name, email AS customer_email, cost AS food_cost FROM food_orders
 """
+
+CONFIRMATION_NOTICES_SQL = """
+SELECT id AS order_id, email, username,
+       printf('Hello %s, thank you for your order %s. It is confirmed.',
+              coalesce(username, 'null'), coalesce(id, 'null')) AS message
+FROM food_orders
+"""
+
+
+def _completion_notices_sql() -> str:
+    from comanda.operators.messages import COMPLETED_CTE
+    return f"""
+WITH {COMPLETED_CTE}
+SELECT DISTINCT ON (kafka_partition, kafka_offset) kafka_partition, kafka_offset, order_id,
+       email_id AS email, printf('Your order %s is ready.', order_id) AS message
+FROM completions
+"""
+
+
+COMPLETION_NOTICES_SQL = _completion_notices_sql()

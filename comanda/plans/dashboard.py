@@ -56,3 +56,12 @@ def totals_view(location: str):
     def view(spark, pipeline, batch_id):
         rewrite(order_totals(pipeline.current_orders(spark)), location)
     return view
+
+
+def _refresh_sql() -> str:
+    from comanda.operators.metrics import DAILY_KPIS_SQL
+    return DAILY_KPIS_SQL
+
+
+# The KPI row the refresh returns is the daily KPI row of the snapshot.
+REFRESH_DASHBOARD_SQL = _refresh_sql()

@@ -53,3 +53,17 @@ def append_built_orders(spark: SparkSession, store: OrderStore, built: DataFrame
     are skipped, so a rerun adds nothing."""
     store.append_new(spark, built)
     return store.scan(spark)
+
+
+def _append_sql() -> str:
+    from comanda.operators.intake import BUILD_ORDERS_SQL
+    return f"""
+WITH built AS ({BUILD_ORDERS_SQL})
+SELECT id, username, email, food, size, cost, "time", order_completed FROM food_orders
+UNION ALL
+SELECT id, username, email, food, size, cost, "time", order_completed FROM built
+WHERE id NOT IN (SELECT id FROM food_orders)
+"""
+
+
+APPEND_ORDERS_TO_STORE_SQL = _append_sql()

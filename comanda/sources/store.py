@@ -72,3 +72,9 @@ class OrderStore:
         (orders.select(*STORE_COLUMNS)
          .join(stored_ids, "id", "left_anti")
          .write.mode("append").parquet(self.location))
+
+
+# An existing store is left as it is: creating it returns the stored rows.
+CREATE_ORDER_STORE_SQL = """
+SELECT id, username, email, food, size, cost, "time", order_completed FROM food_orders
+"""

@@ -80,3 +80,27 @@ def dedupe_orders_within_watermark(events: DataFrame, delay: str = "7 days") ->
             .dropDuplicatesWithinWatermark(["id"])
             .select("id", "username", "email", "food", "size", "cost", "time",
                     "order_completed", "kafka_partition", "kafka_offset"))
+
+
+def _over_first_orders(select: str) -> str:
+    from comanda.operators.messages import CONFIRMED_CTE
+    return f"WITH {CONFIRMED_CTE}\n{select}"
+
+
+RUNNING_TOTALS_SQL = _over_first_orders("""
+SELECT count(*) AS total_orders, CAST(coalesce(sum(cost), 0) AS DECIMAL(28,2)) AS total_revenue
+FROM firsts
+""")
+
+STREAM_ORDERS_BY_FOOD_SQL = _over_first_orders(
+    "SELECT food, count(*) AS num_orders FROM firsts GROUP BY food")
+
+STREAM_ORDERS_BY_INTERVAL_SQL = _over_first_orders("""
+SELECT time_bucket(INTERVAL 15 MINUTE, "time") AS time_window, count(*) AS num_orders
+FROM firsts WHERE "time" IS NOT NULL GROUP BY 1
+""")
+
+RUNNING_UNIQUE_RECIPIENTS_SQL = _over_first_orders("""
+SELECT count(DISTINCT email) AS recipients FROM classified
+WHERE has_id AND coalesce(length(email) > 0, false)
+""")

@@ -111,3 +111,65 @@ class OrderPipeline:
         """Start the pipeline on a stream of ``order_events`` rows."""
         self.prepare(spark)
         return start_foreach_batch(events, self.process, checkpoint, trigger)
+
+
+# Reference SQL (DuckDB) for what the pipeline leaves behind once it has read
+# the whole topic dump on top of the stored orders.
+def _after_pipeline(select: str, more_ctes: str = "") -> str:
+    from comanda.operators.messages import COMPLETED_CTE, CONFIRMED_CTE
+    return f"""
+WITH {CONFIRMED_CTE}, {COMPLETED_CTE}, ingested AS (
+  SELECT id, username, email, food, size, cost, "time", order_completed FROM food_orders
+  UNION ALL
+  SELECT id, username, email, food, size, cost, "time", order_completed FROM firsts
+  WHERE id NOT IN (SELECT id FROM food_orders)
+), current_orders AS (
+  SELECT i.id, i.username, i.email, i.food, i.size, i.cost, i."time",
+         CASE WHEN i.id IN (SELECT order_id FROM completions) THEN 1 ELSE i.order_completed END
+           AS order_completed
+  FROM ingested i
+){more_ctes}
+{select}"""
+
+
+COMPLETE_ORDERS_SQL = _after_pipeline("SELECT * FROM current_orders")
+
+RESUME_ORDER_INGEST_SQL = _after_pipeline("SELECT * FROM ingested")
+
+CURRENT_ORDER_BOARD_SQL = _after_pipeline("""
+SELECT CAST(row_number() OVER (ORDER BY "time" DESC NULLS FIRST, id) - 1 AS INTEGER) AS position,
+       id, "time", username, email, food, size, cost, order_completed,
+       coalesce(order_completed <> 0, false) AS is_completed
+FROM (SELECT * FROM current_orders ORDER BY "time" DESC NULLS FIRST, id LIMIT 20)
+""")
+
+RUNNING_BACKLOG_SQL = _after_pipeline(
+    "SELECT count(*) FILTER (WHERE order_completed = 0) AS active_orders FROM current_orders")
+
+LEGACY_ORDER_MONITOR_SQL = _after_pipeline("""
+SELECT count(*) AS total_orders, CAST(coalesce(sum(cost), 0) AS DECIMAL(28,2)) AS total_revenue,
+       count(*) FILTER (WHERE order_completed = 0) AS active_orders
+FROM current_orders
+""")
+
+LIVE_DASHBOARD_SQL = _after_pipeline("""
+SELECT count(*) AS total_orders,
+       count(*) FILTER (WHERE order_completed = 0) AS active_orders,
+       count(*) - count(*) FILTER (WHERE order_completed = 0) AS completed_orders,
+       CAST(sum(cost) AS DECIMAL(28,2)) AS revenue,
+       (SELECT count(*) FROM (SELECT email, min(CAST("time" AS DATE)) AS f FROM current_orders
+                              WHERE email IS NOT NULL AND "time" IS NOT NULL GROUP BY email)
+        WHERE f = (SELECT d FROM day)) AS new_customers
+FROM current_orders WHERE CAST("time" AS DATE) = (SELECT d FROM day)
+""", more_ctes=', day AS (SELECT max(CAST("time" AS DATE)) AS d FROM food_orders)')
+
+NOTIFY_CUSTOMERS_SQL = _after_pipeline("""
+SELECT 'confirmed' AS kind, id AS order_id, kafka_offset AS source_offset, email,
+       printf('Hello %s, thank you for your order %s. It is confirmed.',
+              coalesce(username, 'null'), id) AS message
+FROM firsts WHERE id NOT IN (SELECT id FROM food_orders)
+UNION ALL
+SELECT DISTINCT ON (kafka_partition, kafka_offset) 'completed', order_id, kafka_offset, email_id,
+       printf('Your order %s is ready.', order_id)
+FROM completions
+""")
