@@ -171,3 +171,18 @@ LEFT JOIN (SELECT lower(food) AS food, lower(size) AS size, min(price) AS price
   ON p.food = lower(r.food) AND p.size = lower(r.size)
 WHERE {_OK.replace('coalesce(length(', 'coalesce(length(r.')}
 """
+
+
+def _order_intake_sql() -> str:
+    from comanda.operators.messages import json_object_sql
+    text = [(c, f"to_json({c})") for c in ["id", "username", "email", "phone_number", "food", "size"]]
+    value = json_object_sql(text + [
+        ("cost", "CAST(cost AS VARCHAR)"), ("city", "to_json(city)"),
+        ("time", """to_json(strftime("time", '%Y-%m-%d %H:%M:%S'))"""),
+        ("order_completed", "CAST(order_completed AS VARCHAR)")])
+    return f"""
+SELECT request_id, 'order_confirmed' AS topic, {value} AS value FROM ({BUILD_ORDERS_SQL})
+"""
+
+
+ORDER_INTAKE_SQL = _order_intake_sql()

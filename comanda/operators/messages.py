@@ -317,3 +317,35 @@ READ_ORDER_EVENTS_SQL = """
 SELECT kafka_partition, kafka_offset, broker_ts, decode(value) AS payload
 FROM order_events WHERE topic = 'order_confirmed'
 """
+
+
+def json_object_sql(pairs: list[tuple[str, str]]) -> str:
+    """DuckDB text of a compact JSON object in Spark's ``to_json`` layout:
+    strings escaped by ``to_json``, decimals written with their scale, nulls
+    as ``null``."""
+    parts = []
+    for i, (key, expr) in enumerate(pairs):
+        parts.append(f"'{'{' if i == 0 else ','}\"{key}\":' || coalesce({expr}, 'null')")
+    return " || ".join(parts) + " || '}'"
+
+
+def _text(c: str) -> str:
+    return f"to_json({c})"
+
+
+ORDER_JSON_SQL = json_object_sql([
+    ("id", _text("id")), ("username", _text("username")), ("email", _text("email")),
+    ("food", _text("food")), ("size", _text("size")), ("cost", "CAST(cost AS VARCHAR)"),
+    ("time", _text("""strftime("time", '%Y-%m-%d %H:%M:%S')""")),
+    ("order_completed", "CAST(order_completed AS VARCHAR)"),
+])
+
+ENCODE_CONFIRMED_ORDERS_SQL = f"""
+SELECT id, 'order_confirmed' AS topic, {ORDER_JSON_SQL} AS value FROM food_orders
+"""
+
+ENCODE_COMPLETION_EVENTS_SQL = f"""
+SELECT id, 'order_completed' AS topic,
+       {json_object_sql([("order_id", _text("id")), ("email_id", _text("email"))])} AS value
+FROM food_orders WHERE order_completed = 1
+"""
