@@ -128,7 +128,8 @@ def daily_kpis_by_day(orders: DataFrame) -> DataFrame:
                     active.alias("active_orders"),
                     (total - active).alias("completed_orders"),
                     F.col("revenue").cast(MONEY_TOTAL).alias("revenue"),
-                    _zero(F.col("new_customers")).alias("new_customers")))
+                    _zero(F.col("new_customers")).alias("new_customers"))
+            .orderBy("day"))
 
 
 def new_customers_by_day(orders: DataFrame) -> DataFrame:
