@@ -18,3 +18,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def drop_known_keys(rows: DataFrame, table: DataFrame, key: list[str],
+                    max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``rows`` whose key does not occur in ``table``, whose keys are unique.
+
+    ``rows`` is a micro-batch and ``table`` all history.  When the batch's
+    keys fit the broadcast bound, the table's key columns are scanned once
+    and probed against the broadcast keys, so history is neither shuffled nor
+    sorted; the keys found (at most one per batch key) are then removed from
+    the batch.  Beyond the bound both sides shuffle on the key.
+    """
+    keys = rows.select(*key)
+    if keys.limit(max_rows + 1).count() <= max_rows:
+        known = table.select(*key).join(F.broadcast(keys), key, "left_semi")
+        return rows.join(F.broadcast(known), key, "left_anti")
+    return rows.join(table.select(*key), key, "left_anti")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from comanda.operators.sizing import drop_known_keys
 from comanda.sources.store import table_exists
 
 
@@ -31,8 +32,7 @@ class KeyedTable:
     def append_once(self, spark: SparkSession, rows: DataFrame) -> None:
         """Append ``rows`` (unique per key) whose key is not in the table yet."""
         cols = [f.name for f in self.schema.fields]
-        (rows.select(*cols)
-         .join(self.read(spark).select(*self.key), self.key, "left_anti")
+        (drop_known_keys(rows.select(*cols), self.read(spark), self.key)
          .write.mode("append").parquet(self.location))
 
 

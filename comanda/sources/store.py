@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from comanda.operators.sizing import drop_known_keys
 from comanda.schema import STORE_COLUMNS, STORE_DDL, STORE_SCHEMA
 
 
@@ -62,16 +63,18 @@ class OrderStore:
         """Load an exported orders table into an absent or empty store."""
         orders.select(*STORE_COLUMNS).write.mode("append").parquet(self.location)
 
+    def append(self, orders: DataFrame) -> None:
+        """Append ``orders``, whose ids the caller has checked to be new, in one write."""
+        orders.select(*STORE_COLUMNS).write.mode("append").parquet(self.location)
+
     def append_new(self, spark: SparkSession, orders: DataFrame) -> None:
         """Append the rows of ``orders`` whose id is not stored yet, in one write.
 
         ``orders`` must hold each id at most once.  The existing ids are read
         as one pruned column of the store.
         """
-        stored_ids = self.scan(spark).select("id")
-        (orders.select(*STORE_COLUMNS)
-         .join(stored_ids, "id", "left_anti")
-         .write.mode("append").parquet(self.location))
+        self.append(drop_known_keys(orders.select(*STORE_COLUMNS),
+                                    self.scan(spark), ["id"]))
 
 
 # An existing store is left as it is: creating it returns the stored rows.

@@ -36,8 +36,11 @@ class OrderLog:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         firsts = first_in_log_order(
-            classify_confirmed(distinct_messages(batch)).filter("usable"))
-        self.table.append_once(spark, firsts)
+            classify_confirmed(distinct_messages(batch)).filter("usable")).persist()
+        try:
+            self.table.append_once(spark, firsts)
+        finally:
+            firsts.unpersist()
 
     def start(self, spark: SparkSession, events: DataFrame, checkpoint: str,
               trigger: dict | None = None):

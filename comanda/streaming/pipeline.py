@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from comanda.functions.text import completion_message, confirmation_message
 from comanda.operators.lifecycle import apply_completions
+from comanda.operators.sizing import drop_known_keys
 from comanda.operators.messages import (
     classify_completions, classify_confirmed, distinct_messages, first_in_log_order,
 )
@@ -76,16 +77,17 @@ class OrderPipeline:
     # One micro-batch.
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        msgs = distinct_messages(batch).persist()
+        msgs = distinct_messages(batch)
+        orders = classify_confirmed(msgs).persist()
+        completions = classify_completions(msgs).persist()
+        fresh = None
         try:
-            orders = classify_confirmed(msgs)
-            completions = classify_completions(msgs)
             bad_cols = [*MESSAGE_KEY, "payload", "reason"]
             self.quarantine.append_once(spark, orders.filter(~F.col("usable")).select(*bad_cols)
                                         .unionByName(completions.filter(~F.col("usable"))
                                                      .select(*bad_cols)))
-            fresh = (first_in_log_order(orders.filter("usable"))
-                     .join(self.store.scan(spark).select("id"), "id", "left_anti"))
+            fresh = drop_known_keys(first_in_log_order(orders.filter("usable")),
+                                    self.store.scan(spark), ["id"]).persist()
             good_completions = completions.filter("usable")
             if self.outbox is not None:
                 notices = fresh.select(
@@ -98,11 +100,13 @@ class OrderPipeline:
                     F.col("email_id").alias("email"),
                     completion_message(F.col("order_id")).alias("message")))
                 self.outbox.append_once(spark, notices)
-            self.store.append_new(spark, fresh.select(*STORE_COLUMNS))
+            self.store.append(fresh)
             self.completions.append_once(spark, good_completions.select(
                 "kafka_partition", "kafka_offset", "broker_ts", "order_id", "email_id"))
         finally:
-            msgs.unpersist()
+            for df in (orders, completions, fresh):
+                if df is not None:
+                    df.unpersist()
         for view in self.views:
             view(spark, self, batch_id)
 
