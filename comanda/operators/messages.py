@@ -30,8 +30,13 @@ def route_events(events: DataFrame, topic: str) -> DataFrame:
 
 
 def distinct_messages(events: DataFrame) -> DataFrame:
-    """One row per message; re-read copies of a message are dropped."""
-    return events.dropDuplicates(MESSAGE_KEY)
+    """One row per message; re-read copies of a message are dropped.
+
+    Copies of a message are equal in every column, so a plain ``distinct``
+    drops them: a hash aggregate with map-side combining, where keeping the
+    first payload per key would need a sort-based aggregate.
+    """
+    return events.distinct()
 
 
 def with_payload(events: DataFrame) -> DataFrame:
@@ -142,26 +147,25 @@ def check_constraints(events: DataFrame, stored: DataFrame) -> DataFrame:
 
     A message is accepted when it is usable, its id is not stored, and it is
     the first usable message with that id in log order; exactly the messages
-    an ingest adds.
+    an ingest adds.  One pass: usable messages are ranked per id, while each
+    unusable one gets a key of its own (its log position), so no partition
+    collects all bad messages and their store lookup never matters.
     """
     msgs = classify_confirmed(distinct_messages(route_events(events, CONFIRMED_TOPIC)))
-    w = Window.partitionBy("id").orderBy(*LOG_ORDER)
-    stored_ids = stored.select("id", F.lit(True).alias("_stored"))
-    ranked = (msgs.filter("usable")
+    key = F.when(F.col("usable"), F.col("id")).otherwise(
+        F.concat_ws(":", F.lit("\u0000unusable"), "kafka_partition", "kafka_offset"))
+    w = Window.partitionBy("_key").orderBy(*LOG_ORDER)
+    stored_ids = stored.select(F.col("id").alias("_key"), F.lit(True).alias("_stored"))
+    ranked = (msgs.withColumn("_key", key)
               .withColumn("_rank", F.row_number().over(w))
-              .join(stored_ids, "id", "left"))
-    accepted = (ranked.select(
-        "kafka_partition", "kafka_offset", "id",
-        ((F.col("_rank") == 1) & F.col("_stored").isNull()).alias("accepted"),
-        F.when(F.col("_stored"), "id already stored")
-         .when(F.col("_rank") > 1, "id already seen earlier in the log")
-         .alias("reject_reason")))
-    rejected = (msgs.filter(~F.col("usable"))
-                .select("kafka_partition", "kafka_offset",
-                        F.when(F.col("has_id"), F.col("id")).alias("id"),
-                        F.lit(False).alias("accepted"),
-                        F.col("reason").alias("reject_reason")))
-    return accepted.unionByName(rejected)
+              .join(stored_ids, "_key", "left"))
+    accepted = F.col("usable") & (F.col("_rank") == 1) & F.col("_stored").isNull()
+    reason = (F.when(~F.col("usable"), F.col("reason"))
+              .when(F.col("_stored"), "id already stored")
+              .when(F.col("_rank") > 1, "id already seen earlier in the log"))
+    return ranked.select("kafka_partition", "kafka_offset",
+                         F.when(F.col("has_id"), F.col("id")).alias("id"),
+                         accepted.alias("accepted"), reason.alias("reject_reason"))
 
 
 def quarantine_messages(events: DataFrame) -> DataFrame:
