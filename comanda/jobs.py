@@ -155,6 +155,14 @@ def orders_by_food(spark, tables_dir):
     return product_mix.orders_by_food(_orders(spark, tables_dir))
 
 
+def orders_by_food_and_size(spark, tables_dir):
+    return product_mix.orders_by_food_and_size(_orders(spark, tables_dir))
+
+
+def customer_order_counts(spark, tables_dir):
+    return metrics.customer_order_counts(_orders(spark, tables_dir))
+
+
 def food_share(spark, tables_dir):
     return product_mix.food_share(_orders(spark, tables_dir))
 

@@ -146,6 +146,20 @@ def approx_daily_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
                  .alias("customers_estimate")))
 
 
+def customer_order_counts(orders: DataFrame) -> DataFrame:
+    """Per customer over all history: orders, revenue, first and last order date.
+
+    The basis of repeat-customer reports.  A hot customer's rows are folded
+    map-side by partial aggregation before the shuffle on email.
+    """
+    return (orders.filter(F.col("email").isNotNull())
+            .groupBy("email")
+            .agg(F.count(F.lit(1)).alias("num_orders"),
+                 F.coalesce(F.sum("cost"), F.lit(0)).cast(MONEY_TOTAL).alias("revenue"),
+                 F.min("time").cast("date").alias("first_order_date"),
+                 F.max("time").cast("date").alias("last_order_date")))
+
+
 def total_order_count(orders: DataFrame) -> DataFrame:
     return orders.agg(F.count(F.lit(1)).alias("total_orders"))
 
@@ -230,6 +244,12 @@ SELECT first_order_date AS day, count(*) AS new_customers
 FROM ({FIRST_ORDER_DATES_SQL}) GROUP BY 1
 """
 
+CUSTOMER_ORDER_COUNTS_SQL = """
+SELECT email, count(*) AS num_orders, CAST(coalesce(sum(cost), 0) AS DECIMAL(28,2)) AS revenue,
+       min(CAST("time" AS DATE)) AS first_order_date, max(CAST("time" AS DATE)) AS last_order_date
+FROM food_orders WHERE email IS NOT NULL GROUP BY email
+"""
+
 TOTAL_ORDER_COUNT_SQL = "SELECT count(*) AS total_orders FROM food_orders"
 
 TOTAL_REVENUE_SQL = (

@@ -31,3 +31,12 @@ SELECT food, count(*) AS num_orders,
        100.0 * count(*) / (SELECT count(*) FROM food_orders) AS share_pct
 FROM food_orders GROUP BY food
 """
+
+
+def orders_by_food_and_size(orders: DataFrame) -> DataFrame:
+    """Orders per exact (food, size) pair over all time: the mix per menu item."""
+    return orders.groupBy("food", "size").agg(F.count(F.lit(1)).alias("num_orders"))
+
+
+ORDERS_BY_FOOD_AND_SIZE_SQL = (
+    "SELECT food, size, count(*) AS num_orders FROM food_orders GROUP BY food, size")
