@@ -80,14 +80,14 @@ class OrderPipeline:
         msgs = distinct_messages(batch)
         orders = classify_confirmed(msgs).persist()
         completions = classify_completions(msgs).persist()
-        fresh = None
+        firsts = fresh = None
         try:
             bad_cols = [*MESSAGE_KEY, "payload", "reason"]
             self.quarantine.append_once(spark, orders.filter(~F.col("usable")).select(*bad_cols)
                                         .unionByName(completions.filter(~F.col("usable"))
                                                      .select(*bad_cols)))
-            fresh = drop_known_keys(first_in_log_order(orders.filter("usable")),
-                                    self.store.scan(spark), ["id"]).persist()
+            firsts = first_in_log_order(orders.filter("usable")).persist()
+            fresh = drop_known_keys(firsts, self.store.scan(spark), ["id"]).persist()
             good_completions = completions.filter("usable")
             if self.outbox is not None:
                 notices = fresh.select(
@@ -104,7 +104,7 @@ class OrderPipeline:
             self.completions.append_once(spark, good_completions.select(
                 "kafka_partition", "kafka_offset", "broker_ts", "order_id", "email_id"))
         finally:
-            for df in (orders, completions, fresh):
+            for df in (orders, completions, firsts, fresh):
                 if df is not None:
                     df.unpersist()
         for view in self.views:
