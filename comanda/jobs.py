@@ -33,7 +33,7 @@ from comanda.sources.workspace import new_area
 from comanda.streaming import monitors
 from comanda.streaming.order_log import OrderLog
 from comanda.streaming.pipeline import OrderPipeline
-from comanda.streaming.runner import run_to_end, start_append, start_complete, use_rocksdb_state
+from comanda.streaming.runner import rocksdb_state, run_to_end, start_append, start_complete
 
 
 def _orders(spark, tables_dir):
@@ -407,9 +407,10 @@ def stream_orders_by_interval(spark, tables_dir):
 
 def _aggregate_topic(spark, tables_dir, job, aggregate):
     area = new_area(spark, job)
-    use_rocksdb_state(spark)
-    run_to_end(start_complete(aggregate(_confirmed_stream(spark, tables_dir)),
-                              f"{area}/result", f"{area}/checkpoint"))
+    with rocksdb_state(spark):
+        query = start_complete(aggregate(_confirmed_stream(spark, tables_dir)),
+                               f"{area}/result", f"{area}/checkpoint")
+    run_to_end(query)
     return spark.read.parquet(f"{area}/result")
 
 
@@ -424,7 +425,8 @@ def approx_unique_recipients(spark, tables_dir):
 
 def dedupe_orders_within_watermark(spark, tables_dir):
     area = new_area(spark, "watermark_dedupe")
-    use_rocksdb_state(spark)
     stream = monitors.dedupe_orders_within_watermark(_confirmed_stream(spark, tables_dir))
-    run_to_end(start_append(stream, f"{area}/orders", f"{area}/checkpoint"))
+    with rocksdb_state(spark):
+        query = start_append(stream, f"{area}/orders", f"{area}/checkpoint")
+    run_to_end(query)
     return spark.read.parquet(f"{area}/orders")

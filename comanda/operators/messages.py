@@ -183,12 +183,18 @@ def encode_confirmed_orders(orders: DataFrame) -> DataFrame:
                          encode_json(*ORDER_FIELDS).alias("value"))
 
 
+def encode_completions(clicks: DataFrame) -> DataFrame:
+    """``order_completed`` messages for ``order_id, email_id`` rows, e.g. the
+    board's "completed" clicks; whether the order exists is not checked."""
+    return clicks.withColumn("topic", F.lit(COMPLETED_TOPIC)).withColumn(
+        "value", encode_json("order_id", "email_id"))
+
+
 def encode_completion_events(orders: DataFrame) -> DataFrame:
     """A completion message for every order already marked completed."""
-    return (orders.filter(F.col("order_completed") == 1)
-            .select("id", F.lit(COMPLETED_TOPIC).alias("topic"),
-                    encode_json(F.col("id").alias("order_id"),
-                                F.col("email").alias("email_id")).alias("value")))
+    done = orders.filter(F.col("order_completed") == 1).select(
+        "id", F.col("id").alias("order_id"), F.col("email").alias("email_id"))
+    return encode_completions(done).select("id", "topic", "value")
 
 
 # Reference decoding in DuckDB.  It checks JSON value types strictly where

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,27 @@ from comanda.sources.outputs import rewrite
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large streaming state in RocksDB, which spills to local disk and
-    checkpoints incrementally, instead of executor heap."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if "RocksDB" not in (spark.conf.get(key, "") or ""):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession):
+    """Start queries inside this block with their state in RocksDB.
+
+    RocksDB keeps state off the executor heap, spills to local disk and
+    checkpoints incrementally, which large keyed state (one entry per
+    address or id) needs.  A query keeps the provider it started with, so
+    the session's own setting is restored for later queries.
+    """
+    before = spark.conf.get(STATE_PROVIDER_KEY, None)
+    spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_PROVIDER_KEY)
+        else:
+            spark.conf.set(STATE_PROVIDER_KEY, before)
 
 
 def start_foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None],
@@ -52,6 +68,18 @@ def start_complete(stream: DataFrame, location: str, checkpoint: str,
             .start())
 
 
+def preview_stream(stream: DataFrame, sink: str = "console", name: str | None = None,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Show decoded rows as they arrive: ``console`` prints each micro-batch,
+    ``memory`` keeps them in a table named ``name`` for inspection."""
+    writer = stream.writeStream.format(sink).outputMode("append")
+    if name:
+        writer = writer.queryName(name)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to drain its source and stop."""
     query.awaitTermination()
