@@ -32,6 +32,7 @@ from comanda.sources.store import OrderStore
 from comanda.sources.workspace import new_area
 from comanda.streaming import monitors
 from comanda.streaming.order_log import OrderLog
+from comanda.streaming.live_figures import LiveFigures
 from comanda.streaming.pipeline import OrderPipeline
 from comanda.streaming.runner import rocksdb_state, run_to_end, start_append, start_complete
 
@@ -296,9 +297,10 @@ def append_orders_to_store(spark, tables_dir):
 
 # Streaming: the order pipeline over both topics.
 
-def _pipeline(spark, tables_dir, job, keep_outbox=False):
+def _pipeline(spark, tables_dir, job, keep_outbox=False, figures_day=None, figures=False):
     area = new_area(spark, job)
-    return area, OrderPipeline(area, _restored_store(spark, tables_dir, area), keep_outbox)
+    live = LiveFigures(f"{area}/figures", figures_day) if (figures or figures_day) else None
+    return area, OrderPipeline(area, _restored_store(spark, tables_dir, area), keep_outbox, live)
 
 
 def _run_pipeline(spark, tables_dir, area, pipeline, topics=(CONFIRMED_TOPIC, COMPLETED_TOPIC),
@@ -332,25 +334,26 @@ def current_order_board(spark, tables_dir, n=orders.BOARD_SIZE):
 
 
 def running_backlog(spark, tables_dir):
-    area, pipeline = _pipeline(spark, tables_dir, "backlog")
-    pipeline.add_view(dashboard.backlog_view(f"{area}/backlog"))
+    """Active orders after each micro-batch; the latest figure is returned."""
+    area, pipeline = _pipeline(spark, tables_dir, "backlog", figures=True)
     _run_pipeline(spark, tables_dir, area, pipeline)
-    return spark.read.parquet(f"{area}/backlog")
+    return pipeline.figures.backlog(spark)
 
 
 def legacy_order_monitor(spark, tables_dir):
-    area, pipeline = _pipeline(spark, tables_dir, "monitor")
-    pipeline.add_view(dashboard.totals_view(f"{area}/totals"))
+    """All-time count, revenue and backlog after each micro-batch of both topics."""
+    area, pipeline = _pipeline(spark, tables_dir, "monitor", figures=True)
     _run_pipeline(spark, tables_dir, area, pipeline)
-    return spark.read.parquet(f"{area}/totals")
+    return pipeline.figures.totals(spark)
 
 
 def live_dashboard(spark, tables_dir, day=None):
-    area, pipeline = _pipeline(spark, tables_dir, "live_dashboard")
-    pipeline.add_view(dashboard.dashboard_view(f"{area}/dashboard",
-                                               _day(_orders(spark, tables_dir), day)))
+    """The dashboard's KPI row, food counts and quarter-hour counts for ``day``,
+    versioned after each micro-batch; the latest KPI row is returned."""
+    area, pipeline = _pipeline(spark, tables_dir, "live_dashboard",
+                               figures_day=_day(_orders(spark, tables_dir), day))
     _run_pipeline(spark, tables_dir, area, pipeline)
-    return spark.read.parquet(f"{area}/dashboard/kpis")
+    return pipeline.figures.kpi_row(spark)
 
 
 def notify_customers(spark, tables_dir):

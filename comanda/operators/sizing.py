@@ -20,9 +20,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return df
 
 
+def known_keys(table: DataFrame, keys: DataFrame, key: list[str]) -> DataFrame:
+    """The distinct ``keys`` that occur in ``table``: the table's key columns
+    are scanned once and probed against the broadcast ``keys``, which must be
+    within the broadcast bound.  At most one row per key comes back."""
+    return table.select(*key).join(F.broadcast(keys.select(*key)), key, "left_semi").distinct()
+
+
 def drop_known_keys(rows: DataFrame, table: DataFrame, key: list[str],
                     max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``rows`` whose key does not occur in ``table``, whose keys are unique.
+    """``rows`` whose key does not occur in ``table``.
 
     ``rows`` is a micro-batch and ``table`` all history.  When the batch's
     keys fit the broadcast bound, the table's key columns are scanned once
@@ -32,6 +39,5 @@ def drop_known_keys(rows: DataFrame, table: DataFrame, key: list[str],
     """
     keys = rows.select(*key)
     if keys.limit(max_rows + 1).count() <= max_rows:
-        known = table.select(*key).join(F.broadcast(keys), key, "left_semi")
-        return rows.join(F.broadcast(known), key, "left_anti")
-    return rows.join(table.select(*key), key, "left_anti")
+        return rows.join(F.broadcast(known_keys(table, keys, key)), key, "left_anti")
+    return rows.join(table.select(*key).distinct(), key, "left_anti")

@@ -14,8 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from comanda.operators.intervals import orders_by_interval
-from comanda.operators.lifecycle import backlog
-from comanda.operators.metrics import daily_kpis, order_totals
+from comanda.operators.metrics import daily_kpis
 from comanda.operators.product_mix import orders_by_food
 from comanda.sources.outputs import rewrite
 
@@ -37,27 +36,6 @@ def refresh_dashboard(spark: SparkSession, orders: DataFrame, day: dt.date,
     return spark.read.parquet(f"{out_dir}/kpis")
 
 
-def dashboard_view(out_dir: str, day: dt.date):
-    """A pipeline view that rewrites the dashboard after every micro-batch."""
-    def view(spark, pipeline, batch_id):
-        refresh_dashboard(spark, pipeline.current_orders(spark), day, out_dir)
-    return view
-
-
-def backlog_view(location: str):
-    """A pipeline view that rewrites the active-order count after every micro-batch."""
-    def view(spark, pipeline, batch_id):
-        rewrite(backlog(pipeline.current_orders(spark)), location)
-    return view
-
-
-def totals_view(location: str):
-    """A pipeline view that rewrites all-time count, revenue and backlog."""
-    def view(spark, pipeline, batch_id):
-        rewrite(order_totals(pipeline.current_orders(spark)), location)
-    return view
-
-
 def _refresh_sql() -> str:
     from comanda.operators.metrics import DAILY_KPIS_SQL
     return DAILY_KPIS_SQL

@@ -6,14 +6,15 @@ For every micro-batch it
 2. quarantines messages that can never be used, with their raw payload,
 3. takes the first usable confirmed message per id in log order,
 4. writes customer notices to the outbox (when the pipeline keeps one),
-5. appends orders whose id is new to the store, in one write,
-6. stores usable completion messages, and
-7. refreshes the derived views registered with it.
+5. adds the batch's change to the live figures (when it keeps them),
+6. appends orders whose id is new to the store, in one write,
+7. stores usable completion messages, and
+8. runs the views registered with it.
 
 Each table is appended with an anti-join on its key, so a batch retried after
 a failure, a restart from the checkpoint or a replay of the topic from its
-first offset adds nothing twice.  Notices are written before the orders they
-announce, so a failure between the two writes is healed by the retry.
+first offset adds nothing twice.  Notices and figures are written before the
+orders they count, so a failure between the writes is healed by the retry.
 
 Statuses are never updated in place: the current orders are the store with
 the stored completions applied, so a completion read before its order still
@@ -38,13 +39,15 @@ from comanda.schema import (
 )
 from comanda.sources.outputs import KeyedTable
 from comanda.sources.store import OrderStore
+from comanda.streaming.live_figures import LiveFigures, batch_change
 from comanda.streaming.runner import start_foreach_batch
 
 View = Callable[[SparkSession, "OrderPipeline", int], None]
 
 
 class OrderPipeline:
-    def __init__(self, area: str, store: OrderStore, keep_outbox: bool = False):
+    def __init__(self, area: str, store: OrderStore, keep_outbox: bool = False,
+                 figures: LiveFigures | None = None):
         self.area = area.rstrip("/")
         self.store = store
         self.completions = KeyedTable(f"{self.area}/completions", COMPLETION_SCHEMA,
@@ -54,6 +57,7 @@ class OrderPipeline:
         self.outbox = (KeyedTable(f"{self.area}/outbox", OUTBOX_SCHEMA,
                                   ["kind", "order_id", "source_offset"])
                        if keep_outbox else None)
+        self.figures = figures
         self.views: list[View] = []
 
     def add_view(self, view: View) -> "OrderPipeline":
@@ -65,6 +69,8 @@ class OrderPipeline:
         for table in (self.completions, self.quarantine, self.outbox):
             if table is not None:
                 table.ensure(spark)
+        if self.figures is not None:
+            self.figures.initialize(spark, self.current_orders(spark))
 
     # Reading the pipeline's tables.
     def completed_ids(self, spark: SparkSession) -> DataFrame:
@@ -87,7 +93,8 @@ class OrderPipeline:
                                         .unionByName(completions.filter(~F.col("usable"))
                                                      .select(*bad_cols)))
             firsts = first_in_log_order(orders.filter("usable")).persist()
-            fresh = drop_known_keys(firsts, self.store.scan(spark), ["id"]).persist()
+            stored = self.store.scan(spark)
+            fresh = drop_known_keys(firsts, stored, ["id"]).persist()
             good_completions = completions.filter("usable")
             if self.outbox is not None:
                 notices = fresh.select(
@@ -100,6 +107,8 @@ class OrderPipeline:
                     F.col("email_id").alias("email"),
                     completion_message(F.col("order_id")).alias("message")))
                 self.outbox.append_once(spark, notices)
+            if self.figures is not None:
+                self._update_figures(spark, batch_id, stored, fresh, good_completions)
             self.store.append(fresh)
             self.completions.append_once(spark, good_completions.select(
                 "kafka_partition", "kafka_offset", "broker_ts", "order_id", "email_id"))
@@ -110,6 +119,28 @@ class OrderPipeline:
         for view in self.views:
             view(spark, self, batch_id)
 
+    def _update_figures(self, spark: SparkSession, batch_id: int, stored: DataFrame,
+                        fresh: DataFrame, good_completions: DataFrame) -> None:
+        """Add the batch's change to the live figures, before anything of the
+        batch is appended, so that a retried batch finds its figures written."""
+        completions_before = self.completions.read(spark)
+        batch_done = good_completions.select(F.col("order_id").alias("id")).distinct().persist()
+        try:
+            bound = self.figures.max_batch_rows
+            small = (fresh.limit(bound + 1).count() <= bound
+                     and batch_done.limit(bound + 1).count() <= bound)
+            change = (batch_change(stored, completions_before, fresh.select(*STORE_COLUMNS),
+                                   batch_done) if small else None)
+
+            def orders_after() -> DataFrame:
+                done = (completions_before.select(F.col("order_id").alias("id"))
+                        .unionByName(batch_done).distinct())
+                return apply_completions(stored.unionByName(fresh.select(*STORE_COLUMNS)), done)
+
+            self.figures.apply(spark, batch_id, change, orders_after)
+        finally:
+            batch_done.unpersist()
+
     def start(self, spark: SparkSession, events: DataFrame, checkpoint: str,
               trigger: dict | None = None):
         """Start the pipeline on a stream of ``order_events`` rows."""

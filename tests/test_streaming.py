@@ -225,3 +225,88 @@ def test_first_order_on_a_new_stream_counts_one(spark, scratch):
                               f"{scratch}/ck"))
     row = spark.read.parquet(f"{scratch}/totals").first()
     assert (row.total_orders, str(row.total_revenue)) == (1, "15.00")
+
+
+def sorted_rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def test_live_figures_in_batches_equal_a_full_computation(spark, base, scratch):
+    from comanda.operators import intervals, metrics, orders, product_mix
+    from comanda.streaming.live_figures import LiveFigures
+
+    d, stored, events = base
+    day = orders.latest_order_day(stored)
+    split_dump(f"{d}/order_events.parquet", f"{scratch}/topic", parts=5)
+    store = OrderStore(f"{scratch}/area/orders")
+    store.restore(stored)
+    figures = LiveFigures(f"{scratch}/figures", day)
+    p = OrderPipeline(f"{scratch}/area", store, figures=figures)
+    run_to_end(p.start(spark, event_stream(spark, f"{scratch}/topic"), f"{scratch}/ck"))
+    assert figures.versions(spark) == [-1, 0, 1, 2, 3, 4]
+
+    current = lifecycle.apply_completions(messages.ingest_orders(stored, events),
+                                          lifecycle.completed_ids(events))
+    assert sorted_rows(figures.totals(spark)) == sorted_rows(metrics.order_totals(current))
+    assert sorted_rows(figures.kpi_row(spark)) == sorted_rows(metrics.daily_kpis(current, day))
+    assert sorted_rows(figures.food_counts(spark)) == sorted_rows(product_mix.orders_by_food(current))
+    assert (sorted_rows(figures.buckets(spark))
+            == sorted_rows(intervals.orders_by_interval(spark, current, day)))
+
+
+def test_live_figures_follow_first_order_dates_and_early_completions(spark, scratch):
+    from comanda.operators import metrics
+    from comanda.schema import STORE_SCHEMA
+    from comanda.streaming.live_figures import LiveFigures
+
+    day = dt.date(2025, 6, 1)
+    # Made-up store: e1's first order is on the day, e2's only order is after it.
+    stored = spark.createDataFrame([
+        ("s1", "E1", "e1@example.com", "pizza", "big", None, dt.datetime(2025, 6, 1, 9, 0), 0),
+        ("s2", "E2", "e2@example.com", "taco", "small", None, dt.datetime(2025, 6, 3, 9, 0), 0),
+        ("s3", "E3", "e3@example.com", "taco", "small", None, dt.datetime(2025, 6, 1, 10, 0), 0),
+    ], STORE_SCHEMA)
+    topic = f"{scratch}/topic"
+    os.makedirs(topic)
+    write_batch(spark, topic, 0, [
+        ("order_completed", 1, json.dumps({"order_id": "n1", "email_id": "x"}).encode()),
+        ("order_completed", 2, json.dumps({"order_id": "s3", "email_id": "x"}).encode()),
+        ("order_confirmed", 3, order_payload("n1", email="e1@example.com",
+                                             time="2025-05-30 08:00:00", cost=5)),
+    ])
+    write_batch(spark, topic, 1, [
+        ("order_confirmed", 4, order_payload("n2", email="e2@example.com",
+                                             time="2025-06-01 12:00:00", cost=7)),
+        ("order_completed", 5, json.dumps({"order_id": "s3", "email_id": "x"}).encode()),
+    ])
+    store = OrderStore(f"{scratch}/area/orders")
+    store.restore(stored)
+    figures = LiveFigures(f"{scratch}/figures", day)
+    p = OrderPipeline(f"{scratch}/area", store, figures=figures)
+    run_to_end(p.start(spark, event_stream(spark, topic), f"{scratch}/ck"))
+    row = figures.kpi_row(spark).first()
+    # On the day: s1, s3 (completed in batch 0) and n2; e1 first ordered
+    # earlier (n1), e2's first order moved onto the day, e3 stays new.
+    assert (row.total_orders, row.active_orders, row.completed_orders) == (3, 2, 1)
+    assert row.new_customers == 2 and str(row.revenue) == "7.00"
+    totals = figures.totals(spark).first()
+    assert (totals.total_orders, totals.active_orders) == (5, 3)
+    want = metrics.daily_kpis(p.current_orders(spark), day).first()
+    assert tuple(row) == tuple(want)
+
+
+def test_a_retried_batch_keeps_its_figures(spark, base, scratch):
+    from comanda.operators import metrics
+    from comanda.streaming.live_figures import LiveFigures
+
+    _, stored, events = base
+    store = OrderStore(f"{scratch}/area/orders")
+    store.restore(stored)
+    figures = LiveFigures(f"{scratch}/figures")
+    p = OrderPipeline(f"{scratch}/area", store, figures=figures)
+    p.prepare(spark)
+    p.process(events, 0)
+    once = sorted_rows(figures.totals(spark))
+    p.process(events, 0)
+    assert sorted_rows(figures.totals(spark)) == once
+    assert once == sorted_rows(metrics.order_totals(p.current_orders(spark)))
