@@ -21,8 +21,12 @@ from comanda.schema import CONFIRMED_TOPIC, MONEY, REQUEST_FIELDS
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per ``request_id``; rows sharing it are re-delivered copies."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per ``request_id``.
+
+    Rows sharing a request id are re-delivered copies, equal in every column,
+    so a plain ``distinct`` (a hash aggregate) drops them.
+    """
+    return requests.distinct()
 
 
 def _missing(name: str) -> Column:

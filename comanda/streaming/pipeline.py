@@ -8,8 +8,7 @@ For every micro-batch it
 4. writes customer notices to the outbox (when the pipeline keeps one),
 5. adds the batch's change to the live figures (when it keeps them),
 6. appends orders whose id is new to the store, in one write,
-7. stores usable completion messages, and
-8. runs the views registered with it.
+7. stores usable completion messages.
 
 Each table is appended with an anti-join on its key, so a batch retried after
 a failure, a restart from the checkpoint or a replay of the topic from its
@@ -23,7 +22,6 @@ completes it once the order arrives.
 
 from __future__ import annotations
 
-from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,9 +40,6 @@ from comanda.sources.store import OrderStore
 from comanda.streaming.live_figures import LiveFigures, batch_change
 from comanda.streaming.runner import start_foreach_batch
 
-View = Callable[[SparkSession, "OrderPipeline", int], None]
-
-
 class OrderPipeline:
     def __init__(self, area: str, store: OrderStore, keep_outbox: bool = False,
                  figures: LiveFigures | None = None):
@@ -58,11 +53,6 @@ class OrderPipeline:
                                   ["kind", "order_id", "source_offset"])
                        if keep_outbox else None)
         self.figures = figures
-        self.views: list[View] = []
-
-    def add_view(self, view: View) -> "OrderPipeline":
-        self.views.append(view)
-        return self
 
     def prepare(self, spark: SparkSession) -> None:
         self.store.create(spark)
@@ -116,8 +106,6 @@ class OrderPipeline:
             for df in (orders, completions, firsts, fresh):
                 if df is not None:
                     df.unpersist()
-        for view in self.views:
-            view(spark, self, batch_id)
 
     def _update_figures(self, spark: SparkSession, batch_id: int, stored: DataFrame,
                         fresh: DataFrame, good_completions: DataFrame) -> None:
