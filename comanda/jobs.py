@@ -226,6 +226,16 @@ def apply_completions(spark, tables_dir):
                                        lifecycle.completed_ids(_events(spark, tables_dir)))
 
 
+def completion_latency(spark, tables_dir):
+    return lifecycle.completion_latency(_events(spark, tables_dir))
+
+
+def price_mismatches(spark, tables_dir):
+    """Orders on the confirmed topic (first message per id) charged off the price list."""
+    return intake.price_mismatches(messages.dedupe_confirmed_orders(_events(spark, tables_dir)),
+                                   tables.menu_prices(spark, tables_dir))
+
+
 def backlog_after_completions(spark, tables_dir):
     return lifecycle.backlog(apply_completions(spark, tables_dir))
 

@@ -190,3 +190,28 @@ SELECT request_id, 'order_confirmed' AS topic, {value} AS value FROM ({BUILD_ORD
 
 
 ORDER_INTAKE_SQL = _order_intake_sql()
+
+
+def price_mismatches(orders: DataFrame, prices: DataFrame) -> DataFrame:
+    """Orders whose cost is not the list price of their lower-cased (food, size)
+    (0 for pairs off the list), e.g. from a producer with a stale menu."""
+    priced = _priced(orders.withColumnRenamed("cost", "charged"), prices)
+    return (priced.filter(~F.col("charged").eqNullSafe(F.col("cost")))
+            .select("id", "food", "size", F.col("charged").alias("cost"),
+                    F.col("cost").alias("list_price")))
+
+
+def _mismatch_sql() -> str:
+    from comanda.operators.messages import CONFIRMED_CTE
+    return f"""
+WITH {CONFIRMED_CTE}
+SELECT f.id, f.food, f.size, f.cost, CAST(coalesce(p.price, 0) AS DECIMAL(18,2)) AS list_price
+FROM firsts f
+LEFT JOIN (SELECT lower(food) AS food, lower(size) AS size, min(price) AS price
+           FROM menu_prices GROUP BY 1, 2) p
+  ON p.food = lower(f.food) AND p.size = lower(f.size)
+WHERE f.cost IS DISTINCT FROM CAST(coalesce(p.price, 0) AS DECIMAL(18,2))
+"""
+
+
+PRICE_MISMATCHES_SQL = _mismatch_sql()

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comanda.operators.messages import decode_completions
+from comanda.operators.messages import (
+    classify_completions, decode_completions, first_in_log_order, usable_orders,
+)
 from comanda.schema import STORE_COLUMNS
 
 
@@ -93,3 +95,36 @@ def _with_completions(sql: str) -> str:
 APPLY_COMPLETIONS_SQL = _with_completions(APPLY_COMPLETIONS_SQL)
 BACKLOG_AFTER_COMPLETIONS_SQL = _with_completions(BACKLOG_AFTER_COMPLETIONS_SQL)
 COMPLETION_UPDATES_SQL = _with_completions(COMPLETION_UPDATES_SQL)
+
+
+def completion_latency(events: DataFrame) -> DataFrame:
+    """For each order both confirmed and completed on the topics, the time from
+    its first usable confirmed message to its first completion message, by
+    broker time; negative when the completion was read first.
+
+    Both sides are folded to one row per id before they are joined on it.
+    """
+    confirmed = (first_in_log_order(usable_orders(events))
+                 .select("id", F.col("broker_ts").alias("confirmed_at")))
+    completed = (classify_completions(events).filter("usable")
+                 .groupBy(F.col("order_id").alias("id"))
+                 .agg(F.min("broker_ts").alias("completed_at")))
+    micros = F.unix_micros("completed_at") - F.unix_micros("confirmed_at")
+    return (confirmed.join(completed, "id")
+            .select("id", "confirmed_at", "completed_at",
+                    (micros / 1_000_000.0).alias("latency_seconds")))
+
+
+def _latency_sql() -> str:
+    from comanda.operators.messages import COMPLETED_CTE, CONFIRMED_CTE
+    return f"""
+WITH {CONFIRMED_CTE}, {COMPLETED_CTE}
+SELECT f.id, f.broker_ts AS confirmed_at, c.completed_at,
+       CAST(epoch_us(c.completed_at) - epoch_us(f.broker_ts) AS DOUBLE) / 1000000 AS latency_seconds
+FROM firsts f
+JOIN (SELECT order_id, min(broker_ts) AS completed_at FROM completions GROUP BY order_id) c
+  ON c.order_id = f.id
+"""
+
+
+COMPLETION_LATENCY_SQL = _latency_sql()
