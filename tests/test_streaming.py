@@ -310,3 +310,14 @@ def test_a_retried_batch_keeps_its_figures(spark, base, scratch):
     p.process(events, 0)
     assert sorted_rows(figures.totals(spark)) == once
     assert once == sorted_rows(metrics.order_totals(p.current_orders(spark)))
+
+
+def test_preview_shows_decoded_orders(spark, base, scratch):
+    from comanda.streaming.runner import preview_stream
+
+    d, _, events = base
+    stream = messages.decode_orders(tables.order_event_stream(spark, d))
+    query = preview_stream(stream, sink="memory", name="order_preview",
+                           trigger={"availableNow": True})
+    run_to_end(query)
+    assert spark.table("order_preview").count() == messages.decode_orders(events).count()
