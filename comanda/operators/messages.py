@@ -10,7 +10,7 @@ are copies; log order is broker time, then partition, then offset.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comanda.functions.payloads import (
@@ -112,13 +112,16 @@ def decode_completions(events: DataFrame) -> DataFrame:
 def first_in_log_order(df: DataFrame, key: str = "id") -> DataFrame:
     """The first row in log order for each non-null ``key``.
 
-    Null keys are filtered out before the window so that they never pile up
-    in one partition; the window shuffles on the key, which is near-unique.
+    An aggregate, not a window: the minimum of a struct led by the log
+    position is taken partially in every map task before the shuffle, so a
+    key repeated across a third of all rows still reaches its reducer as one
+    row per task.  Null keys are dropped first.
     """
-    w = Window.partitionBy(key).orderBy(*LOG_ORDER)
+    rest = [c for c in df.columns if c != key and c not in LOG_ORDER]
     return (df.filter(F.col(key).isNotNull())
-            .withColumn("_rank", F.row_number().over(w))
-            .filter(F.col("_rank") == 1).drop("_rank"))
+            .groupBy(key)
+            .agg(F.min(F.struct(*LOG_ORDER, *rest)).alias("_first"))
+            .select(key, "_first.*"))
 
 
 def usable_orders(events: DataFrame) -> DataFrame:
@@ -147,23 +150,25 @@ def check_constraints(events: DataFrame, stored: DataFrame) -> DataFrame:
 
     A message is accepted when it is usable, its id is not stored, and it is
     the first usable message with that id in log order; exactly the messages
-    an ingest adds.  One pass: usable messages are ranked per id, while each
-    unusable one gets a key of its own (its log position), so no partition
-    collects all bad messages and their store lookup never matters.
+    an ingest adds.  The first message per id is found by an aggregate that
+    folds repeated ids map-side, checked against the stored ids (one row per
+    id on each side), and joined back to the messages on their log position,
+    which is unique, so no task receives all messages of a hot id.
     """
     msgs = classify_confirmed(distinct_messages(route_events(events, CONFIRMED_TOPIC)))
-    key = F.when(F.col("usable"), F.col("id")).otherwise(
-        F.concat_ws(":", F.lit("\u0000unusable"), "kafka_partition", "kafka_offset"))
-    w = Window.partitionBy("_key").orderBy(*LOG_ORDER)
-    stored_ids = stored.select(F.col("id").alias("_key"), F.lit(True).alias("_stored"))
-    ranked = (msgs.withColumn("_key", key)
-              .withColumn("_rank", F.row_number().over(w))
-              .join(stored_ids, "_key", "left"))
-    accepted = F.col("usable") & (F.col("_rank") == 1) & F.col("_stored").isNull()
+    firsts = (msgs.filter("usable").groupBy("id")
+              .agg(F.min(F.struct(*LOG_ORDER)).alias("_first"))
+              .join(stored.select("id", F.lit(True).alias("_stored")), "id", "left")
+              .select(F.col("_first.kafka_partition").alias("kafka_partition"),
+                      F.col("_first.kafka_offset").alias("kafka_offset"),
+                      F.lit(True).alias("_is_first"), "_stored"))
+    marked = msgs.join(firsts, ["kafka_partition", "kafka_offset"], "left")
+    is_first = F.coalesce(F.col("_is_first"), F.lit(False))
+    accepted = F.col("usable") & is_first & F.col("_stored").isNull()
     reason = (F.when(~F.col("usable"), F.col("reason"))
-              .when(F.col("_stored"), "id already stored")
-              .when(F.col("_rank") > 1, "id already seen earlier in the log"))
-    return ranked.select("kafka_partition", "kafka_offset",
+              .when(~is_first, "id already seen earlier in the log")
+              .when(F.col("_stored"), "id already stored"))
+    return marked.select("kafka_partition", "kafka_offset",
                          F.when(F.col("has_id"), F.col("id")).alias("id"),
                          accepted.alias("accepted"), reason.alias("reject_reason"))
 
@@ -295,8 +300,8 @@ WITH {CONFIRMED_CTE}, msgs AS (
   FROM msgs WHERE usable
 )
 SELECT r.kafka_partition, r.kafka_offset, r.id, r.rk = 1 AND s.id IS NULL AS accepted,
-       CASE WHEN s.id IS NOT NULL THEN 'id already stored'
-            WHEN r.rk > 1 THEN 'id already seen earlier in the log' END AS reject_reason
+       CASE WHEN r.rk > 1 THEN 'id already seen earlier in the log'
+            WHEN s.id IS NOT NULL THEN 'id already stored' END AS reject_reason
 FROM ranked r LEFT JOIN food_orders s ON s.id = r.id
 UNION ALL
 SELECT kafka_partition, kafka_offset, CASE WHEN has_id THEN id END, false, reason

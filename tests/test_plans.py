@@ -57,6 +57,9 @@ def test_no_python_in_the_plan(spark, name):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_constraints_parse_each_message_once(spark):
-    plan = plan_of(jobs.check_constraints(spark, data_dir("sf0.01")))
-    assert plan.count("order_events.parquet") == 1
+@pytest.mark.parametrize("name", ["check_constraints", "dedupe_confirmed_orders",
+                                  "ingest_order_events"])
+def test_first_message_per_id_needs_no_window(spark, name):
+    # A window would put every message of a hot id into one task.
+    plan = plan_of(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    assert "Window" not in plan

@@ -321,3 +321,16 @@ def test_preview_shows_decoded_orders(spark, base, scratch):
                            trigger={"availableNow": True})
     run_to_end(query)
     assert spark.table("order_preview").count() == messages.decode_orders(events).count()
+
+
+def test_a_hot_id_keeps_its_first_message(spark):
+    # Made-up retry storm: one order id re-sent many times with other content.
+    rows = [("order_confirmed", 0, off, T0 + dt.timedelta(seconds=off),
+             order_payload("hot", cost=off)) for off in range(2000, 0, -1)]
+    rows += [("order_confirmed", 1, 5, T0, order_payload("calm", cost=3))]
+    events = spark.createDataFrame(rows, EVENT_SCHEMA).repartition(8)
+    got = {r.id: (r.kafka_offset, int(r.cost)) for r in messages.dedupe_confirmed_orders(events).collect()}
+    assert got == {"hot": (1, 1), "calm": (5, 3)}
+    checks = messages.check_constraints(events, spark.createDataFrame([], "id string"))
+    accepted = {(r.kafka_partition, r.kafka_offset) for r in checks.filter("accepted").collect()}
+    assert accepted == {(0, 1), (1, 5)}
