@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comanda.functions.payloads import (
-    confirmed_fields, encode_json, is_json_object, non_empty, parse_completed,
+    completion_fields, confirmed_fields, encode_json, is_json_object, non_empty, parse_completed,
     parse_confirmed, payload_text, within_limit,
 )
 from comanda.schema import (
@@ -87,13 +87,14 @@ def classify_completions(events: DataFrame) -> DataFrame:
                       payload_text(F.col("value")).alias("payload"))
               .withColumn("_p", parse_completed(F.col("payload"))))
     obj = is_json_object(F.col("_p"))
-    usable = obj & non_empty(F.col("_p.order_id"))
+    fields = completion_fields(F.col("_p"))
+    usable = obj & non_empty(fields["order_id"])
     reason = (F.when(~non_empty(F.col("payload")), "empty payload")
               .when(~obj, "not a JSON object")
               .when(~usable, "missing or empty order_id"))
     return parsed.select(*MESSAGE_KEY, "broker_ts", "payload",
-                         F.col("_p.order_id").alias("order_id"),
-                         F.col("_p.email_id").alias("email_id"),
+                         fields["order_id"].alias("order_id"),
+                         fields["email_id"].alias("email_id"),
                          usable.alias("usable"), reason.alias("reason"))
 
 
