@@ -334,3 +334,30 @@ def test_a_hot_id_keeps_its_first_message(spark):
     checks = messages.check_constraints(events, spark.createDataFrame([], "id string"))
     accepted = {(r.kafka_partition, r.kafka_offset) for r in checks.filter("accepted").collect()}
     assert accepted == {(0, 1), (1, 5)}
+
+
+def test_live_figures_continue_after_a_restart(spark, base, scratch):
+    from comanda.operators import metrics, orders
+    from comanda.streaming.live_figures import LiveFigures
+
+    d, stored, events = base
+    day = orders.latest_order_day(stored)
+    topic = f"{scratch}/topic"
+    split_dump(f"{d}/order_events.parquet", topic, parts=5, only_first=2)
+    store = OrderStore(f"{scratch}/area/orders")
+    store.restore(stored)
+
+    def run():
+        figures = LiveFigures(f"{scratch}/figures", day)
+        p = OrderPipeline(f"{scratch}/area", store, figures=figures)
+        run_to_end(p.start(spark, event_stream(spark, topic), f"{scratch}/ck"))
+        return figures, p
+
+    run()
+    split_dump(f"{d}/order_events.parquet", topic, parts=5)
+    figures, p = run()
+    assert figures.versions(spark) == [-1, 0, 1, 2, 3, 4]
+    current = lifecycle.apply_completions(messages.ingest_orders(stored, events),
+                                          lifecycle.completed_ids(events))
+    assert sorted_rows(figures.kpi_row(spark)) == sorted_rows(metrics.daily_kpis(current, day))
+    assert sorted_rows(figures.totals(spark)) == sorted_rows(metrics.order_totals(current))
