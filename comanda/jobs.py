@@ -182,6 +182,10 @@ def orders_by_interval_all_days(spark, tables_dir):
     return intervals.orders_by_interval_all_days(_orders(spark, tables_dir))
 
 
+def hourly_revenue_by_day(spark, tables_dir):
+    return intervals.hourly_revenue_by_day(_orders(spark, tables_dir))
+
+
 def refresh_dashboard(spark, tables_dir, day=None):
     stored = _orders(spark, tables_dir)
     return dashboard.refresh_dashboard(spark, stored, _day(stored, day),

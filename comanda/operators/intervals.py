@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from comanda.functions.buckets import BUCKET_MINUTES, bucket_start, day_buckets
 from comanda.operators.orders import orders_on_day
+from comanda.schema import MONEY_TOTAL
 
 
 def bucket_counts(orders: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFrame:
@@ -51,23 +52,43 @@ def orders_by_interval(spark: SparkSession, orders: DataFrame, day: dt.date,
             .orderBy("time_window"))
 
 
-def orders_by_interval_all_days(orders: DataFrame,
-                                minutes: int = BUCKET_MINUTES) -> DataFrame:
-    """Bucket counts for every day from the first to the last order date, zeros included."""
-    counts = bucket_counts(orders, minutes)
+def history_buckets(orders: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFrame:
+    """Every bucket start from the first to the last order date, gaps included.
+
+    One row per bucket of the history, generated from the two end dates; its
+    size is set by the number of days, not by the number of orders.
+    """
     span = (orders.filter(F.col("time").isNotNull())
             .agg(F.min("time").cast("date").alias("lo"), F.max("time").cast("date").alias("hi"))
             .filter(F.col("lo").isNotNull()))
     last = F.timestamp_add("MINUTE", F.lit(24 * 60 - minutes),
                            F.col("hi").cast("timestamp_ntz"))
-    grid = span.select(F.explode(F.sequence(
+    return span.select(F.explode(F.sequence(
         F.col("lo").cast("timestamp_ntz"), last,
         F.make_dt_interval(mins=F.lit(minutes)))).alias("time_window"))
-    return (grid.join(counts, "time_window", "left")
+
+
+def orders_by_interval_all_days(orders: DataFrame,
+                                minutes: int = BUCKET_MINUTES) -> DataFrame:
+    """Bucket counts for every day from the first to the last order date, zeros included."""
+    return (history_buckets(orders, minutes)
+            .join(bucket_counts(orders, minutes), "time_window", "left")
             .select("time_window",
                     F.coalesce("num_orders", F.lit(0)).cast("bigint").alias("num_orders")))
 
 
+def hourly_revenue_by_day(orders: DataFrame) -> DataFrame:
+    """Orders and revenue per hour for every day of the history; empty hours are 0."""
+    per_hour = (orders.filter(F.col("time").isNotNull())
+                .groupBy(bucket_start(F.col("time"), 60).alias("time_window"))
+                .agg(F.count(F.lit(1)).alias("num_orders"), F.sum("cost").alias("revenue")))
+    return (history_buckets(orders, 60)
+            .join(per_hour, "time_window", "left")
+            .select(F.col("time_window").alias("hour_start"),
+                    F.coalesce("num_orders", F.lit(0)).cast("bigint").alias("num_orders"),
+                    F.coalesce("revenue", F.lit(0)).cast(MONEY_TOTAL).alias("revenue")))
+
+
 _DAY = '(SELECT max(CAST("time" AS DATE)) FROM food_orders)'
 _GRID = f"""
 SELECT CAST({_DAY} AS TIMESTAMP) + to_minutes(CAST(i * 15 AS BIGINT)) AS time_window
@@ -100,3 +121,18 @@ WITH grid AS (
 SELECT g.time_window, coalesce(c.n, 0) AS num_orders
 FROM grid g LEFT JOIN counts c ON c.time_window = g.time_window
 """
+
+HOURLY_REVENUE_BY_DAY_SQL = """
+WITH grid AS (
+  SELECT unnest(generate_series(CAST(min(CAST("time" AS DATE)) AS TIMESTAMP),
+                                CAST(max(CAST("time" AS DATE)) AS TIMESTAMP) + INTERVAL 23 HOUR,
+                                INTERVAL 1 HOUR)) AS hour_start
+  FROM food_orders
+), per_hour AS (
+  SELECT date_trunc('hour', "time") AS hour_start, count(*) AS n, sum(cost) AS revenue
+  FROM food_orders WHERE "time" IS NOT NULL GROUP BY 1
+)
+SELECT g.hour_start, coalesce(p.n, 0) AS num_orders,
+       CAST(coalesce(p.revenue, 0) AS DECIMAL(28,2)) AS revenue
+FROM grid g LEFT JOIN per_hour p ON p.hour_start = g.hour_start
+"""
