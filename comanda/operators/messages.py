@@ -21,7 +21,7 @@ from comanda.schema import (
     COMPLETED_TOPIC, CONFIRMED_TOPIC, LOG_ORDER, MESSAGE_KEY, STORE_COLUMNS,
 )
 
-ORDER_FIELDS = [c for c in STORE_COLUMNS]
+ORDER_FIELDS = STORE_COLUMNS
 
 
 def route_events(events: DataFrame, topic: str) -> DataFrame:
@@ -39,10 +39,6 @@ def distinct_messages(events: DataFrame) -> DataFrame:
     return events.distinct()
 
 
-def with_payload(events: DataFrame) -> DataFrame:
-    return events.withColumn("payload", payload_text(F.col("value")))
-
-
 def merge_events(events: DataFrame) -> DataFrame:
     """Both topics as one tagged stream (a bag union: every message is kept)."""
     kind = (F.when(F.col("topic") == CONFIRMED_TOPIC, "confirmed")

@@ -22,16 +22,15 @@ completes it once the order arrives.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda.functions.text import completion_message, confirmation_message
 from comanda.operators.lifecycle import apply_completions
-from comanda.operators.sizing import drop_known_keys
 from comanda.operators.messages import (
     classify_completions, classify_confirmed, distinct_messages, first_in_log_order,
 )
+from comanda.operators.sizing import drop_known_keys
 from comanda.schema import (
     COMPLETION_SCHEMA, MESSAGE_KEY, OUTBOX_SCHEMA, QUARANTINE_SCHEMA, STORE_COLUMNS,
 )
@@ -40,7 +39,10 @@ from comanda.sources.store import OrderStore
 from comanda.streaming.live_figures import LiveFigures, batch_change
 from comanda.streaming.runner import start_foreach_batch
 
+
 class OrderPipeline:
+    """The pipeline's tables under ``area`` around an orders ``store``."""
+
     def __init__(self, area: str, store: OrderStore, keep_outbox: bool = False,
                  figures: LiveFigures | None = None):
         self.area = area.rstrip("/")
