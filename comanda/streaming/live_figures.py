@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 from typing import Callable
 
 from pyspark.errors import AnalysisException
@@ -179,7 +180,7 @@ class LiveFigures:
             F.lit(0).cast("bigint").alias("total_orders"),
             F.lit(None).cast(MONEY_TOTAL).alias("total_revenue"),
             F.coalesce(F.sum("d"), F.lit(0)).cast("bigint").alias("active_orders"))
-        totals = (prev.unionByName(delta_totals, allowMissingColumns=False)
+        totals = (prev.unionByName(delta_totals)
                   .unionByName(delta_active)
                   .agg(F.sum("total_orders").alias("total_orders"),
                        F.coalesce(F.sum("total_revenue"), F.lit(0)).cast(MONEY_TOTAL)
@@ -211,10 +212,7 @@ class LiveFigures:
                 F.lit(None).cast(MONEY_TOTAL).alias("revenue"),
                 F.coalesce(F.sum("d"), F.lit(0)).cast("bigint").alias("new_customers")),
         ]
-        kpis = parts[0]
-        for p in parts[1:]:
-            kpis = kpis.unionByName(p)
-        kpis = kpis.agg(F.sum("total_orders").alias("total_orders"),
+        kpis = reduce(DataFrame.unionByName, parts).agg(F.sum("total_orders").alias("total_orders"),
                         F.sum("active_orders").alias("active_orders"),
                         F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"),
                         F.sum("new_customers").alias("new_customers"))
