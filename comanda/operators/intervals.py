@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from comanda.functions.buckets import BUCKET_MINUTES, bucket_start, day_buckets
 from comanda.operators.orders import orders_on_day
 from comanda.schema import MONEY_TOTAL
+from comanda.sources.workspace import ensure_checkpoint_dir
 
 
 def bucket_counts(orders: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFrame:
@@ -52,14 +53,14 @@ def orders_by_interval(spark: SparkSession, orders: DataFrame, day: dt.date,
             .orderBy("time_window"))
 
 
-def history_buckets(orders: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFrame:
-    """Every bucket start from the first to the last order date, gaps included.
+def history_buckets(counts: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFrame:
+    """Every bucket start from the first to the last day of ``counts``, gaps included.
 
-    One row per bucket of the history, generated from the two end dates; its
-    size is set by the number of days, not by the number of orders.
+    ``counts`` has one row per non-empty bucket; the calendar is generated
+    from its two end dates, so its size is set by the number of days.
     """
-    span = (orders.filter(F.col("time").isNotNull())
-            .agg(F.min("time").cast("date").alias("lo"), F.max("time").cast("date").alias("hi"))
+    span = (counts.agg(F.min("time_window").cast("date").alias("lo"),
+                       F.max("time_window").cast("date").alias("hi"))
             .filter(F.col("lo").isNotNull()))
     last = F.timestamp_add("MINUTE", F.lit(24 * 60 - minutes),
                            F.col("hi").cast("timestamp_ntz"))
@@ -68,21 +69,33 @@ def history_buckets(orders: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFra
         F.make_dt_interval(mins=F.lit(minutes)))).alias("time_window"))
 
 
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise a small aggregate in the shared checkpoint folder, so the
+    calendar and the join read it instead of scanning the orders again."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def orders_by_interval_all_days(orders: DataFrame,
                                 minutes: int = BUCKET_MINUTES) -> DataFrame:
-    """Bucket counts for every day from the first to the last order date, zeros included."""
-    return (history_buckets(orders, minutes)
-            .join(bucket_counts(orders, minutes), "time_window", "left")
+    """Bucket counts for every day from the first to the last order date, zeros included.
+
+    The counts have at most one row per bucket of the history.
+    """
+    counts = _checkpointed(bucket_counts(orders, minutes))
+    return (history_buckets(counts, minutes)
+            .join(counts, "time_window", "left")
             .select("time_window",
                     F.coalesce("num_orders", F.lit(0)).cast("bigint").alias("num_orders")))
 
 
 def hourly_revenue_by_day(orders: DataFrame) -> DataFrame:
     """Orders and revenue per hour for every day of the history; empty hours are 0."""
-    per_hour = (orders.filter(F.col("time").isNotNull())
-                .groupBy(bucket_start(F.col("time"), 60).alias("time_window"))
-                .agg(F.count(F.lit(1)).alias("num_orders"), F.sum("cost").alias("revenue")))
-    return (history_buckets(orders, 60)
+    per_hour = _checkpointed(
+        orders.filter(F.col("time").isNotNull())
+        .groupBy(bucket_start(F.col("time"), 60).alias("time_window"))
+        .agg(F.count(F.lit(1)).alias("num_orders"), F.sum("cost").alias("revenue")))
+    return (history_buckets(per_hour, 60)
             .join(per_hour, "time_window", "left")
             .select(F.col("time_window").alias("hour_start"),
                     F.coalesce("num_orders", F.lit(0)).cast("bigint").alias("num_orders"),

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comanda.functions.buckets import on_day
 from comanda.operators.orders import orders_on_day
 from comanda.schema import MONEY_TOTAL
+from comanda.sources.workspace import ensure_checkpoint_dir
 
 
 
@@ -107,22 +108,26 @@ def history_days(per_day: DataFrame) -> DataFrame:
 def daily_kpis_by_day(orders: DataFrame) -> DataFrame:
     """``daily_kpis`` for every date of the history, days without orders included.
 
-    One aggregate per (customer, day) feeds both the day totals and the
-    first-order dates, so the table is scanned once; the result has one row
-    per calendar day.
+    Orders are folded per (customer, day); a window over each customer's
+    days (at most one row per day, however many orders a customer has)
+    marks the first order date; one more fold gives the day rows.  That
+    result has one row per calendar day, so it is checkpointed to the shared
+    checkpoint folder and the calendar and the final join read it instead of
+    scanning the table again.
     """
-    per_customer_day = _per_customer_day(orders)
-    per_day = per_customer_day.groupBy("day").agg(
-        F.sum("n").alias("n"), F.sum("active").alias("active"),
-        F.sum("revenue").alias("revenue"))
-    firsts = (per_customer_day.filter(F.col("email").isNotNull())
-              .groupBy("email").agg(F.min("day").alias("day"))
-              .groupBy("day").agg(F.count(F.lit(1)).alias("new_customers")))
+    ensure_checkpoint_dir(orders.sparkSession)
+    first_day = F.min("day").over(Window.partitionBy("email"))
+    per_day = (_per_customer_day(orders)
+               .withColumn("is_first", F.col("email").isNotNull() & (F.col("day") == first_day))
+               .groupBy("day")
+               .agg(F.sum("n").alias("n"), F.sum("active").alias("active"),
+                    F.sum("revenue").alias("revenue"),
+                    F.count_if("is_first").alias("new_customers"))
+               .checkpoint())
     total = _zero(F.col("n"))
     active = _zero(F.col("active"))
     return (history_days(per_day)
             .join(per_day, "day", "left")
-            .join(firsts, "day", "left")
             .select("day",
                     total.alias("total_orders"),
                     active.alias("active_orders"),

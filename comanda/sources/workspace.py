@@ -28,6 +28,14 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` has the shared folder to write to."""
+    root = shared_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def new_area(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; each run gets its own."""
     return f"{shared_root(spark)}/comanda/{job}-{uuid.uuid4().hex[:12]}"
