@@ -9,7 +9,8 @@ tables, streaming checkpoints) do so in a fresh folder under the session's
 
 Streaming jobs read ``order_events`` as a file stream from its first message
 and run with an ``availableNow`` trigger: every message available is
-processed in micro-batches, then the query stops.  Against Kafka, the same
+processed in micro-batches of at most ``FILES_PER_TRIGGER`` files, then the
+query stops.  Against Kafka, the same
 pipelines take ``sources.topics.kafka_event_stream`` and a continuous trigger.
 """
 
@@ -37,6 +38,15 @@ from comanda.streaming.pipeline import OrderPipeline
 from comanda.streaming.runner import rocksdb_state, run_to_end, start_append, start_complete
 
 
+# Files of the topic dump read per micro-batch, which bounds the batch keys
+# that are broadcast to probe history.
+FILES_PER_TRIGGER = 64
+
+
+def _event_stream(spark, tables_dir):
+    return tables.order_event_stream(spark, tables_dir, FILES_PER_TRIGGER)
+
+
 def _orders(spark, tables_dir):
     return tables.food_orders(spark, tables_dir)
 
@@ -319,7 +329,7 @@ def _pipeline(spark, tables_dir, job, keep_outbox=False, figures_day=None, figur
 
 def _run_pipeline(spark, tables_dir, area, pipeline, topics=(CONFIRMED_TOPIC, COMPLETED_TOPIC),
                   checkpoint="checkpoint"):
-    events = tables.order_event_stream(spark, tables_dir).filter(F.col("topic").isin(*topics))
+    events = _event_stream(spark, tables_dir).filter(F.col("topic").isin(*topics))
     run_to_end(pipeline.start(spark, events, f"{area}/{checkpoint}"))
 
 
@@ -379,7 +389,7 @@ def notify_customers(spark, tables_dir):
 # Streaming: the confirmed topic on its own.
 
 def _confirmed_stream(spark, tables_dir):
-    return messages.route_events(tables.order_event_stream(spark, tables_dir), CONFIRMED_TOPIC)
+    return messages.route_events(_event_stream(spark, tables_dir), CONFIRMED_TOPIC)
 
 
 def read_order_events(spark, tables_dir):
@@ -391,7 +401,7 @@ def read_order_events(spark, tables_dir):
 
 def merge_events(spark, tables_dir):
     area = new_area(spark, "merge_events")
-    run_to_end(start_append(messages.merge_events(tables.order_event_stream(spark, tables_dir)),
+    run_to_end(start_append(messages.merge_events(_event_stream(spark, tables_dir)),
                             f"{area}/merged", f"{area}/checkpoint"))
     return spark.read.parquet(f"{area}/merged")
 
