@@ -10,8 +10,8 @@ tables, streaming checkpoints) do so in a fresh folder under the session's
 Streaming jobs read ``order_events`` as a file stream from its first message
 and run with an ``availableNow`` trigger: every message available is
 processed in micro-batches of at most ``FILES_PER_TRIGGER`` files, then the
-query stops.  Against Kafka, the same
-pipelines take ``sources.topics.kafka_event_stream`` and a processing-time trigger.
+query stops.  Against Kafka, the same pipelines take
+``sources.topics.kafka_event_stream`` and a processing-time trigger.
 """
 
 from __future__ import annotations
