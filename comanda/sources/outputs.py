@@ -32,8 +32,12 @@ class KeyedTable:
     def append_once(self, spark: SparkSession, rows: DataFrame) -> None:
         """Append ``rows`` (unique per key) whose key is not in the table yet."""
         cols = [f.name for f in self.schema.fields]
-        (drop_known_keys(rows.select(*cols), self.read(spark), self.key)
-         .write.mode("append").parquet(self.location))
+        rows = rows.select(*cols).persist()
+        try:
+            (drop_known_keys(rows, self.read(spark), self.key)
+             .write.mode("append").parquet(self.location))
+        finally:
+            rows.unpersist()
 
 
 def rewrite(df: DataFrame, location: str) -> None:

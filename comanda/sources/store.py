@@ -73,8 +73,11 @@ class OrderStore:
         ``orders`` must hold each id at most once.  The existing ids are read
         as one pruned column of the store.
         """
-        self.append(drop_known_keys(orders.select(*STORE_COLUMNS),
-                                    self.scan(spark), ["id"]))
+        orders = orders.select(*STORE_COLUMNS).persist()
+        try:
+            self.append(drop_known_keys(orders, self.scan(spark), ["id"]))
+        finally:
+            orders.unpersist()
 
 
 # An existing store is left as it is: creating it returns the stored rows.
