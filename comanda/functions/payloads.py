@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from comanda.schema import MAX_TEXT_LENGTH, MONEY
+from comanda.schema import MAX_TEXT_LENGTH
 
 CORRUPT = "_corrupt_record"
 

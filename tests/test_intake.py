@@ -107,3 +107,19 @@ def test_encoded_orders_decode_to_the_stored_columns(spark):
         F.current_timestamp().alias("broker_ts"), F.col("value").cast("binary").alias("value"))
     decoded = messages.decode_orders(spark.createDataFrame(encoded.rdd, EVENT_SCHEMA))
     assert sorted(decoded.drop("kafka_partition", "kafka_offset").collect()) == sorted(stored.collect())
+
+
+def test_messages_published_to_a_topic_folder_read_back(spark, requests, prices, scratch):
+    from comanda.sources.topics import publish_to_folder
+
+    messages_out = intake.order_intake(requests, prices)
+    publish_to_folder(messages_out.select("topic", "value"), f"{scratch}/topics")
+    done_orders = spark.createDataFrame([("o1", "a@example.com", 1), ("o2", "b@example.com", 0)],
+                                        "id string, email string, order_completed int")
+    publish_to_folder(messages.encode_completion_events(done_orders).select("topic", "value"),
+                      f"{scratch}/topics")
+    back = spark.read.parquet(f"{scratch}/topics")
+    assert sorted(r.value for r in back.filter("topic = 'order_confirmed'").collect()) == sorted(
+        r.value for r in messages_out.collect())
+    done = back.filter("topic = 'order_completed'").collect()
+    assert [json.loads(r.value) for r in done] == [{"order_id": "o1", "email_id": "a@example.com"}]
