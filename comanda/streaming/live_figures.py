@@ -14,11 +14,16 @@ table:
   emails only.
 
 Every probe scans the needed columns of history once against a broadcast of
-the batch's keys; nothing of history is shuffled.  Each table is versioned
-by batch id (``batch_id=<n>`` partitions, version -1 holding the figures of
-the store the pipeline started from).  A batch writes its versions before it
-appends its orders, and a retried batch that finds its versions written keeps
-them, so every batch is counted exactly once.  A new checkpoint numbers its
+the batch's keys; nothing of history is shuffled.
+
+Each table keeps two versions in two folders: version ``n`` (a batch id;
+-1 holds the figures of the store the pipeline started from) is written to
+slot ``n % 2`` from version ``n - 1`` in the other slot, so a job never
+overwrites what it reads and the space used stays constant.  The one-row
+totals table, written last, carries the batch id and marks which slot holds
+the latest complete version.  A batch writes its figures before it appends
+its orders, and a retried batch that finds its version in its slot keeps it,
+so every batch is counted exactly once.  A new checkpoint numbers its
 batches from 0 again, so it needs a new figures folder.
 """
 
@@ -98,7 +103,7 @@ def _new_customer_delta(change: BatchChange, day: dt.date) -> DataFrame:
 
 
 class LiveFigures:
-    """Versioned figure tables at ``location``: totals, and with a ``day`` the
+    """Figure tables at ``location``: totals, and with a ``day`` the
     dashboard's KPI row, food counts and quarter-hour counts for it."""
 
     def __init__(self, location: str, day: dt.date | None = None,
@@ -106,41 +111,48 @@ class LiveFigures:
         self.location = location.rstrip("/")
         self.day = day
         self.max_batch_rows = max_batch_rows
-        self._versions: dict[str, list[int]] = {}
-
-    def tables(self) -> list[str]:
-        return ["totals"] + (["kpis", "food_counts", "buckets"] if self.day else [])
-
-    def _path(self, table: str) -> str:
-        return f"{self.location}/{table}"
-
-    def versions(self, spark: SparkSession, table: str = "totals") -> list[int]:
-        """Versions written so far, listed once per table and then tracked."""
-        if table not in self._versions:
-            try:
-                rows = (spark.read.parquet(self._path(table)).select("batch_id")
-                        .distinct().collect())
-            except AnalysisException:
-                rows = []
-            self._versions[table] = sorted(r.batch_id for r in rows)
-        return self._versions[table]
-
-    def read(self, spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
-        """The latest version of ``table``, or the latest before batch ``before``."""
-        found = [v for v in self.versions(spark, table) if before is None or v < before]
-        if not found:
-            raise ValueError(f"no version of {table} at {self.location}")
-        return (spark.read.parquet(self._path(table))
-                .filter(F.col("batch_id") == found[-1]).drop("batch_id"))
+        self._slots: dict[int, int | None] | None = None
+
+    @staticmethod
+    def slot(version: int) -> int:
+        return version % 2
+
+    def _path(self, table: str, slot: int) -> str:
+        return f"{self.location}/{table}/slot={slot}"
+
+    def _slot_versions(self, spark: SparkSession) -> dict[int, int | None]:
+        """The complete version each slot holds, read once from the totals."""
+        if self._slots is None:
+            self._slots = {}
+            for slot in (0, 1):
+                try:
+                    row = spark.read.parquet(self._path("totals", slot)).select("batch_id").first()
+                except AnalysisException:
+                    row = None
+                self._slots[slot] = row.batch_id if row else None
+        return self._slots
+
+    def latest_version(self, spark: SparkSession) -> int | None:
+        held = [v for v in self._slot_versions(spark).values() if v is not None]
+        return max(held) if held else None
+
+    def has_version(self, spark: SparkSession, version: int) -> bool:
+        return self._slot_versions(spark)[self.slot(version)] == version
+
+    def read(self, spark: SparkSession, table: str, version: int | None = None) -> DataFrame:
+        """Version ``version`` of ``table`` (the latest when left out)."""
+        version = self.latest_version(spark) if version is None else version
+        if version is None or not self.has_version(spark, version):
+            raise ValueError(f"version {version} of {table} is not at {self.location}")
+        return spark.read.parquet(self._path(table, self.slot(version))).drop("batch_id")
 
     def _write(self, table: str, df: DataFrame, version: int) -> None:
         (df.withColumn("batch_id", F.lit(version)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(self._path(table)))
-        known = self._versions.setdefault(table, [])
-        if version not in known:
-            known.append(version)
-            known.sort()
+         .parquet(self._path(table, self.slot(version))))
+
+    def _done(self, version: int) -> None:
+        if self._slots is not None:
+            self._slots[self.slot(version)] = version
 
     def _full(self, spark: SparkSession, current_orders: DataFrame, version: int) -> None:
         """Write ``version`` of every table from all current orders."""
@@ -150,10 +162,11 @@ class LiveFigures:
             self._write("food_counts", orders_by_food(current_orders), version)
             self._write("buckets", orders_by_interval(spark, current_orders, self.day), version)
         self._write("totals", order_totals(current_orders), version)
+        self._done(version)
 
     def initialize(self, spark: SparkSession, current_orders: DataFrame) -> None:
         """Write version -1 from the current orders, once per figures folder."""
-        if INITIAL_VERSION not in self.versions(spark):
+        if self.latest_version(spark) is None:
             self._full(spark, current_orders, INITIAL_VERSION)
 
     def apply(self, spark: SparkSession, batch_id: int, change: BatchChange | None,
@@ -165,13 +178,13 @@ class LiveFigures:
         applied.  The totals table is written last; a batch whose totals
         exist is done.
         """
-        if batch_id in self.versions(spark):
+        if self.has_version(spark, batch_id):
             return
         if change is None:
             self._full(spark, orders_after(), batch_id)
             return
         everything = F.lit(True)
-        prev = self.read(spark, "totals", before=batch_id)
+        prev = self.read(spark, "totals", batch_id - 1)
         fresh = change.new_orders
         delta_totals = fresh.agg(F.count(F.lit(1)).alias("total_orders"),
                                  F.sum("cost").alias("total_revenue"),
@@ -189,12 +202,13 @@ class LiveFigures:
         if self.day:
             self._apply_day(spark, batch_id, change)
         self._write("totals", totals, batch_id)
+        self._done(batch_id)
 
     def _apply_day(self, spark: SparkSession, batch_id: int, change: BatchChange) -> None:
         day = self.day
         today = on_day(F.col("time"), day)
         fresh_today = change.new_orders.filter(today)
-        prev = self.read(spark, "kpis", before=batch_id)
+        prev = self.read(spark, "kpis", batch_id - 1)
         parts = [
             prev,
             fresh_today.agg(F.count(F.lit(1)).alias("total_orders"),
@@ -216,10 +230,10 @@ class LiveFigures:
                         F.sum("active_orders").alias("active_orders"),
                         F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"),
                         F.sum("new_customers").alias("new_customers"))
-        food = (self.read(spark, "food_counts", before=batch_id)
+        food = (self.read(spark, "food_counts", batch_id - 1)
                 .unionByName(orders_by_food(change.new_orders))
                 .groupBy("food").agg(F.sum("num_orders").alias("num_orders")))
-        buckets = (self.read(spark, "buckets", before=batch_id)
+        buckets = (self.read(spark, "buckets", batch_id - 1)
                    .unionByName(bucket_counts(fresh_today))
                    .groupBy("time_window").agg(F.sum("num_orders").alias("num_orders")))
         self._write("kpis", kpis, batch_id)
