@@ -361,3 +361,24 @@ def test_live_figures_continue_after_a_restart(spark, base, scratch):
                                           lifecycle.completed_ids(events))
     assert sorted_rows(figures.kpi_row(spark)) == sorted_rows(metrics.daily_kpis(current, day))
     assert sorted_rows(figures.totals(spark)) == sorted_rows(metrics.order_totals(current))
+
+
+def test_live_figures_heal_a_half_written_version(spark, base, scratch):
+    from comanda.operators import metrics, orders
+    from comanda.streaming.live_figures import LiveFigures
+
+    _, stored, events = base
+    day = orders.latest_order_day(stored)
+    store = OrderStore(f"{scratch}/area/orders")
+    store.restore(stored)
+    figures = LiveFigures(f"{scratch}/figures", day)
+    p = OrderPipeline(f"{scratch}/area", store, figures=figures)
+    p.prepare(spark)
+    # A batch that failed after writing its KPI row but before its totals.
+    figures._write("kpis", spark.createDataFrame(
+        [(999, 999, None, 999)],
+        "total_orders bigint, active_orders bigint, revenue decimal(28,2), new_customers bigint"), 0)
+    p.process(events, 0)
+    assert figures.latest_version(spark) == 0
+    assert (sorted_rows(figures.kpi_row(spark))
+            == sorted_rows(metrics.daily_kpis(p.current_orders(spark), day)))
