@@ -63,3 +63,16 @@ def test_first_message_per_id_needs_no_window(spark, name):
     # A window would put every message of a hot id into one task.
     plan = plan_of(getattr(jobs, name)(spark, data_dir("sf0.001")))
     assert "Window" not in plan
+
+
+def test_history_is_probed_not_shuffled(spark, stored):
+    from comanda.operators.sizing import drop_known_keys
+
+    batch = stored.limit(50).select("id", "email").persist()
+    plan = plan_of(drop_known_keys(batch, stored, ["id"]))
+    history_scan = [line for line in plan.splitlines()
+                    if "food_orders.parquet" in line and "ReadSchema: struct<id:string>" in line]
+    assert history_scan, plan
+    assert "SortMergeJoin" not in plan
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    batch.unpersist()
