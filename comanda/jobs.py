@@ -142,6 +142,10 @@ def daily_kpis_by_day(spark, tables_dir):
     return metrics.daily_kpis_by_day(_orders(spark, tables_dir))
 
 
+def repeat_customer_share_by_day(spark, tables_dir):
+    return metrics.repeat_customer_share_by_day(_orders(spark, tables_dir))
+
+
 def new_customers_by_day(spark, tables_dir):
     return metrics.new_customers_by_day(_orders(spark, tables_dir))
 

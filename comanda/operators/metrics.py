@@ -137,6 +137,23 @@ def daily_kpis_by_day(orders: DataFrame) -> DataFrame:
             .orderBy("day"))
 
 
+def repeat_customer_share_by_day(orders: DataFrame) -> DataFrame:
+    """Per day with orders from known customers: how many distinct customers
+    ordered, how many of them had ordered on an earlier day, and that share.
+
+    Orders are folded per (customer, day) first, so the window that finds a
+    customer's first day holds at most one row per day of that customer.
+    """
+    first_day = F.min("day").over(Window.partitionBy("email"))
+    return (_per_customer_day(orders.filter(F.col("email").isNotNull()))
+            .select("day", (F.col("day") > first_day).alias("returning"))
+            .groupBy("day")
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.count_if("returning").alias("returning_customers"))
+            .withColumn("returning_share",
+                        F.col("returning_customers") / F.col("customers")))
+
+
 def new_customers_by_day(orders: DataFrame) -> DataFrame:
     return (first_order_dates(orders)
             .groupBy(F.col("first_order_date").alias("day"))
@@ -255,6 +272,18 @@ SELECT email, count(*) AS num_orders, CAST(coalesce(sum(cost), 0) AS DECIMAL(28,
 FROM food_orders WHERE email IS NOT NULL GROUP BY email
 """
 
+REPEAT_CUSTOMER_SHARE_BY_DAY_SQL = """
+WITH per_customer_day AS (
+  SELECT DISTINCT email, CAST("time" AS DATE) AS day FROM food_orders
+  WHERE email IS NOT NULL AND "time" IS NOT NULL
+), marked AS (
+  SELECT day, day > min(day) OVER (PARTITION BY email) AS came_back FROM per_customer_day
+)
+SELECT day, count(*) AS customers, count(*) FILTER (WHERE came_back) AS returning_customers,
+       CAST(count(*) FILTER (WHERE came_back) AS DOUBLE) / count(*) AS returning_share
+FROM marked GROUP BY day
+"""
+
 TOTAL_ORDER_COUNT_SQL = "SELECT count(*) AS total_orders FROM food_orders"
 
 TOTAL_REVENUE_SQL = (
