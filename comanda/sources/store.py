@@ -54,8 +54,17 @@ class OrderStore:
                 spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.table.rsplit('.', 1)[0]}")
             spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} ({STORE_DDL}) "
                       f"USING parquet LOCATION '{self.location}'")
+            registered = self.registered_location(spark)
+            if registered.rstrip("/") != self.location and not registered.endswith(self.location):
+                raise ValueError(f"table {self.table} is registered at {registered}, "
+                                 f"not at {self.location}")
         return self.scan(spark)
 
+    def registered_location(self, spark: SparkSession) -> str:
+        """Where the catalog says the table ``self.table`` keeps its files."""
+        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {self.table}").collect()
+        return next(r.data_type for r in rows if r.col_name == "Location")
+
     def scan(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(STORE_SCHEMA).parquet(self.location)
 

@@ -56,3 +56,11 @@ def test_merging_the_status_delta_equals_applying_completions(spark):
     assert sorted(twice.collect()) == sorted(applied.collect())
     again = lifecycle.apply_completions(applied, done)
     assert sorted(again.collect()) == sorted(applied.collect())
+
+
+def test_a_table_name_bound_elsewhere_is_refused(spark, scratch):
+    import pytest
+
+    OrderStore(f"{scratch}/first", table="shop_test.orders_b").create(spark)
+    with pytest.raises(ValueError):
+        OrderStore(f"{scratch}/second", table="shop_test.orders_b").create(spark)
