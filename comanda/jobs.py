@@ -387,7 +387,8 @@ def live_dashboard(spark, tables_dir, day=None):
 def notify_customers(spark, tables_dir):
     area, pipeline = _pipeline(spark, tables_dir, "notify", keep_outbox=True)
     _run_pipeline(spark, tables_dir, area, pipeline)
-    return pipeline.outbox.read(spark)
+    return pipeline.outbox.read(spark).select("kind", "order_id", "source_offset", "email",
+                                              "message")
 
 
 # Streaming: the confirmed topic on its own.

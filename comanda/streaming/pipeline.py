@@ -51,8 +51,9 @@ class OrderPipeline:
                                       ["kafka_partition", "kafka_offset"])
         self.quarantine = KeyedTable(f"{self.area}/quarantine", QUARANTINE_SCHEMA,
                                      MESSAGE_KEY)
+        # A notice is keyed by the message that caused it, partition included.
         self.outbox = (KeyedTable(f"{self.area}/outbox", OUTBOX_SCHEMA,
-                                  ["kind", "order_id", "source_offset"])
+                                  ["kind", "order_id", "source_partition", "source_offset"])
                        if keep_outbox else None)
         self.figures = figures
 
@@ -91,10 +92,12 @@ class OrderPipeline:
             if self.outbox is not None:
                 notices = fresh.select(
                     F.lit("confirmed").alias("kind"), F.col("id").alias("order_id"),
+                    F.col("kafka_partition").alias("source_partition"),
                     F.col("kafka_offset").alias("source_offset"), "email",
                     confirmation_message(F.col("username"), F.col("id")).alias("message"),
                 ).unionByName(good_completions.select(
                     F.lit("completed").alias("kind"), "order_id",
+                    F.col("kafka_partition").alias("source_partition"),
                     F.col("kafka_offset").alias("source_offset"),
                     F.col("email_id").alias("email"),
                     completion_message(F.col("order_id")).alias("message")))
