@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comanda.llm import packing, token_files
+from comanda.llm import packing, secret_ledger, token_files
 from comanda.sources.workspace import new_area
 
 VOCABULARY = "word_bpe_49k.json"
@@ -40,3 +40,19 @@ def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   _tokenizer(), END_ID)
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scan all documents for secrets and describe those of each document."""
+    documents, path = _table(spark, tables_dir, "documents"), new_area(spark, "secret-ledger")
+    new = secret_ledger.scan_new_texts(documents, secret_ledger.read_ledger(spark, path))
+    new.write.mode("append").parquet(path)
+    found = secret_ledger.secrets_by_document(documents, secret_ledger.read_ledger(spark, path))
+
+    def count(kind: str) -> Column:
+        spans = F.filter("spans", lambda s: s.kind == kind)
+        return F.size(spans).cast("long").alias(f"n_{kind}")
+
+    spans = secret_ledger.span_list(F.col("spans"))
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
