@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comanda.llm import packing, secret_ledger, token_files
+from comanda.llm import packing, quality_rules, secret_ledger, token_files
 from comanda.sources.workspace import new_area
 
 VOCABULARY = "word_bpe_49k.json"
@@ -56,3 +56,11 @@ def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     spans = secret_ledger.span_list(F.col("spans"))
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measure all documents and tell which pass the quality rules."""
+    judged = quality_rules.judge(_table(spark, tables_dir, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                         "n_repeat_words", "base_failed", "kept", "class_distance",
+                         "word_distance")
