@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comanda.llm import packing, quality_rules, secret_ledger, token_files
+from comanda.llm import language_id, packing, quality_rules, secret_ledger, token_files
 from comanda.sources.workspace import new_area
 
 VOCABULARY = "word_bpe_49k.json"
@@ -64,3 +64,17 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", "base_failed", "kept", "class_distance",
                          "word_distance")
+
+
+def _held_out() -> Column:
+    """A fixed fifth of the documents, kept out of training to measure accuracy on."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    return F.coalesce(fold == 0, F.lit(False))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of all documents, learnt from four fifths of them."""
+    documents = _table(spark, tables_dir, "documents")
+    model = language_id.fit(documents.where(~_held_out()))
+    return language_id.identify(documents, model).select(
+        "doc_id", _held_out().alias("held_out"), "lang_pred", "score", "rejected")
