@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comanda.llm import language_id, packing, quality_rules, secret_ledger, token_files
+from comanda.llm import language_id, packing, quality_model, quality_rules, secret_ledger, token_files
 from comanda.sources.workspace import new_area
 
 VOCABULARY = "word_bpe_49k.json"
@@ -78,3 +78,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_id.fit(documents.where(~_held_out()))
     return language_id.identify(documents, model).select(
         "doc_id", _held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well a model of the trusted documents predicts each document."""
+    documents = _table(spark, tables_dir, "documents")
+    trusted = quality_model.trusted_documents(_table(spark, tables_dir, "labels"))
+    classifier = quality_model.QualityClassifier(documents, trusted)
+    scored = documents.select("doc_id", "lang", classifier.perplexity().alias("perplexity"))
+    return (scored.withColumn("perplexity_limit", classifier.limit())
+            .withColumn("kept", F.col("perplexity") <= F.col("perplexity_limit")))
