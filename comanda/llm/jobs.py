@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comanda.llm import language_id, packing, quality_model, quality_rules, secret_ledger, token_files
+from comanda.llm import (
+    language_id, packing, quality_model, quality_rules, secret_ledger, token_files, vector_search,
+)
 from comanda.sources.workspace import new_area
 
 VOCABULARY = "word_bpe_49k.json"
@@ -88,3 +90,10 @@ def document_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = documents.select("doc_id", "lang", classifier.perplexity().alias("perplexity"))
     return (scored.withColumn("perplexity_limit", classifier.limit())
             .withColumn("kept", F.col("perplexity") <= F.col("perplexity_limit")))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 nearest of all embeddings for every 50th one."""
+    path = new_area(spark, "vector-index")
+    vector_search.write_index(_table(spark, tables_dir, "embeddings"), path, "vec_id", "embedding")
+    return vector_search.search(spark, path, F.col("id") % 50 == 0, 5)
