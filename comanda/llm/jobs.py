@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda.llm import (
-    language_id, packing, quality_model, quality_rules, secret_ledger, token_files, vector_search,
+    language_id, mixing, packing, quality_model, quality_rules, secret_ledger, token_files,
+    vector_search,
 )
 from comanda.sources.workspace import new_area
 
@@ -97,3 +98,12 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_area(spark, "vector-index")
     vector_search.write_index(_table(spark, tables_dir, "embeddings"), path, "vec_id", "embedding")
     return vector_search.search(spark, path, F.col("id") % 50 == 0, 5)
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of all documents in a corpus mixed by the square root of each
+    source's size, in blocks of 100,000 characters."""
+    documents = _table(spark, tables_dir, "documents").select(
+        "doc_id", "source", F.char_length("text").alias("chars"))
+    mixed = mixing.mix(documents, F.col("chars"), 100_000)
+    return mixed.select("document.*", "stream", "block", "slot", "place")
