@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda.llm import (
-    language_id, mixing, packing, quality_model, quality_rules, secret_ledger, token_files,
+    language_id, mixing, near_duplicates, packing, quality_model, quality_rules, secret_ledger, token_files,
     vector_search,
 )
 from comanda.sources.workspace import new_area
@@ -107,3 +107,9 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "source", F.char_length("text").alias("chars"))
     mixed = mixing.mix(documents, F.col("chars"), 100_000)
     return mixed.select("document.*", "stream", "block", "slot", "place")
+
+
+def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles are 85 percent the same."""
+    return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"),
+                                           new_area(spark, "near-duplicates"), 3, 85)
