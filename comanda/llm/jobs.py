@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda.llm import (
-    language_id, mixing, near_duplicates, packing, quality_model, quality_rules, secret_ledger, token_files,
-    vector_search,
+    language_id, mixing, near_duplicates, packing, quality_model, quality_rules,
+    repeated_passages, secret_ledger, token_files, vector_search,
 )
 from comanda.sources.workspace import new_area
 
@@ -25,13 +25,13 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def _tokenizer() -> str:
+def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as one-document sequences of power-of-two length."""
-    sequences = packing.pack(_table(spark, tables_dir, "documents"), _tokenizer(), END_ID)
+    sequences = packing.pack(_table(spark, tables_dir, "documents"), tokenizer_file(), END_ID)
     return sequences.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                             "doc_tokens", "sequence_id", "offset")
 
@@ -40,7 +40,7 @@ def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token-id files and describe what they hold."""
     path = new_area(spark, "token-files")
     token_files.write_token_files(_table(spark, tables_dir, "documents"), path,
-                                  _tokenizer(), END_ID)
+                                  tokenizer_file(), END_ID)
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -113,3 +113,9 @@ def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles are 85 percent the same."""
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"),
                                            new_area(spark, "near-duplicates"), 3, 85)
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share."""
+    return repeated_passages.repeated_passages(_table(spark, tables_dir, "documents"),
+                                               new_area(spark, "repeated-passages"))

@@ -92,16 +92,44 @@ def secrets_by_document(documents: DataFrame, ledger: DataFrame,
     exclusive; spans are in that order.  Every row of documents gives a row,
     repeated and null ids included.
     """
-    current = F.create_map(*(x for r in rules for x in (F.lit(r.kind), F.lit(r.version))))
-    rank = F.create_map(*(x for i, r in enumerate(rules) for x in (F.lit(r.kind), F.lit(i))))
-    spans = (ledger.where(F.col("start").isNotNull() & (current[F.col("kind")] == F.col("version")))
-             .groupBy("blob").agg(F.array_sort(F.collect_set(
-                 F.struct("start", rank[F.col("kind")].alias("rank"), "kind", "end"))).alias("spans")))
+    spans = _found(ledger, rules)
     nothing = F.array().cast("array<struct<start:bigint,rank:int,kind:string,end:bigint>>")
     return (documents.select("doc_id", _blob().alias("blob")).join(spans, "blob", "left")
             .select("doc_id", F.coalesce("spans", nothing).alias("spans")))
 
 
+def _found(ledger: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """The spans of each blob in which the rules' present versions found any."""
+    current = F.create_map(*(x for r in rules for x in (F.lit(r.kind), F.lit(r.version))))
+    rank = F.create_map(*(x for i, r in enumerate(rules) for x in (F.lit(r.kind), F.lit(i))))
+    return (ledger.where(F.col("start").isNotNull() & (current[F.col("kind")] == F.col("version")))
+            .groupBy("blob").agg(F.array_sort(F.collect_set(
+                F.struct("start", rank[F.col("kind")].alias("rank"), "kind", "end"))).alias("spans")))
+
+
+def redacted(documents: DataFrame, ledger: DataFrame, mark: str = "[secret]",
+             rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The documents, all columns as they are, with ``mark`` for each secret in ``text``.
+
+    Secrets that overlap get one mark.
+    """
+    found = _found(ledger, rules).select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans"))
+    clean = F.aggregate(
+        "_spans", F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end")),
+        lambda done, span: F.when(span.start < done.end, F.struct(
+            done.text.alias("text"), F.greatest(done.end, span.end).alias("end"))).otherwise(F.struct(
+                F.concat(done.text, _part(done.end, span.start), F.lit(mark)).alias("text"),
+                span.end.alias("end"))),
+        lambda done: F.concat(done.text, _part(done.end, F.char_length("text"))))
+    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean)
+    return (documents.withColumn("_blob", _blob()).join(found, "_blob", "left")
+            .withColumn("text", text).select(*documents.columns))
+
+
+def _part(start: Column, end: Column) -> Column:
+    return F.substring("text", (start + 1).cast("int"), (end - start).cast("int"))
+
+
 def span_list(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined with commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
