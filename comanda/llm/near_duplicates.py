@@ -230,7 +230,9 @@ def near_duplicates(documents: DataFrame, area: str, shingle_words: int = 5,
     groups = nodes.join(components, "node", "left").select(
         "set_id", F.coalesce("component", "node").alias("group"))
     placed = signed.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left")
-    firsts = placed.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("first"))
+    # Written first, so that the join can split a group with very many documents.
+    firsts = stored(placed.where("n_shingles > 0").groupBy("group")
+                    .agg(F.min("doc_id").alias("first")), "firsts")
     component = F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id"))
     return placed.join(firsts, "group", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
