@@ -104,11 +104,13 @@ class References:
     """
 
     def __init__(self, counts: DataFrame):
+        counts = counts.checkpoint()  # used three times, and costs a pass over all texts
         largest = counts.where("code = 0 and lang <> ''").orderBy(F.desc("n"), "lang").limit(LANGUAGES)
         counts = counts.join(F.broadcast(largest.select("lang")), "lang")
-        order = Window.partitionBy("lang", F.col("code") > 0).orderBy(F.desc("n"), "code")
-        rows = counts.withColumn("rank", F.row_number().over(order)).where(
-            (F.col("code") <= 0) | (F.col("rank") <= COMMON_WORDS)).collect()
+        order = Window.partitionBy("lang").orderBy(F.desc("n"), "code")
+        common = counts.where("code > 0").withColumn("rank", F.row_number().over(order)).where(
+            F.col("rank") <= COMMON_WORDS).drop("rank")
+        rows = common.unionByName(counts.where("code <= 0")).collect()
         self.langs = {lang: i for i, lang in enumerate(sorted({r.lang for r in rows}))}
         self.words = np.array(sorted({r.code for r in rows if r.code > 0}), np.int64)
         self.classes = np.zeros((len(self.langs), len(CLASSES)))
