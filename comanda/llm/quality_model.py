@@ -52,13 +52,13 @@ def _runs(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
 def count_runs(texts: DataFrame) -> DataFrame:
     """``run`` and ``n`` over the column ``text``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS**ORDER, np.int64)
+        total = np.zeros(SYMBOLS**ORDER, np.int32)
         for batch in batches:
             for part in text_slices(batch["text"]):
                 runs, n = np.unique(_runs(part)[0], return_counts=True)
                 total[runs] += n
         runs = np.flatnonzero(total)
-        yield pa.record_batch({"run": runs, "n": total[runs]})
+        yield pa.record_batch({"run": runs, "n": total[runs].astype(np.int64)})
 
     return texts.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(
         F.sum("n").alias("n"))

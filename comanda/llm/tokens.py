@@ -17,8 +17,8 @@ from tokenizers import Tokenizer
 from comanda.llm.arrays import text_slices
 
 # Distinct words a Python worker remembers before it starts afresh.
-CACHED_WORDS = 1_000_000
-SLICE_BYTES = 8_000_000
+CACHED_WORDS = 500_000
+SLICE_BYTES = 4_000_000
 # New words are encoded in lines of so many.
 LINE_WORDS = 100
 
