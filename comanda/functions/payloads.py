@@ -29,7 +29,8 @@ CONFIRMED_PAYLOAD_DDL = (
 )
 COMPLETED_PAYLOAD_DDL = f"order_id VARIANT, email_id VARIANT, {CORRUPT} STRING"
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+                 "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # VARIANT types of JSON numbers, and of JSON integers.
 NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\([0-9]+,[0-9]+\))$"
@@ -50,12 +51,23 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def _one_value(text: Column) -> Column:
+    """The text, or a broken one if anything follows its first JSON value.
+
+    The parser stops after that value, so text with something after a brace
+    is parsed again as the only item of a list.
+    """
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    alone = F.coalesce(F.size(items) == 1, F.lit(False))
+    return F.when(text.rlike(r"\}\s*\S") & ~alone, F.lit("{")).otherwise(text)
+
+
 def parse_confirmed(text: Column) -> Column:
-    return F.from_json(text, CONFIRMED_PAYLOAD_DDL, _JSON_OPTIONS)
+    return F.from_json(_one_value(text), CONFIRMED_PAYLOAD_DDL, _JSON_OPTIONS)
 
 
 def parse_completed(text: Column) -> Column:
-    return F.from_json(text, COMPLETED_PAYLOAD_DDL, _JSON_OPTIONS)
+    return F.from_json(_one_value(text), COMPLETED_PAYLOAD_DDL, _JSON_OPTIONS)
 
 
 def is_json_object(parsed: Column) -> Column:

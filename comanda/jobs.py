@@ -56,7 +56,8 @@ def _events(spark, tables_dir):
 
 
 def _day(stored: DataFrame, day: dt.date | None) -> dt.date:
-    return day if day is not None else orders.latest_order_day(stored)
+    """The day asked for, or the newest with orders; of an empty store, any day is as empty."""
+    return day or orders.latest_order_day(stored) or dt.date(1970, 1, 1)
 
 
 # Stored orders: filters, board and projections.
@@ -457,8 +458,6 @@ def approx_unique_recipients(spark, tables_dir):
 
 def dedupe_orders_within_watermark(spark, tables_dir):
     area = new_area(spark, "watermark_dedupe")
-    stream = monitors.dedupe_orders_within_watermark(_confirmed_stream(spark, tables_dir))
-    with rocksdb_state(spark):
-        query = start_append(stream, f"{area}/orders", f"{area}/checkpoint")
-    run_to_end(query)
-    return spark.read.parquet(f"{area}/orders")
+    recent = monitors.RecentOrders(f"{area}/orders")
+    run_to_end(recent.start(spark, _confirmed_stream(spark, tables_dir), f"{area}/checkpoint"))
+    return recent.read(spark)

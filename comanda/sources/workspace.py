@@ -3,12 +3,13 @@
 The root is the shared folder the cluster names in ``spark.checkpoint.dir``
 (the same folder ``DataFrame.checkpoint`` uses), so that streaming
 checkpoints and written tables survive the loss of any executor or of the
-driver host.  Only when the setting is absent, as in a local test session,
-is a private temporary folder taken and set as the session's checkpoint dir.
+driver host.  Only a local session may lack the setting; it gets a private
+temporary folder.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -22,9 +23,10 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="comanda-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="comanda-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -7,13 +7,25 @@ after every micro-batch and the state survives restarts in the checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from comanda.functions.buckets import BUCKET_MINUTES
 from comanda.functions.payloads import non_empty
 from comanda.operators.messages import classify_confirmed, usable_orders
-from comanda.schema import MONEY_TOTAL
+from comanda.schema import MONEY_TOTAL, STORE_SCHEMA
+from comanda.sources.store import table_exists
+from comanda.streaming.runner import start_foreach_batch
+
+RECENT_SCHEMA = T.StructType(STORE_SCHEMA.fields + [
+    T.StructField("kafka_partition", T.IntegerType()),
+    T.StructField("kafka_offset", T.LongType()),
+    T.StructField("batch", T.LongType()),
+])
 
 
 def running_totals(order_log: DataFrame) -> DataFrame:
@@ -65,21 +77,39 @@ def approx_unique_recipients(events: DataFrame, rsd: float = 0.01) -> DataFrame:
                  .alias("recipients_estimate")))
 
 
-def dedupe_orders_within_watermark(events: DataFrame, delay: str = "7 days") -> DataFrame:
-    """Usable orders deduplicated by id with bounded state.
+class RecentOrders:
+    """Usable orders passed on once for each id, remembering ids for a while.
 
-    The watermark trails the latest order time by ``delay``; an id's state is
-    dropped once the watermark passes its order time, so a copy arriving
-    later than that is emitted again.  Watermarks need a zoned timestamp, so
-    the local order time is read as one in the session zone.
+    A micro-batch is compared with the ids written before whose order time is
+    at most ``days`` older than the batch's newest.  An older id is forgotten,
+    so a copy of it may come out again, but no order is ever left out, however
+    late it arrives or without a time.
     """
-    return (usable_orders(events)
-            .filter(F.col("time").isNotNull())
-            .withColumn("event_time", F.col("time").cast("timestamp"))
-            .withWatermark("event_time", delay)
-            .dropDuplicatesWithinWatermark(["id"])
-            .select("id", "username", "email", "food", "size", "cost", "time",
-                    "order_completed", "kafka_partition", "kafka_offset"))
+
+    def __init__(self, location: str, days: int = 7):
+        self.location, self.days = location, days
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(RECENT_SCHEMA).parquet(self.location).drop("batch")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        written = batch.sparkSession.read.schema(RECENT_SCHEMA).parquet(self.location)
+        if not written.where(F.col("batch") == batch_id).isEmpty():
+            return  # a retry of a batch that was written
+        orders = usable_orders(batch).dropDuplicates(["id"])
+        newest = orders.agg(F.max("time")).first()[0]
+        known = written
+        if newest is not None:
+            since = F.lit(newest - dt.timedelta(days=self.days)).cast("timestamp_ntz")
+            known = written.where(F.col("time").isNull() | (F.col("time") >= since))
+        (orders.join(known.select("id"), "id", "left_anti").withColumn("batch", F.lit(batch_id).cast("long"))
+         .select(*RECENT_SCHEMA.names).write.mode("append").parquet(self.location))
+
+    def start(self, spark: SparkSession, events: DataFrame, checkpoint: str,
+              trigger: dict | None = None) -> StreamingQuery:
+        if not table_exists(spark, self.location):
+            spark.createDataFrame([], RECENT_SCHEMA).write.parquet(self.location)
+        return start_foreach_batch(events, self.process, checkpoint, trigger)
 
 
 def _over_first_orders(select: str) -> str:

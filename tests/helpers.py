@@ -3,6 +3,9 @@
 import datetime as dt
 import decimal
 import math
+import os
+
+import duckdb
 
 
 def norm(v):
@@ -34,3 +37,18 @@ def rows_of(df):
 def sql_rows(con, sql):
     res = con.execute(sql)
     return [d[0] for d in res.description], [tuple(norm(x) for x in r) for r in res.fetchall()]
+
+
+TABLES = ["food_orders", "order_events", "order_requests", "menu_prices"]
+
+
+def data_dir(name: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    return con

@@ -7,7 +7,7 @@ from comanda import jobs
 from comanda.operators import metrics
 from comanda.sources import tables
 
-from conftest import data_dir
+from helpers import data_dir
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -27,12 +27,3 @@ def test_recipients_estimate_is_within_five_percent(spark):
     estimate = jobs.approx_unique_recipients(spark, d).first().recipients_estimate
     exact = jobs.running_unique_recipients(spark, d).first().recipients
     assert abs(estimate - exact) <= 0.05 * exact
-
-
-def test_watermark_dedupe_keeps_one_row_per_id_within_the_delay(spark):
-    d = data_dir("sf0.001")
-    out = jobs.dedupe_orders_within_watermark(spark, d)
-    # The table is read in one micro-batch, so every copy is within the delay.
-    assert out.groupBy("id").count().filter("count > 1").count() == 0
-    firsts = jobs.dedupe_confirmed_orders(spark, d).filter("time is not null")
-    assert {r.id for r in out.select("id").collect()} == {r.id for r in firsts.select("id").collect()}

@@ -8,7 +8,7 @@ from comanda import jobs
 from comanda.operators import intervals, metrics, orders
 from comanda.sources import tables
 
-from conftest import data_dir
+from helpers import data_dir
 
 DAY = dt.date(2025, 6, 1)
 

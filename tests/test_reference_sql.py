@@ -18,8 +18,7 @@ from comanda.plans import intake as intake_plan
 from comanda.sources import store
 from comanda.streaming import monitors, pipeline
 
-from conftest import data_dir, duck
-from helpers import rows_of, sql_rows
+from helpers import data_dir, duck, rows_of, sql_rows
 
 MODULES = [orders, metrics, intervals, product_mix, messages, lifecycle, intake, notices,
            dashboard, intake_plan, store, monitors, pipeline]

@@ -8,7 +8,7 @@ from comanda.schema import STORE_SCHEMA
 from comanda.sources import tables
 from comanda.sources.store import OrderStore
 
-from conftest import data_dir
+from helpers import data_dir
 
 # Made-up orders for the store tests.
 ROWS = [

@@ -22,7 +22,7 @@ from comanda.streaming.order_log import OrderLog
 from comanda.streaming.pipeline import OrderPipeline
 from comanda.streaming.runner import run_to_end, start_complete
 
-from conftest import data_dir
+from helpers import data_dir
 
 
 def split_dump(src: str, folder: str, parts: int, only_first: int | None = None):
