@@ -38,8 +38,7 @@ from comanda.streaming.pipeline import OrderPipeline
 from comanda.streaming.runner import rocksdb_state, run_to_end, start_append, start_complete
 
 
-# Files of the topic dump read per micro-batch, which bounds the batch keys
-# that are broadcast to probe history.
+# Files of the topic dump read per micro-batch, which bounds the size of a batch.
 FILES_PER_TRIGGER = 64
 
 
@@ -260,14 +259,12 @@ def backlog_after_completions(spark, tables_dir):
 
 
 def completion_updates(spark, tables_dir):
-    """The status delta, written and merged into a copy of the store by id."""
-    stored = _orders(spark, tables_dir)
-    area = new_area(spark, "completion_updates")
-    delta = lifecycle.completion_updates(stored, lifecycle.completed_ids(_events(spark, tables_dir)))
-    delta.write.parquet(f"{area}/delta")
-    written = spark.read.parquet(f"{area}/delta")
-    lifecycle.merge_status_updates(stored, written).write.parquet(f"{area}/orders")
-    return written
+    """The status delta, written beside the store; ``lifecycle.merge_status_updates``
+    merges it by id when the orders are read, so unchanged orders are not rewritten."""
+    path = f"{new_area(spark, 'completion_updates')}/delta"
+    done = lifecycle.completed_ids(_events(spark, tables_dir))
+    lifecycle.completion_updates(_orders(spark, tables_dir), done).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # Order-form intake.
@@ -304,21 +301,18 @@ def order_intake(spark, tables_dir):
 
 # Stores.
 
-def _restored_store(spark, tables_dir, area, table=None) -> OrderStore:
-    """A store at ``area`` holding the exported ``food_orders`` table."""
-    store = OrderStore(f"{area}/orders", table)
-    store.restore(_orders(spark, tables_dir))
-    return store
-
-
 def create_order_store(spark, tables_dir, reset=False):
+    """The orders table registered in the catalog, or with ``reset`` an empty one."""
     area = new_area(spark, "store")
-    store = _restored_store(spark, tables_dir, area, f"shop.orders_{area.rsplit('-', 1)[1]}")
-    return store.create(spark, reset=reset)
+    store = OrderStore(tables.table_path(tables_dir, "food_orders"),
+                       f"shop.orders_{area.rsplit('-', 1)[1]}")
+    return store.reset(spark, f"{area}/orders") if reset else store.create(spark)
 
 
 def append_orders_to_store(spark, tables_dir):
-    store = _restored_store(spark, tables_dir, new_area(spark, "append"))
+    store = OrderStore(f"{new_area(spark, 'append')}/orders",
+                       base=tables.table_path(tables_dir, "food_orders"))
+    store.create(spark)
     built = intake.build_orders(tables.order_requests(spark, tables_dir),
                                 tables.menu_prices(spark, tables_dir))
     return append_built_orders(spark, store, built)
@@ -326,36 +320,22 @@ def append_orders_to_store(spark, tables_dir):
 
 # Streaming: the order pipeline over both topics.
 
-def _pipeline(spark, tables_dir, job, keep_outbox=False, figures_day=None, figures=False):
+def _run_pipeline(spark, tables_dir, job, topics=(CONFIRMED_TOPIC, COMPLETED_TOPIC),
+                  figures=False, day=None) -> OrderPipeline:
     area = new_area(spark, job)
-    live = LiveFigures(f"{area}/figures", figures_day) if (figures or figures_day) else None
-    return area, OrderPipeline(area, _restored_store(spark, tables_dir, area), keep_outbox, live)
-
-
-def _run_pipeline(spark, tables_dir, area, pipeline, topics=(CONFIRMED_TOPIC, COMPLETED_TOPIC),
-                  checkpoint="checkpoint"):
+    pipeline = OrderPipeline(area, OrderStore(tables.table_path(tables_dir, "food_orders")),
+                             LiveFigures(f"{area}/figures", day) if figures else None)
     events = _event_stream(spark, tables_dir).filter(F.col("topic").isin(*topics))
-    run_to_end(pipeline.start(spark, events, f"{area}/{checkpoint}"))
+    run_to_end(pipeline.start(spark, events, f"{area}/checkpoint"))
+    return pipeline
 
 
 def ingest_order_events(spark, tables_dir):
-    area, pipeline = _pipeline(spark, tables_dir, "ingest")
-    _run_pipeline(spark, tables_dir, area, pipeline, topics=(CONFIRMED_TOPIC,))
-    return pipeline.store.scan(spark)
-
-
-def resume_order_ingest(spark, tables_dir):
-    """Ingest, restart from the checkpoint, then replay the topic with a new one."""
-    area, pipeline = _pipeline(spark, tables_dir, "resume")
-    for checkpoint in ("checkpoint", "checkpoint", "replay"):
-        _run_pipeline(spark, tables_dir, area, pipeline, (CONFIRMED_TOPIC,), checkpoint)
-    return pipeline.store.scan(spark)
+    return _run_pipeline(spark, tables_dir, "ingest", (CONFIRMED_TOPIC,)).orders(spark)
 
 
 def complete_orders(spark, tables_dir):
-    area, pipeline = _pipeline(spark, tables_dir, "complete")
-    _run_pipeline(spark, tables_dir, area, pipeline)
-    return pipeline.current_orders(spark)
+    return _run_pipeline(spark, tables_dir, "complete").current_orders(spark)
 
 
 def current_order_board(spark, tables_dir, n=orders.BOARD_SIZE):
@@ -364,32 +344,27 @@ def current_order_board(spark, tables_dir, n=orders.BOARD_SIZE):
 
 def running_backlog(spark, tables_dir):
     """Active orders after each micro-batch; the latest figure is returned."""
-    area, pipeline = _pipeline(spark, tables_dir, "backlog", figures=True)
-    _run_pipeline(spark, tables_dir, area, pipeline)
-    return pipeline.figures.backlog(spark)
+    return _run_pipeline(spark, tables_dir, "backlog", figures=True).figures.backlog(spark)
 
 
 def legacy_order_monitor(spark, tables_dir):
     """All-time count, revenue and backlog after each micro-batch of both topics."""
-    area, pipeline = _pipeline(spark, tables_dir, "monitor", figures=True)
-    _run_pipeline(spark, tables_dir, area, pipeline)
-    return pipeline.figures.totals(spark)
+    return _run_pipeline(spark, tables_dir, "monitor", figures=True).figures.totals(spark)
 
 
 def live_dashboard(spark, tables_dir, day=None):
     """The dashboard's KPI row, food counts and quarter-hour counts for ``day``,
-    versioned after each micro-batch; the latest KPI row is returned."""
-    area, pipeline = _pipeline(spark, tables_dir, "live_dashboard",
-                               figures_day=_day(_orders(spark, tables_dir), day))
-    _run_pipeline(spark, tables_dir, area, pipeline)
+    renewed after each micro-batch; the latest KPI row is returned."""
+    day = _day(_orders(spark, tables_dir), day)
+    pipeline = _run_pipeline(spark, tables_dir, "live_dashboard", figures=True, day=day)
     return pipeline.figures.kpi_row(spark)
 
 
 def notify_customers(spark, tables_dir):
-    area, pipeline = _pipeline(spark, tables_dir, "notify", keep_outbox=True)
-    _run_pipeline(spark, tables_dir, area, pipeline)
-    return pipeline.outbox.read(spark).select("kind", "order_id", "source_offset", "email",
-                                              "message")
+    """The outbox of customer notices, written as a table."""
+    outbox = f"{new_area(spark, 'outbox')}/notices"
+    _run_pipeline(spark, tables_dir, "notify").notices(spark).write.parquet(outbox)
+    return spark.read.parquet(outbox)
 
 
 # Streaming: the confirmed topic on its own.

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from comanda.functions.buckets import truncate_to_second
 from comanda.functions.payloads import encode_json, non_empty
-from comanda.operators.sizing import broadcast_if_small
 from comanda.schema import CONFIRMED_TOPIC, MONEY, REQUEST_FIELDS
 
 
@@ -66,7 +65,7 @@ def price_lookup(prices: DataFrame) -> DataFrame:
 
 
 def _priced(requests: DataFrame, prices: DataFrame) -> DataFrame:
-    lookup = broadcast_if_small(price_lookup(prices))
+    lookup = price_lookup(prices)
     cond = ((F.lower(requests["food"]) == lookup["_food"])
             & (F.lower(requests["size"]) == lookup["_size"]))
     return (requests.join(lookup, cond, "left")

@@ -172,11 +172,10 @@ def check_constraints(events: DataFrame, stored: DataFrame) -> DataFrame:
 
 def quarantine_messages(events: DataFrame) -> DataFrame:
     """Every distinct message that can never be stored, with its raw payload."""
-    msgs = distinct_messages(events)
-    bad_orders = classify_confirmed(msgs).filter(~F.col("usable"))
-    bad_completions = classify_completions(msgs).filter(~F.col("usable"))
+    bad_orders = classify_confirmed(events).filter(~F.col("usable"))
+    bad_completions = classify_completions(events).filter(~F.col("usable"))
     cols = [*MESSAGE_KEY, "payload", "reason"]
-    return bad_orders.select(*cols).unionByName(bad_completions.select(*cols))
+    return bad_orders.select(*cols).unionByName(bad_completions.select(*cols)).distinct()
 
 
 def encode_confirmed_orders(orders: DataFrame) -> DataFrame:

@@ -86,12 +86,3 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("payload", T.StringType()),
     T.StructField("reason", T.StringType()),
 ])
-
-OUTBOX_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("order_id", T.StringType()),
-    T.StructField("source_partition", T.IntegerType()),
-    T.StructField("source_offset", T.LongType()),
-    T.StructField("email", T.StringType()),
-    T.StructField("message", T.StringType()),
-])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from comanda.operators.sizing import drop_known_keys
+from comanda.operators.keys import drop_known_keys
 from comanda.sources.store import table_exists
 
 
@@ -34,6 +34,7 @@ class KeyedTable:
         cols = [f.name for f in self.schema.fields]
         rows = rows.select(*cols).persist()
         try:
+            rows.count()  # tells Spark how small the batch is
             (drop_known_keys(rows, self.read(spark), self.key)
              .write.mode("append").parquet(self.location))
         finally:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from comanda.operators.sizing import drop_known_keys
+from comanda.operators.keys import drop_known_keys
 from comanda.schema import STORE_COLUMNS, STORE_DDL, STORE_SCHEMA
 
 
@@ -28,27 +28,28 @@ def table_exists(spark: SparkSession, location: str) -> bool:
 
 
 class OrderStore:
-    """Orders at ``location``, optionally registered as catalog table ``table``."""
+    """Orders at ``location``, optionally registered as catalog table ``table``.
 
-    def __init__(self, location: str, table: str | None = None):
+    With ``base``, the store holds the orders of that table too; they are read
+    in place and never written.
+    """
+
+    def __init__(self, location: str, table: str | None = None, base: str | None = None):
         self.location = location.rstrip("/")
         self.table = table
+        self.base = base
 
     def exists(self, spark: SparkSession) -> bool:
         return table_exists(spark, self.location)
 
-    def create(self, spark: SparkSession, reset: bool = False) -> DataFrame:
-        """Create the store empty when absent, or empty it again on ``reset``.
+    def create(self, spark: SparkSession) -> DataFrame:
+        """Create the store empty when absent; an existing one is left untouched.
 
-        An existing store is left untouched otherwise, so creating twice
-        equals creating once.  With a table name, its namespace and an
-        external table over the location are registered too.
+        With a table name, its namespace and an external table over the
+        location are registered too.
         """
-        empty = spark.createDataFrame([], STORE_SCHEMA)
-        if reset:
-            empty.write.mode("overwrite").parquet(self.location)
-        elif not self.exists(spark):
-            empty.write.mode("append").parquet(self.location)
+        if not self.exists(spark):
+            spark.createDataFrame([], STORE_SCHEMA).write.mode("append").parquet(self.location)
         if self.table:
             if "." in self.table:
                 spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.table.rsplit('.', 1)[0]}")
@@ -60,13 +61,27 @@ class OrderStore:
                                  f"not at {self.location}")
         return self.scan(spark)
 
+    def reset(self, spark: SparkSession, location: str) -> DataFrame:
+        """Start over with an empty store at ``location``, a folder not used yet.
+
+        The catalog table is dropped and created anew, whatever its columns
+        were.  The files of the old store stay where they are.
+        """
+        if table_exists(spark, location):
+            raise ValueError(f"{location} holds a table already")
+        if self.table:
+            spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+        self.location, self.base = location.rstrip("/"), None
+        return self.create(spark)
+
     def registered_location(self, spark: SparkSession) -> str:
         """Where the catalog says the table ``self.table`` keeps its files."""
         rows = spark.sql(f"DESCRIBE TABLE EXTENDED {self.table}").collect()
         return next(r.data_type for r in rows if r.col_name == "Location")
 
     def scan(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(STORE_SCHEMA).parquet(self.location)
+        paths = [self.location, self.base] if self.base else [self.location]
+        return spark.read.schema(STORE_SCHEMA).parquet(*paths)
 
     def restore(self, orders: DataFrame) -> None:
         """Load an exported orders table into an absent or empty store."""
@@ -84,6 +99,7 @@ class OrderStore:
         """
         orders = orders.select(*STORE_COLUMNS).persist()
         try:
+            orders.count()  # tells Spark how small the batch is
             self.append(drop_known_keys(orders, self.scan(spark), ["id"]))
         finally:
             orders.unpersist()

@@ -1,260 +1,133 @@
-"""Live figures kept current from each micro-batch's changes.
+"""Live figures: those of the stored orders, plus what the topics changed since.
 
-Recomputing all-time figures from the whole store after every micro-batch
-costs a pass over all history per batch.  Instead, each batch's *change* is
-turned into deltas that are added to the previous version of each figure
-table:
+The figures of the orders table that a pipeline starts from are computed once.
+After each micro-batch, the orders and completions read so far are compared
+with that table in two scans: one for the stored orders they name, one for the
+earlier orders of their customers.  Nothing depends on the number or the
+content of single batches, so retries, restarts and new checkpoints need no
+care.
 
-* the batch's new orders, and which of them some stored or batch completion
-  already names (a completion may arrive before its order);
-* the stored orders this batch completes for the first time, with the status
-  they had;
-* for new customers, the first order date of each email in the batch's new
-  orders, before and after the batch, found by probing the store for those
-  emails only.
-
-Every probe scans the needed columns of history once against a broadcast of
-the batch's keys; nothing of history is shuffled.
-
-Each table keeps two versions in two folders: version ``n`` (a batch id;
--1 holds the figures of the store the pipeline started from) is written to
-slot ``n % 2`` from version ``n - 1`` in the other slot, so a job never
-overwrites what it reads and the space used stays constant.  The one-row
-totals table, written last, carries the batch id and marks which slot holds
-the latest complete version.  A batch writes its figures before it appends
-its orders, and a retried batch that finds its version in its slot keeps it,
-so every batch is counted exactly once.  A new checkpoint numbers its
-batches from 0 again, so it needs a new figures folder.
+Each renewal is written beside the one before, into two folders by turns; the
+row of totals is written last and says which of the two is newer.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
-from functools import reduce
-from typing import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda.functions.buckets import on_day
 from comanda.operators.intervals import bucket_counts, orders_by_interval
-from comanda.operators.metrics import daily_kpis, order_totals
+from comanda.operators.lifecycle import apply_completions
+from comanda.operators.metrics import daily_kpis, first_order_dates, order_totals
 from comanda.operators.product_mix import orders_by_food
-from comanda.operators.sizing import BROADCAST_ROW_LIMIT, known_keys
-from comanda.schema import MONEY_TOTAL
-
-INITIAL_VERSION = -1
-
-
-@dataclass
-class BatchChange:
-    """What one micro-batch changes in the current orders."""
-
-    new_orders: DataFrame      # orders appended by the batch, with ``done``
-    newly_completed: DataFrame  # stored orders the batch completes first
-    stored: DataFrame          # the store before the batch
-
+from comanda.schema import STORE_COLUMNS
+from comanda.sources.outputs import rewrite
+from comanda.sources.store import table_exists
 
-def batch_change(stored: DataFrame, completions_before: DataFrame, new_orders: DataFrame,
-                 batch_done_ids: DataFrame) -> BatchChange:
-    """The change a batch makes.
 
-    ``new_orders`` holds the batch's orders with new ids, ``batch_done_ids``
-    the distinct order ids its usable completions name, and
-    ``completions_before`` the completions stored before the batch.  Both
-    batch inputs must be within the broadcast bound.
-    """
-    done_before = completions_before.select(F.col("order_id").alias("id"))
-    new_ids = new_orders.select("id")
-    already_done = known_keys(done_before, new_ids, ["id"]).unionByName(
-        batch_done_ids.join(F.broadcast(new_ids), "id", "left_semi")).distinct()
-    flagged = (new_orders.join(F.broadcast(already_done.withColumn("done", F.lit(True))),
-                               "id", "left")
-               .withColumn("done", F.coalesce("done", F.lit(False))))
-    first_done = batch_done_ids.join(F.broadcast(known_keys(done_before, batch_done_ids, ["id"])),
-                                     "id", "left_anti")
-    newly = stored.join(F.broadcast(first_done), "id", "left_semi")
-    return BatchChange(flagged, newly, stored)
-
-
-def _active_delta(change: BatchChange, keep) -> DataFrame:
-    """+1 per new active order not yet completed, -1 per active order completed now."""
-    fresh = change.new_orders.filter(keep).select(
-        F.when((F.col("order_completed") == 0) & ~F.col("done"), 1).otherwise(0).alias("d"))
-    gone = change.newly_completed.filter(keep).select(
-        F.when(F.col("order_completed") == 0, -1).otherwise(0).alias("d"))
-    return fresh.unionByName(gone)
-
-
-def _new_customer_delta(change: BatchChange, day: dt.date) -> DataFrame:
-    """Change in the number of emails whose first order date is ``day``."""
-    firsts_now = (change.new_orders.filter(F.col("email").isNotNull() & F.col("time").isNotNull())
-                  .groupBy("email").agg(F.min("time").cast("date").alias("new_first")))
-    firsts_before = (change.stored.select("email", "time").filter(F.col("time").isNotNull())
-                     .join(F.broadcast(firsts_now.select("email")), "email", "left_semi")
-                     .groupBy("email").agg(F.min("time").cast("date").alias("old_first")))
-    both = firsts_now.join(firsts_before, "email", "left")
-    after = F.least("new_first", "old_first")
-    return both.select(
-        (F.when(after == F.lit(day), 1).otherwise(0)
-         - F.when(F.col("old_first") == F.lit(day), 1).otherwise(0)).alias("d"))
+def _sum_up(tables: list[DataFrame], key: str | None = None) -> DataFrame:
+    """Add up tables of figures, column by column, for each ``key``."""
+    every = tables[0]
+    for table in tables[1:]:
+        every = every.unionByName(table, allowMissingColumns=True)
+    sums = [F.sum(f.name).cast(f.dataType).alias(f.name)
+            for f in tables[0].schema.fields if f.name != key]
+    return (every.groupBy(key) if key else every.groupBy()).agg(*sums)
 
 
 class LiveFigures:
     """Figure tables at ``location``: totals, and with a ``day`` the
     dashboard's KPI row, food counts and quarter-hour counts for it."""
 
-    def __init__(self, location: str, day: dt.date | None = None,
-                 max_batch_rows: int = BROADCAST_ROW_LIMIT):
+    def __init__(self, location: str, day: dt.date | None = None):
         self.location = location.rstrip("/")
         self.day = day
-        self.max_batch_rows = max_batch_rows
-        self._slots: dict[int, int | None] | None = None
-
-    @staticmethod
-    def slot(version: int) -> int:
-        return version % 2
-
-    def _path(self, table: str, slot: int) -> str:
-        return f"{self.location}/{table}/slot={slot}"
 
-    def _slot_versions(self, spark: SparkSession) -> dict[int, int | None]:
-        """The complete version each slot holds, read once from the totals."""
-        if self._slots is None:
-            self._slots = {}
-            for slot in (0, 1):
-                try:
-                    row = spark.read.parquet(self._path("totals", slot)).select("batch_id").first()
-                except AnalysisException:
-                    row = None
-                self._slots[slot] = row.batch_id if row else None
-        return self._slots
-
-    def latest_version(self, spark: SparkSession) -> int | None:
-        held = [v for v in self._slot_versions(spark).values() if v is not None]
-        return max(held) if held else None
-
-    def has_version(self, spark: SparkSession, version: int) -> bool:
-        return self._slot_versions(spark)[self.slot(version)] == version
-
-    def read(self, spark: SparkSession, table: str, version: int | None = None) -> DataFrame:
-        """Version ``version`` of ``table`` (the latest when left out)."""
-        version = self.latest_version(spark) if version is None else version
-        if version is None or not self.has_version(spark, version):
-            raise ValueError(f"version {version} of {table} is not at {self.location}")
-        return spark.read.parquet(self._path(table, self.slot(version))).drop("batch_id")
-
-    def _write(self, table: str, df: DataFrame, version: int) -> None:
-        (df.withColumn("batch_id", F.lit(version)).write.mode("overwrite")
-         .parquet(self._path(table, self.slot(version))))
-
-    def _done(self, version: int) -> None:
-        if self._slots is not None:
-            self._slots[self.slot(version)] = version
-
-    def _full(self, spark: SparkSession, current_orders: DataFrame, version: int) -> None:
-        """Write ``version`` of every table from all current orders."""
-        if self.day:
-            self._write("kpis", daily_kpis(current_orders, self.day).drop("completed_orders"),
-                        version)
-            self._write("food_counts", orders_by_food(current_orders), version)
-            self._write("buckets", orders_by_interval(spark, current_orders, self.day), version)
-        self._write("totals", order_totals(current_orders), version)
-        self._done(version)
-
-    def initialize(self, spark: SparkSession, current_orders: DataFrame) -> None:
-        """Write version -1 from the current orders, once per figures folder."""
-        if self.latest_version(spark) is None:
-            self._full(spark, current_orders, INITIAL_VERSION)
-
-    def apply(self, spark: SparkSession, batch_id: int, change: BatchChange | None,
-              orders_after: Callable[[], DataFrame]) -> None:
-        """Write version ``batch_id`` as the previous version plus the change.
-
-        Without a change (a batch beyond the broadcast bound), the version is
-        computed from ``orders_after()``, the current orders once the batch is
-        applied.  The totals table is written last; a batch whose totals
-        exist is done.
-        """
-        if self.has_version(spark, batch_id):
+    def initialize(self, spark: SparkSession, stored: DataFrame) -> None:
+        """Compute the figures of the stored orders, once for each location."""
+        folder = f"{self.location}/stored"
+        if table_exists(spark, f"{folder}/totals"):
             return
-        if change is None:
-            self._full(spark, orders_after(), batch_id)
-            return
-        everything = F.lit(True)
-        prev = self.read(spark, "totals", batch_id - 1)
-        fresh = change.new_orders
-        delta_totals = fresh.agg(F.count(F.lit(1)).alias("total_orders"),
-                                 F.sum("cost").alias("total_revenue"),
-                                 F.lit(0).cast("bigint").alias("active_orders"))
-        delta_active = _active_delta(change, everything).agg(
-            F.lit(0).cast("bigint").alias("total_orders"),
-            F.lit(None).cast(MONEY_TOTAL).alias("total_revenue"),
-            F.coalesce(F.sum("d"), F.lit(0)).cast("bigint").alias("active_orders"))
-        totals = (prev.unionByName(delta_totals)
-                  .unionByName(delta_active)
-                  .agg(F.sum("total_orders").alias("total_orders"),
-                       F.coalesce(F.sum("total_revenue"), F.lit(0)).cast(MONEY_TOTAL)
-                       .alias("total_revenue"),
-                       F.sum("active_orders").alias("active_orders")))
         if self.day:
-            self._apply_day(spark, batch_id, change)
-        self._write("totals", totals, batch_id)
-        self._done(batch_id)
-
-    def _apply_day(self, spark: SparkSession, batch_id: int, change: BatchChange) -> None:
-        day = self.day
-        today = on_day(F.col("time"), day)
-        fresh_today = change.new_orders.filter(today)
-        prev = self.read(spark, "kpis", batch_id - 1)
-        parts = [
-            prev,
-            fresh_today.agg(F.count(F.lit(1)).alias("total_orders"),
-                            F.lit(0).cast("bigint").alias("active_orders"),
-                            F.sum("cost").cast(MONEY_TOTAL).alias("revenue"),
-                            F.lit(0).cast("bigint").alias("new_customers")),
-            _active_delta(change, today).agg(
-                F.lit(0).cast("bigint").alias("total_orders"),
-                F.coalesce(F.sum("d"), F.lit(0)).cast("bigint").alias("active_orders"),
-                F.lit(None).cast(MONEY_TOTAL).alias("revenue"),
-                F.lit(0).cast("bigint").alias("new_customers")),
-            _new_customer_delta(change, day).agg(
-                F.lit(0).cast("bigint").alias("total_orders"),
-                F.lit(0).cast("bigint").alias("active_orders"),
-                F.lit(None).cast(MONEY_TOTAL).alias("revenue"),
-                F.coalesce(F.sum("d"), F.lit(0)).cast("bigint").alias("new_customers")),
-        ]
-        kpis = reduce(DataFrame.unionByName, parts).agg(F.sum("total_orders").alias("total_orders"),
-                        F.sum("active_orders").alias("active_orders"),
-                        F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"),
-                        F.sum("new_customers").alias("new_customers"))
-        food = (self.read(spark, "food_counts", batch_id - 1)
-                .unionByName(orders_by_food(change.new_orders))
-                .groupBy("food").agg(F.sum("num_orders").alias("num_orders")))
-        buckets = (self.read(spark, "buckets", batch_id - 1)
-                   .unionByName(bucket_counts(fresh_today))
-                   .groupBy("time_window").agg(F.sum("num_orders").alias("num_orders")))
-        self._write("kpis", kpis, batch_id)
-        self._write("food_counts", food, batch_id)
-        self._write("buckets", buckets, batch_id)
+            rewrite(daily_kpis(stored, self.day), f"{folder}/kpis")
+            rewrite(orders_by_food(stored), f"{folder}/food_counts")
+            rewrite(orders_by_interval(spark, stored, self.day), f"{folder}/buckets")
+        rewrite(order_totals(stored).withColumn("version", F.lit(0)), f"{folder}/totals")
+
+    def _newest(self, spark: SparkSession) -> tuple[int, str]:
+        """Number and folder of the newest complete figures."""
+        folders = [f"{self.location}/{name}" for name in ("stored", "even", "odd")]
+        return max((spark.read.parquet(f"{folder}/totals").first().version, folder)
+                   for folder in folders if table_exists(spark, f"{folder}/totals"))
+
+    def renew(self, spark: SparkSession, stored: DataFrame, logged: DataFrame,
+              done: DataFrame) -> None:
+        """Write the figures of ``stored`` with the ``logged`` orders and the
+        completions of the ids in ``done``."""
+        named = logged.select("id").unionByName(done).distinct()
+        known = stored.join(named, "id", "left_semi").persist()
+        new = apply_completions(logged.join(known.select("id"), "id", "left_anti")
+                                .select(*STORE_COLUMNS), done).persist()
+        try:
+            new.count()  # tells Spark how few orders are new
+            closed = known.where("order_completed = 0").join(done, "id", "left_semi")
+            version = self._newest(spark)[0] + 1
+            folder = f"{self.location}/{'odd' if version % 2 else 'even'}"
+            if self.day:
+                self._renew_day(spark, folder, stored, new, closed)
+            totals = _sum_up([self._stored(spark, "totals").drop("version"), order_totals(new),
+                              closed.agg((-F.count(F.lit(1))).alias("active_orders"))])
+            rewrite(totals.withColumn("version", F.lit(version)), f"{folder}/totals")
+        finally:
+            known.unpersist()
+            new.unpersist()
+
+    def _renew_day(self, spark: SparkSession, folder: str, stored: DataFrame, new: DataFrame,
+                   closed: DataFrame) -> None:
+        today = on_day(F.col("time"), self.day)
+        kpis = _sum_up([
+            self._stored(spark, "kpis"),
+            daily_kpis(new, self.day).drop("new_customers"),
+            closed.where(today).agg((-F.count(F.lit(1))).alias("active_orders"),
+                                    F.count(F.lit(1)).alias("completed_orders")),
+            self._more_new_customers(stored, new),
+        ])
+        rewrite(kpis, f"{folder}/kpis")
+        rewrite(_sum_up([self._stored(spark, "food_counts"), orders_by_food(new)], "food"),
+                f"{folder}/food_counts")
+        rewrite(_sum_up([self._stored(spark, "buckets"), bucket_counts(new.where(today))],
+                        "time_window"), f"{folder}/buckets")
+
+    def _more_new_customers(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        """How many more customers first ordered on the day, now that ``new`` is known."""
+        day = F.lit(self.day)
+        now = first_order_dates(new).where(F.col("first_order_date") <= day)
+        before = first_order_dates(stored.join(now.select("email"), "email", "left_semi"))
+        both = now.join(before.withColumnRenamed("first_order_date", "before"), "email", "left")
+        return both.agg((F.count_if(F.least("first_order_date", "before") == day)
+                         - F.count_if(F.col("before") == day)).alias("new_customers"))
+
+    def _stored(self, spark: SparkSession, table: str) -> DataFrame:
+        return spark.read.parquet(f"{self.location}/stored/{table}")
 
     # What the dashboard shows.
+    def _read(self, spark: SparkSession, table: str) -> DataFrame:
+        return spark.read.parquet(f"{self._newest(spark)[1]}/{table}")
+
     def kpi_row(self, spark: SparkSession) -> DataFrame:
-        k = self.read(spark, "kpis")
-        return k.select("total_orders", "active_orders",
-                        (F.col("total_orders") - F.col("active_orders")).alias("completed_orders"),
-                        "revenue", "new_customers")
+        return self._read(spark, "kpis")
 
     def food_counts(self, spark: SparkSession) -> DataFrame:
-        return self.read(spark, "food_counts")
+        return self._read(spark, "food_counts")
 
     def buckets(self, spark: SparkSession) -> DataFrame:
-        return self.read(spark, "buckets").orderBy("time_window")
+        return self._read(spark, "buckets").orderBy("time_window")
 
     def totals(self, spark: SparkSession) -> DataFrame:
-        return self.read(spark, "totals")
+        return self._read(spark, "totals").drop("version")
 
     def backlog(self, spark: SparkSession) -> DataFrame:
-        return self.read(spark, "totals").select("active_orders")
+        return self.totals(spark).select("active_orders")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -28,15 +28,21 @@ RECENT_SCHEMA = T.StructType(STORE_SCHEMA.fields + [
 ])
 
 
+def _orders() -> Column:
+    """Entries of the order log less those taken back."""
+    return F.coalesce(F.sum("sign"), F.lit(0))
+
+
 def running_totals(order_log: DataFrame) -> DataFrame:
-    """All-time order count and revenue over the order log (one row per id)."""
-    return order_log.agg(F.count(F.lit(1)).alias("total_orders"),
-                         F.coalesce(F.sum("cost"), F.lit(0)).cast(MONEY_TOTAL)
+    """All-time order count and revenue over the entries of the order log."""
+    signed_cost = F.when(F.col("sign") < 0, -F.col("cost")).otherwise(F.col("cost"))
+    return order_log.agg(_orders().alias("total_orders"),
+                         F.coalesce(F.sum(signed_cost), F.lit(0)).cast(MONEY_TOTAL)
                          .alias("total_revenue"))
 
 
 def stream_orders_by_food(order_log: DataFrame) -> DataFrame:
-    return order_log.groupBy("food").agg(F.count(F.lit(1)).alias("num_orders"))
+    return order_log.groupBy("food").agg(_orders().alias("num_orders")).where("num_orders > 0")
 
 
 def stream_orders_by_interval(order_log: DataFrame,
@@ -48,7 +54,7 @@ def stream_orders_by_interval(order_log: DataFrame,
     """
     return (order_log.filter(F.col("time").isNotNull())
             .groupBy(F.window("time", f"{minutes} minutes").alias("w"))
-            .agg(F.count(F.lit(1)).alias("num_orders"))
+            .agg(_orders().alias("num_orders")).where("num_orders > 0")
             .select(F.col("w.start").alias("time_window"), "num_orders"))
 
 

@@ -1,23 +1,18 @@
 """The order pipeline: one micro-batch stream over both order topics.
 
-For every micro-batch it
-
-1. drops re-read copies of messages,
-2. quarantines messages that can never be used, with their raw payload,
-3. takes the first usable confirmed message per id in log order,
-4. writes customer notices to the outbox (when the pipeline keeps one),
-5. adds the batch's change to the live figures (when it keeps them),
-6. appends orders whose id is new to the store, in one write,
-7. stores usable completion messages.
-
-Each table is appended with an anti-join on its key, so a batch retried after
-a failure, a restart from the checkpoint or a replay of the topic from its
-first offset adds nothing twice.  Notices and figures are written before the
-orders they count, so a failure between the writes is healed by the retry.
-
-Statuses are never updated in place: the current orders are the store with
-the stored completions applied, so a completion read before its order still
-completes it once the order arrives.
+Every micro-batch
+
+1. quarantines messages that can never be used, with their raw payload,
+2. keeps usable completion messages,
+3. enters orders into the order log,
+4. renews the live figures, when the pipeline keeps them.
+
+The orders table that the pipeline starts from is read in place and never
+written; what the topics bring lies beside it, and reading puts both together:
+an order already stored keeps its stored row, and a completion counts whether
+it was read before or after its order.  So the result is the same wherever
+batches are cut, and a batch retried after a failure, a restart from the
+checkpoint or a replay of the topic from its first offset adds nothing twice.
 """
 
 from __future__ import annotations
@@ -26,113 +21,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda.functions.text import completion_message, confirmation_message
+from comanda.operators.keys import drop_known_keys
 from comanda.operators.lifecycle import apply_completions
-from comanda.operators.messages import (
-    classify_completions, classify_confirmed, distinct_messages, first_in_log_order,
-)
-from comanda.operators.sizing import drop_known_keys
-from comanda.schema import (
-    COMPLETION_SCHEMA, MESSAGE_KEY, OUTBOX_SCHEMA, QUARANTINE_SCHEMA, STORE_COLUMNS,
-)
+from comanda.operators.messages import classify_completions, quarantine_messages
+from comanda.schema import COMPLETION_SCHEMA, MESSAGE_KEY, QUARANTINE_SCHEMA, STORE_COLUMNS
 from comanda.sources.outputs import KeyedTable
 from comanda.sources.store import OrderStore
-from comanda.streaming.live_figures import LiveFigures, batch_change
+from comanda.streaming.live_figures import LiveFigures
+from comanda.streaming.order_log import OrderLog
 from comanda.streaming.runner import start_foreach_batch
 
 
 class OrderPipeline:
-    """The pipeline's tables under ``area`` around an orders ``store``."""
+    """The pipeline's tables under ``area``, beside the orders of ``store``."""
 
-    def __init__(self, area: str, store: OrderStore, keep_outbox: bool = False,
-                 figures: LiveFigures | None = None):
-        self.area = area.rstrip("/")
+    def __init__(self, area: str, store: OrderStore, figures: LiveFigures | None = None):
+        area = area.rstrip("/")
         self.store = store
-        self.completions = KeyedTable(f"{self.area}/completions", COMPLETION_SCHEMA,
+        self.log = OrderLog(f"{area}/order_log")
+        self.completions = KeyedTable(f"{area}/completions", COMPLETION_SCHEMA,
                                       ["kafka_partition", "kafka_offset"])
-        self.quarantine = KeyedTable(f"{self.area}/quarantine", QUARANTINE_SCHEMA,
-                                     MESSAGE_KEY)
-        # A notice is keyed by the message that caused it, partition included.
-        self.outbox = (KeyedTable(f"{self.area}/outbox", OUTBOX_SCHEMA,
-                                  ["kind", "order_id", "source_partition", "source_offset"])
-                       if keep_outbox else None)
+        self.quarantine = KeyedTable(f"{area}/quarantine", QUARANTINE_SCHEMA, MESSAGE_KEY)
         self.figures = figures
 
     def prepare(self, spark: SparkSession) -> None:
         self.store.create(spark)
-        for table in (self.completions, self.quarantine, self.outbox):
-            if table is not None:
-                table.ensure(spark)
+        for table in (self.log, self.completions, self.quarantine):
+            table.ensure(spark)
         if self.figures is not None:
-            self.figures.initialize(spark, self.current_orders(spark))
+            self.figures.initialize(spark, self.store.scan(spark))
 
-    # Reading the pipeline's tables.
-    def completed_ids(self, spark: SparkSession) -> DataFrame:
-        return self.completions.read(spark).select(F.col("order_id").alias("id")).distinct()
-
-    def current_orders(self, spark: SparkSession) -> DataFrame:
-        """Stored orders with every stored completion applied."""
-        return apply_completions(self.store.scan(spark), self.completed_ids(spark))
-
-    # One micro-batch.
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        msgs = distinct_messages(batch)
-        orders = classify_confirmed(msgs).persist()
-        completions = classify_completions(msgs).persist()
-        firsts = fresh = None
+        batch.persist()
         try:
-            bad_cols = [*MESSAGE_KEY, "payload", "reason"]
-            self.quarantine.append_once(spark, orders.filter(~F.col("usable")).select(*bad_cols)
-                                        .unionByName(completions.filter(~F.col("usable"))
-                                                     .select(*bad_cols)))
-            firsts = first_in_log_order(orders.filter("usable")).persist()
-            stored = self.store.scan(spark)
-            fresh = drop_known_keys(firsts, stored, ["id"]).persist()
-            good_completions = completions.filter("usable")
-            if self.outbox is not None:
-                notices = fresh.select(
-                    F.lit("confirmed").alias("kind"), F.col("id").alias("order_id"),
-                    F.col("kafka_partition").alias("source_partition"),
-                    F.col("kafka_offset").alias("source_offset"), "email",
-                    confirmation_message(F.col("username"), F.col("id")).alias("message"),
-                ).unionByName(good_completions.select(
-                    F.lit("completed").alias("kind"), "order_id",
-                    F.col("kafka_partition").alias("source_partition"),
-                    F.col("kafka_offset").alias("source_offset"),
-                    F.col("email_id").alias("email"),
-                    completion_message(F.col("order_id")).alias("message")))
-                self.outbox.append_once(spark, notices)
+            self.quarantine.append_once(spark, quarantine_messages(batch))
+            done = classify_completions(batch).where("usable")
+            self.completions.append_once(spark, done.select(*COMPLETION_SCHEMA.names).distinct())
+            self.log.process(batch, batch_id)
             if self.figures is not None:
-                self._update_figures(spark, batch_id, stored, fresh, good_completions)
-            self.store.append(fresh)
-            self.completions.append_once(spark, good_completions.select(
-                "kafka_partition", "kafka_offset", "broker_ts", "order_id", "email_id"))
-        finally:
-            for df in (orders, completions, firsts, fresh):
-                if df is not None:
-                    df.unpersist()
-
-    def _update_figures(self, spark: SparkSession, batch_id: int, stored: DataFrame,
-                        fresh: DataFrame, good_completions: DataFrame) -> None:
-        """Add the batch's change to the live figures, before anything of the
-        batch is appended, so that a retried batch finds its figures written."""
-        completions_before = self.completions.read(spark)
-        batch_done = good_completions.select(F.col("order_id").alias("id")).distinct().persist()
-        try:
-            bound = self.figures.max_batch_rows
-            small = (fresh.limit(bound + 1).count() <= bound
-                     and batch_done.limit(bound + 1).count() <= bound)
-            change = (batch_change(stored, completions_before, fresh.select(*STORE_COLUMNS),
-                                   batch_done) if small else None)
-
-            def orders_after() -> DataFrame:
-                done = (completions_before.select(F.col("order_id").alias("id"))
-                        .unionByName(batch_done).distinct())
-                return apply_completions(stored.unionByName(fresh.select(*STORE_COLUMNS)), done)
-
-            self.figures.apply(spark, batch_id, change, orders_after)
+                self.figures.renew(spark, self.store.scan(spark), self.log.orders(spark),
+                                   self.completed_ids(spark))
         finally:
-            batch_done.unpersist()
+            batch.unpersist()
 
     def start(self, spark: SparkSession, events: DataFrame, checkpoint: str,
               trigger: dict | None = None):
@@ -140,6 +71,37 @@ class OrderPipeline:
         self.prepare(spark)
         return start_foreach_batch(events, self.process, checkpoint, trigger)
 
+    # What the pipeline has so far.
+    def completed_ids(self, spark: SparkSession) -> DataFrame:
+        return self.completions.read(spark).select(F.col("order_id").alias("id")).distinct()
+
+    def new_orders(self, spark: SparkSession) -> DataFrame:
+        """The orders that the topics brought, with their place in the log."""
+        return drop_known_keys(self.log.orders(spark), self.store.scan(spark), ["id"])
+
+    def orders(self, spark: SparkSession) -> DataFrame:
+        """All orders as they were placed."""
+        return self.store.scan(spark).unionByName(self.new_orders(spark).select(*STORE_COLUMNS))
+
+    def current_orders(self, spark: SparkSession) -> DataFrame:
+        """All orders, with every completion applied."""
+        return apply_completions(self.orders(spark), self.completed_ids(spark))
+
+    def notices(self, spark: SparkSession) -> DataFrame:
+        """The customer outbox: a notice for each new order and each completion message.
+
+        ``kind``, ``order_id``, ``kafka_partition`` and ``source_offset`` name a
+        notice; a mailer keeps those it has sent and leaves them out.
+        """
+        place = [F.col("kafka_partition"), F.col("kafka_offset").alias("source_offset")]
+        confirmed = self.new_orders(spark).select(
+            F.lit("confirmed").alias("kind"), F.col("id").alias("order_id"), *place, "email",
+            confirmation_message(F.col("username"), F.col("id")).alias("message"))
+        completed = self.completions.read(spark).select(
+            F.lit("completed").alias("kind"), "order_id", *place, F.col("email_id").alias("email"),
+            completion_message(F.col("order_id")).alias("message"))
+        return confirmed.unionByName(completed)
+
 
 # Reference SQL (DuckDB) for what the pipeline leaves behind once it has read
 # the whole topic dump on top of the stored orders.
@@ -192,12 +154,13 @@ FROM current_orders WHERE CAST("time" AS DATE) = (SELECT d FROM day)
 """, more_ctes=', day AS (SELECT max(CAST("time" AS DATE)) AS d FROM food_orders)')
 
 NOTIFY_CUSTOMERS_SQL = _after_pipeline("""
-SELECT 'confirmed' AS kind, id AS order_id, kafka_offset AS source_offset, email,
+SELECT 'confirmed' AS kind, id AS order_id, kafka_partition, kafka_offset AS source_offset, email,
        printf('Hello %s, thank you for your order %s. It is confirmed.',
               coalesce(username, 'null'), id) AS message
 FROM firsts WHERE id NOT IN (SELECT id FROM food_orders)
 UNION ALL
-SELECT DISTINCT ON (kafka_partition, kafka_offset) 'completed', order_id, kafka_offset, email_id,
+SELECT DISTINCT ON (kafka_partition, kafka_offset) 'completed', order_id, kafka_partition, kafka_offset,
+       email_id,
        printf('Your order %s is ready.', order_id)
 FROM completions
 """)

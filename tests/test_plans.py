@@ -66,9 +66,10 @@ def test_first_message_per_id_needs_no_window(spark, name):
 
 
 def test_history_is_probed_not_shuffled(spark, stored):
-    from comanda.operators.sizing import drop_known_keys
+    from comanda.operators.keys import drop_known_keys
 
     batch = stored.limit(50).select("id", "email").persist()
+    batch.count()
     plan = plan_of(drop_known_keys(batch, stored, ["id"]))
     history_scan = [line for line in plan.splitlines()
                     if "food_orders.parquet" in line and "ReadSchema: struct<id:string>" in line]

@@ -28,11 +28,24 @@ def test_create_is_idempotent_and_keeps_an_existing_store(spark, scratch):
     assert spark.table("shop_test.orders_a").count() == 2
 
 
-def test_reset_recreates_the_store_empty(spark, scratch):
-    store = OrderStore(f"{scratch}/orders")
-    store.restore(spark.createDataFrame(ROWS, STORE_SCHEMA))
-    assert store.create(spark, reset=True).count() == 0
-    assert store.create(spark, reset=True).count() == 0
+def test_reset_recreates_the_store_empty_with_its_columns(spark, scratch):
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS shop_test")
+    spark.sql(f"CREATE TABLE shop_test.orders_r (a INT) USING parquet LOCATION '{scratch}/old'")
+    store = OrderStore(f"{scratch}/old", table="shop_test.orders_r")
+    assert store.reset(spark, f"{scratch}/new").count() == 0
+    assert spark.table("shop_test.orders_r").schema == STORE_SCHEMA
+
+
+def test_orders_read_in_place_are_never_written(spark, scratch):
+    base = OrderStore(f"{scratch}/base")
+    df = spark.createDataFrame(ROWS, STORE_SCHEMA)
+    base.restore(df.where("id = 'a'"))
+    store = OrderStore(f"{scratch}/orders", base=base.location)
+    store.create(spark)
+    for _ in range(2):
+        store.append_new(spark, df)
+        assert sorted(r.id for r in store.scan(spark).collect()) == ["a", "b"]
+    assert [r.id for r in base.scan(spark).collect()] == ["a"]
 
 
 def test_append_new_skips_stored_ids_and_reruns(spark, scratch):

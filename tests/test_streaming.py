@@ -51,10 +51,10 @@ def base(spark):
     return d, tables.food_orders(spark, d), tables.order_events(spark, d)
 
 
-def new_pipeline(spark, area, stored, outbox=True):
+def new_pipeline(spark, area, stored, figures=None):
     store = OrderStore(f"{area}/orders")
     store.restore(stored)
-    return OrderPipeline(area, store, keep_outbox=outbox)
+    return OrderPipeline(area, store, figures)
 
 
 def test_pipeline_in_batches_equals_batch_result(spark, base, scratch):
@@ -64,14 +64,14 @@ def test_pipeline_in_batches_equals_batch_result(spark, base, scratch):
     run_to_end(p.start(spark, event_stream(spark, f"{scratch}/topic"), f"{scratch}/ck"))
 
     ingested = messages.ingest_orders(stored, events)
-    assert store_rows(p.store.scan(spark)) == store_rows(ingested)
+    assert store_rows(p.orders(spark)) == store_rows(ingested)
     expected = lifecycle.apply_completions(ingested, lifecycle.completed_ids(events))
     assert store_rows(p.current_orders(spark)) == store_rows(expected)
     bad = messages.quarantine_messages(events).select("topic", "kafka_partition", "kafka_offset")
     assert store_rows(p.quarantine.read(spark).select(*bad.columns)) == store_rows(bad)
     n_new = ingested.count() - stored.count()
     n_done = messages.decode_completions(messages.distinct_messages(events)).count()
-    assert p.outbox.read(spark).count() == n_new + n_done
+    assert p.notices(spark).count() == n_new + n_done
 
 
 def test_restart_and_replay_add_nothing_twice(spark, base, scratch):
@@ -80,20 +80,20 @@ def test_restart_and_replay_add_nothing_twice(spark, base, scratch):
     split_dump(f"{d}/order_events.parquet", topic, parts=6, only_first=2)
     p = new_pipeline(spark, f"{scratch}/area", stored)
     run_to_end(p.start(spark, event_stream(spark, topic), f"{scratch}/ck"))
-    first_part = p.store.scan(spark).count()
+    first_part = p.orders(spark).count()
     split_dump(f"{d}/order_events.parquet", topic, parts=6)
     run_to_end(p.start(spark, event_stream(spark, topic), f"{scratch}/ck"))
-    after_restart = store_rows(p.store.scan(spark))
+    after_restart = store_rows(p.orders(spark))
     quarantined = p.quarantine.read(spark).count()
-    outbox = p.outbox.read(spark).count()
+    outbox = p.notices(spark).count()
     assert stored.count() <= first_part <= len(after_restart)
     assert after_restart == store_rows(messages.ingest_orders(stored, events))
 
     run_to_end(p.start(spark, event_stream(spark, topic), f"{scratch}/replay"))
-    assert store_rows(p.store.scan(spark)) == after_restart
+    assert store_rows(p.orders(spark)) == after_restart
     assert p.quarantine.read(spark).count() == quarantined
-    assert p.outbox.read(spark).count() == outbox
-    ids = p.store.scan(spark).groupBy("id").count().filter("count > 1")
+    assert p.notices(spark).count() == outbox
+    ids = p.orders(spark).groupBy("id").count().filter("count > 1")
     assert ids.count() == 0
 
 
@@ -102,11 +102,11 @@ def test_a_retried_batch_changes_nothing(spark, base, scratch):
     p = new_pipeline(spark, f"{scratch}/area", stored)
     p.prepare(spark)
     p.process(events, 0)
-    once = (store_rows(p.store.scan(spark)), p.quarantine.read(spark).count(),
-            p.outbox.read(spark).count(), p.completions.read(spark).count())
+    once = (store_rows(p.orders(spark)), p.quarantine.read(spark).count(),
+            p.notices(spark).count(), p.completions.read(spark).count())
     p.process(events, 0)
-    twice = (store_rows(p.store.scan(spark)), p.quarantine.read(spark).count(),
-             p.outbox.read(spark).count(), p.completions.read(spark).count())
+    twice = (store_rows(p.orders(spark)), p.quarantine.read(spark).count(),
+             p.notices(spark).count(), p.completions.read(spark).count())
     assert once == twice
 
 
@@ -117,7 +117,7 @@ def test_order_log_aggregates_equal_batch(spark, base, scratch):
     log = OrderLog(f"{scratch}/log")
     run_to_end(log.start(spark, confirmed, f"{scratch}/log_ck"))
     firsts = messages.dedupe_confirmed_orders(events)
-    assert store_rows(log.orders(spark)) == store_rows(firsts)
+    assert store_rows(log.orders(spark).select(*firsts.columns)) == store_rows(firsts)
 
     run_to_end(start_complete(monitors.running_totals(log.stream(spark)), f"{scratch}/totals",
                               f"{scratch}/totals_ck"))
@@ -209,7 +209,7 @@ def test_made_up_stream_cases(spark, scratch):
     assert legacy.time == dt.datetime(2025, 5, 1, 9, 30, 0, 250000)
     bad = {r.kafka_offset for r in p.quarantine.read(spark).collect()}
     assert bad == {3, 4, 5, 6, 7}
-    notices = p.outbox.read(spark).collect()
+    notices = p.notices(spark).collect()
     assert sorted((r.kind, r.order_id) for r in notices) == [
         ("completed", "dup"), ("completed", "dup"), ("completed", "ghost"), ("completed", "late"),
         ("confirmed", "dup"), ("confirmed", "late"), ("confirmed", "legacy")]
@@ -238,12 +238,9 @@ def test_live_figures_in_batches_equal_a_full_computation(spark, base, scratch):
     d, stored, events = base
     day = orders.latest_order_day(stored)
     split_dump(f"{d}/order_events.parquet", f"{scratch}/topic", parts=5)
-    store = OrderStore(f"{scratch}/area/orders")
-    store.restore(stored)
     figures = LiveFigures(f"{scratch}/figures", day)
-    p = OrderPipeline(f"{scratch}/area", store, figures=figures)
+    p = new_pipeline(spark, f"{scratch}/area", stored, figures)
     run_to_end(p.start(spark, event_stream(spark, f"{scratch}/topic"), f"{scratch}/ck"))
-    assert figures.latest_version(spark) == 4
 
     current = lifecycle.apply_completions(messages.ingest_orders(stored, events),
                                           lifecycle.completed_ids(events))
@@ -279,10 +276,8 @@ def test_live_figures_follow_first_order_dates_and_early_completions(spark, scra
                                              time="2025-06-01 12:00:00", cost=7)),
         ("order_completed", 5, json.dumps({"order_id": "s3", "email_id": "x"}).encode()),
     ])
-    store = OrderStore(f"{scratch}/area/orders")
-    store.restore(stored)
     figures = LiveFigures(f"{scratch}/figures", day)
-    p = OrderPipeline(f"{scratch}/area", store, figures=figures)
+    p = new_pipeline(spark, f"{scratch}/area", stored, figures)
     run_to_end(p.start(spark, event_stream(spark, topic), f"{scratch}/ck"))
     row = figures.kpi_row(spark).first()
     # On the day: s1, s3 (completed in batch 0) and n2; e1 first ordered
@@ -300,10 +295,8 @@ def test_a_retried_batch_keeps_its_figures(spark, base, scratch):
     from comanda.streaming.live_figures import LiveFigures
 
     _, stored, events = base
-    store = OrderStore(f"{scratch}/area/orders")
-    store.restore(stored)
     figures = LiveFigures(f"{scratch}/figures")
-    p = OrderPipeline(f"{scratch}/area", store, figures=figures)
+    p = new_pipeline(spark, f"{scratch}/area", stored, figures)
     p.prepare(spark)
     p.process(events, 0)
     once = sorted_rows(figures.totals(spark))
@@ -336,49 +329,79 @@ def test_a_hot_id_keeps_its_first_message(spark):
     assert accepted == {(0, 1), (1, 5)}
 
 
-def test_live_figures_continue_after_a_restart(spark, base, scratch):
+def test_live_figures_continue_after_a_restart_and_under_a_new_checkpoint(spark, base, scratch):
     from comanda.operators import metrics, orders
     from comanda.streaming.live_figures import LiveFigures
 
     d, stored, events = base
     day = orders.latest_order_day(stored)
     topic = f"{scratch}/topic"
-    split_dump(f"{d}/order_events.parquet", topic, parts=5, only_first=2)
-    store = OrderStore(f"{scratch}/area/orders")
-    store.restore(stored)
-
-    def run():
+    store = OrderStore(f"{d}/food_orders.parquet")
+    for parts, checkpoint in ((2, "ck"), (3, "ck"), (5, "new")):
+        split_dump(f"{d}/order_events.parquet", topic, parts=5, only_first=parts)
         figures = LiveFigures(f"{scratch}/figures", day)
-        p = OrderPipeline(f"{scratch}/area", store, figures=figures)
-        run_to_end(p.start(spark, event_stream(spark, topic), f"{scratch}/ck"))
-        return figures, p
-
-    run()
-    split_dump(f"{d}/order_events.parquet", topic, parts=5)
-    figures, p = run()
-    assert figures.latest_version(spark) == 4
-    current = lifecycle.apply_completions(messages.ingest_orders(stored, events),
-                                          lifecycle.completed_ids(events))
-    assert sorted_rows(figures.kpi_row(spark)) == sorted_rows(metrics.daily_kpis(current, day))
-    assert sorted_rows(figures.totals(spark)) == sorted_rows(metrics.order_totals(current))
+        p = OrderPipeline(f"{scratch}/area", store, figures)
+        run_to_end(p.start(spark, event_stream(spark, topic), f"{scratch}/{checkpoint}"))
+        current = p.current_orders(spark)
+        assert sorted_rows(figures.kpi_row(spark)) == sorted_rows(metrics.daily_kpis(current, day))
+        assert sorted_rows(figures.totals(spark)) == sorted_rows(metrics.order_totals(current))
 
 
-def test_live_figures_heal_a_half_written_version(spark, base, scratch):
+def test_figures_half_written_are_not_read(spark, base, scratch):
     from comanda.operators import metrics, orders
     from comanda.streaming.live_figures import LiveFigures
 
     _, stored, events = base
     day = orders.latest_order_day(stored)
-    store = OrderStore(f"{scratch}/area/orders")
-    store.restore(stored)
     figures = LiveFigures(f"{scratch}/figures", day)
-    p = OrderPipeline(f"{scratch}/area", store, figures=figures)
+    p = new_pipeline(spark, f"{scratch}/area", stored, figures)
     p.prepare(spark)
-    # A batch that failed after writing its KPI row but before its totals.
-    figures._write("kpis", spark.createDataFrame(
-        [(999, 999, None, 999)],
-        "total_orders bigint, active_orders bigint, revenue decimal(28,2), new_customers bigint"), 0)
+    # What a batch leaves that fails after its KPI row and before its totals.
+    figures.kpi_row(spark).selectExpr("999 as total_orders").write.parquet(
+        f"{scratch}/figures/odd/kpis")
+    assert sorted_rows(figures.kpi_row(spark)) == sorted_rows(metrics.daily_kpis(stored, day))
     p.process(events, 0)
-    assert figures.latest_version(spark) == 0
     assert (sorted_rows(figures.kpi_row(spark))
             == sorted_rows(metrics.daily_kpis(p.current_orders(spark), day)))
+
+
+@pytest.mark.parametrize("broadcast", ["-1", "10MB"])
+def test_earlier_messages_in_later_batches_win(spark, scratch, broadcast):
+    from comanda.schema import STORE_SCHEMA
+    from comanda.streaming.live_figures import LiveFigures
+
+    # Made-up re-sends of two orders, the earliest message read last.
+    topic = f"{scratch}/topic"
+    os.makedirs(topic)
+    for k, offset in enumerate((30, 20, 10)):
+        write_batch(spark, topic, k, [
+            ("order_confirmed", offset, order_payload(
+                "a", cost=offset, food=f"food {offset}", time=f"2025-06-01 0{offset // 10}:00:00")),
+            ("order_confirmed", offset + 1, order_payload("stored", cost=99))])
+    stored = spark.createDataFrame(
+        [("stored", "S", "s@example.com", "taco", "big", None, dt.datetime(2025, 6, 1, 9), 0)],
+        STORE_SCHEMA)
+    figures = LiveFigures(f"{scratch}/figures", dt.date(2025, 6, 1))
+    p = new_pipeline(spark, f"{scratch}/area", stored, figures)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        run_to_end(p.start(spark, event_stream(spark, topic), f"{scratch}/ck"))
+        got = {r.id: (r.food, r.cost) for r in p.orders(spark).collect()}
+        assert got == {"a": ("food 10", 10), "stored": ("taco", None)}
+        assert [(r.order_id, r.source_offset) for r in p.notices(spark).collect()] == [("a", 10)]
+        assert tuple(figures.totals(spark).first()) == (2, 10, 2)
+        assert {(r.food, r.num_orders) for r in figures.food_counts(spark).collect()} == {
+            ("taco", 1), ("food 10", 1)}
+
+        results = {}
+        for name in ("running_totals", "stream_orders_by_food", "stream_orders_by_interval"):
+            out = f"{scratch}/{name}"
+            run_to_end(start_complete(getattr(monitors, name)(p.log.stream(spark)), out, f"{out}_ck"))
+            results[name] = sorted_rows(spark.read.parquet(out))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert results == {
+        "running_totals": [(2, 109)],
+        "stream_orders_by_food": [("food 10", 1), ("pizza", 1)],
+        "stream_orders_by_interval": [(dt.datetime(2025, 6, 1, 1), 1), (dt.datetime(2025, 6, 1, 12), 1)],
+    }
