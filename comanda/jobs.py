@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda.operators import (
-    intake, intervals, lifecycle, messages, metrics, notices, orders, product_mix,
+    audit, intake, intervals, lifecycle, messages, metrics, notices, orders, product_mix,
 )
 from comanda.plans import dashboard
 from comanda.plans.intake import append_built_orders, quarantine_invalid_requests, run_order_intake
@@ -200,6 +200,14 @@ def hourly_revenue_by_day(spark, tables_dir):
     return intervals.hourly_revenue_by_day(_orders(spark, tables_dir))
 
 
+def weekday_demand_profile(spark, tables_dir):
+    return intervals.weekday_demand_profile(_orders(spark, tables_dir))
+
+
+def customer_retention(spark, tables_dir):
+    return metrics.customer_retention(_orders(spark, tables_dir))
+
+
 def refresh_dashboard(spark, tables_dir, day=None):
     stored = _orders(spark, tables_dir)
     return dashboard.refresh_dashboard(spark, stored, _day(stored, day),
@@ -254,6 +262,14 @@ def price_mismatches(spark, tables_dir):
                                    tables.menu_prices(spark, tables_dir))
 
 
+def backlog_history(spark, tables_dir):
+    return audit.backlog_history(_events(spark, tables_dir))
+
+
+def reconcile_order_log(spark, tables_dir):
+    return audit.reconcile_order_log(_events(spark, tables_dir), _orders(spark, tables_dir))
+
+
 def backlog_after_completions(spark, tables_dir):
     return lifecycle.backlog(apply_completions(spark, tables_dir))
 
@@ -278,6 +294,10 @@ def quarantine_requests(spark, tables_dir):
                                        f"{new_area(spark, 'quarantine')}/requests")
 
 
+def double_submits(spark, tables_dir):
+    return intake.double_submits(tables.order_requests(spark, tables_dir))
+
+
 def price_requests(spark, tables_dir):
     return intake.price_requests(tables.order_requests(spark, tables_dir),
                                  tables.menu_prices(spark, tables_dir))

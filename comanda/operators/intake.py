@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comanda.functions.buckets import truncate_to_second
@@ -54,6 +54,22 @@ def valid_requests(requests: DataFrame) -> DataFrame:
     return distinct_requests(requests).filter(ok)
 
 
+def double_submits(requests: DataFrame, gap_seconds: int = 60) -> DataFrame:
+    """Valid forms sent again within ``gap_seconds`` of the same form, with the one to keep.
+
+    Forms are the same when all their fields are.  Each is compared with the
+    one just before it, so a chain of quick repeats has one kept form.
+    """
+    same_form = Window.partitionBy(*REQUEST_FIELDS).orderBy("submitted_at", "request_id")
+    gap = F.make_dt_interval(secs=F.lit(gap_seconds))
+    repeated = F.coalesce(
+        F.col("submitted_at") <= F.lag("submitted_at").over(same_form) + gap, F.lit(False))
+    kept = F.last(F.when(~F.col("repeated"), F.col("request_id")), ignorenulls=True)
+    return (valid_requests(requests).withColumn("repeated", repeated)
+            .withColumn("kept_request_id", kept.over(same_form))
+            .where("repeated").select("request_id", "kept_request_id", "email"))
+
+
 def price_lookup(prices: DataFrame) -> DataFrame:
     """The price list keyed by lower-cased (food, size), one price per key.
 

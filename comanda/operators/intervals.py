@@ -59,14 +59,14 @@ def history_buckets(counts: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFra
     ``counts`` has one row per non-empty bucket; the calendar is generated
     from its two end dates, so its size is set by the number of days.
     """
-    span = (counts.agg(F.min("time_window").cast("date").alias("lo"),
+    days = (counts.agg(F.min("time_window").cast("date").alias("lo"),
                        F.max("time_window").cast("date").alias("hi"))
-            .filter(F.col("lo").isNotNull()))
-    last = F.timestamp_add("MINUTE", F.lit(24 * 60 - minutes),
-                           F.col("hi").cast("timestamp_ntz"))
-    return span.select(F.explode(F.sequence(
-        F.col("lo").cast("timestamp_ntz"), last,
-        F.make_dt_interval(mins=F.lit(minutes)))).alias("time_window"))
+            .filter(F.col("lo").isNotNull())
+            .select(F.explode(F.sequence("lo", "hi")).alias("day")))
+    starts = F.sequence(F.lit(0), F.lit(24 * 60 - minutes), F.lit(minutes))
+    return (days.select("day", F.explode(starts).alias("minute"))
+            .select((F.col("day").cast("timestamp_ntz")
+                     + F.make_dt_interval(mins=F.col("minute"))).alias("time_window")))
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
@@ -89,6 +89,17 @@ def orders_by_interval_all_days(orders: DataFrame,
                     F.coalesce("num_orders", F.lit(0)).cast("bigint").alias("num_orders")))
 
 
+def weekday_demand_profile(orders: DataFrame) -> DataFrame:
+    """Average orders in each quarter-hour of each weekday (1 is Monday), for staffing.
+
+    Days without orders count, from the first day of the history to the last.
+    """
+    start = F.date_format("time_window", "HH:mm")
+    return (orders_by_interval_all_days(orders)
+            .groupBy((F.weekday("time_window") + 1).alias("weekday"), start.alias("start"))
+            .agg(F.avg("num_orders").alias("avg_orders")))
+
+
 def hourly_revenue_by_day(orders: DataFrame) -> DataFrame:
     """Orders and revenue per hour for every day of the history; empty hours are 0."""
     per_hour = _checkpointed(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comanda.functions.buckets import on_day
-from comanda.operators.orders import orders_on_day
+from comanda.operators.orders import latest_order_day, orders_on_day
 from comanda.schema import MONEY_TOTAL
 from comanda.sources.workspace import ensure_checkpoint_dir
 
@@ -58,6 +58,29 @@ def first_order_dates(orders: DataFrame) -> DataFrame:
             .agg(F.min("time").cast("date").alias("first_order_date")))
 
 
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """For each week's new customers, how many ordered again in each week since.
+
+    Weeks start on Monday and run to the week of the newest order, quiet ones
+    included.  A customer counts once a week.
+    """
+    monday = F.date_trunc("week", "time").cast("date")
+    weeks = (orders.where("email is not null and time is not null")
+             .groupBy("email").agg(F.collect_set(monday).alias("weeks")))
+    later = F.floor(F.date_diff("week", "cohort_week") / 7).cast("int")
+    active = (weeks.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+              .groupBy("cohort_week", later.alias("weeks_later"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    cohorts = active.groupBy("cohort_week").agg(
+        F.map_from_entries(F.collect_list(F.struct("weeks_later", "n"))).alias("active"))
+    last = F.floor(F.date_diff(F.lit(latest_order_day(orders)), "cohort_week") / 7).cast("int")
+    size = F.col("active")[0]
+    came = F.coalesce(F.col("active")[F.col("weeks_later")], F.lit(0))
+    return (cohorts.withColumn("weeks_later", F.explode(F.sequence(F.lit(0), last)))
+            .select("cohort_week", "weeks_later", size.alias("cohort_size"),
+                    came.alias("active_customers"), (100.0 * came / size).alias("retention_pct")))
+
+
 def new_customers(orders: DataFrame, day: dt.date) -> DataFrame:
     """Customers whose first-ever order is on ``day``; later orders do not matter."""
     return (first_order_dates(orders)
