@@ -55,6 +55,16 @@ def read_confirmed_payloads(events: DataFrame) -> DataFrame:
                     payload_text(F.col("value")).alias("payload")))
 
 
+def _computed_once(df: DataFrame, columns: list) -> DataFrame:
+    """``df.select(*columns)``, without repeating the work in later filters.
+
+    Spark moves a filter below a projection and computes its columns there
+    once more, which would parse each payload again; it does not move one
+    below ``inline``.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
 def classify_confirmed(events: DataFrame) -> DataFrame:
     """Confirmed messages decoded, with ``has_id``, ``usable`` and ``reason``."""
     parsed = (route_events(events, CONFIRMED_TOPIC)
@@ -70,10 +80,10 @@ def classify_confirmed(events: DataFrame) -> DataFrame:
               .when(~obj, "not a JSON object")
               .when(~has_id, "missing or empty id")
               .when(~short, "text longer than the store allows"))
-    return parsed.select(
+    return _computed_once(parsed, [
         *MESSAGE_KEY, "broker_ts", "payload",
         *[c.alias(n) for n, c in fields.items()],
-        has_id.alias("has_id"), (has_id & short).alias("usable"), reason.alias("reason"))
+        has_id.alias("has_id"), (has_id & short).alias("usable"), reason.alias("reason")])
 
 
 def classify_completions(events: DataFrame) -> DataFrame:
@@ -88,10 +98,10 @@ def classify_completions(events: DataFrame) -> DataFrame:
     reason = (F.when(~non_empty(F.col("payload")), "empty payload")
               .when(~obj, "not a JSON object")
               .when(~usable, "missing or empty order_id"))
-    return parsed.select(*MESSAGE_KEY, "broker_ts", "payload",
-                         fields["order_id"].alias("order_id"),
-                         fields["email_id"].alias("email_id"),
-                         usable.alias("usable"), reason.alias("reason"))
+    return _computed_once(parsed, [*MESSAGE_KEY, "broker_ts", "payload",
+                                   fields["order_id"].alias("order_id"),
+                                   fields["email_id"].alias("email_id"),
+                                   usable.alias("usable"), reason.alias("reason")])
 
 
 def decode_orders(events: DataFrame) -> DataFrame:
