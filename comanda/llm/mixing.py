@@ -1,96 +1,64 @@
 """Interleaving sources so that every stretch of the corpus has the target mix.
 
-Each source is a stream of blocks of equal size.  As in Pfair scheduling, the
-i-th block of a source with weight w may take a slot from time (i - 1) / w
-and must have one by i / w, and each slot goes to the waiting block with the
-earliest deadline.  Up to any slot, a source is then less than one block away
-from its share.  When a source runs out, the others go on with their weights
-scaled up, so that no document is dropped or repeated.
+Each source is a stream of blocks of equal size.  Ideally all sources flow at
+once, each as fast as its weight, and when one runs out, the others share its
+part.  As in Pfair scheduling, a block may take a slot from the time at which
+its first part would flow and must have one when its last part has, and each
+slot goes to the waiting block with the earliest deadline.  Up to any slot, a
+source is then less than one block away from its share, and no document is
+dropped or repeated.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Weights are rounded to multiples of 1/CYCLE; the schedule repeats after CYCLE slots.
-CYCLE = 1000
-# Sources beyond the largest ones are pooled in a stream of their own.
-STREAMS = 200
 # Running sizes are summed within buckets of about so many rows.
 BUCKET_ROWS, BUCKETS = 2000, 20_000
+# Times this close, in slots, are the same but for rounding.
+ROUNDING = 1e-7
 
 
-class Stream(NamedTuple):
-    """Of one source: in each phase, its first block, the phase's first slot,
-    and its slots within a cycle."""
-
-    first_blocks: np.ndarray
-    first_slots: list[int]
-    slots: list[np.ndarray]
-
-    def slot(self, blocks: np.ndarray) -> np.ndarray:
-        phases = np.searchsorted(self.first_blocks, blocks, "right") - 1
-        found = np.zeros(len(blocks), np.int64)
-        for phase in np.unique(phases):
-            mine, slots = phases == phase, self.slots[phase]
-            cycle, place = np.divmod(blocks[mine] - self.first_blocks[phase], len(slots))
-            found[mine] = self.first_slots[phase] + cycle * CYCLE + slots[place]
-        return found
-
-
-def earliest_deadline_first(parts: list[int]) -> list[np.ndarray]:
-    """The slots of each source in a cycle of sum(parts) slots."""
-    cycle, slots = sum(parts), [[] for _ in parts]
-    waiting, ready = [(0, i) for i, part in enumerate(parts) if part], []
-    for slot in range(cycle):
-        while waiting and waiting[0][0] <= slot:
-            i = heapq.heappop(waiting)[1]
-            heapq.heappush(ready, (-(-(len(slots[i]) + 1) * cycle // parts[i]), i))
-        i = heapq.heappop(ready)[1]
-        slots[i].append(slot)
-        if len(slots[i]) < parts[i]:
-            heapq.heappush(waiting, (len(slots[i]) * cycle // parts[i], i))
-    return [np.array(s, np.int64) for s in slots]
-
-
-def schedule(blocks: list[int], weights: list[float]) -> list[Stream]:
-    """Slots for all blocks of each source, given how many it has."""
-    streams = [Stream(np.empty(0, np.int64), [], []) for _ in blocks]
-    left, start = list(blocks), 0
-    while any(left):
-        parts = _parts([w if n else 0 for n, w in zip(left, weights)])
-        slots = earliest_deadline_first(parts)
-        # The phase ends with the last block of the first source to run out.
-        end = 1 + min((n - 1) // part * CYCLE + int(own[(n - 1) % part])
-                      for n, part, own in zip(left, parts, slots) if n)
-        for i, (part, own) in enumerate(zip(parts, slots)):
-            if part:
-                stream = streams[i]
-                streams[i] = stream._replace(
-                    first_blocks=np.append(stream.first_blocks, blocks[i] - left[i]))
-                stream.first_slots.append(start)
-                stream.slots.append(own)
-                left[i] -= end // CYCLE * part + int(np.searchsorted(own, end % CYCLE))
-        start += end
-    return streams
-
-
-def _parts(weights: list[float]) -> list[int]:
-    """Whole numbers in proportion to the weights, CYCLE in sum, and none lost."""
-    free = CYCLE - sum(w > 0 for w in weights)
-    exact = [w * free / sum(weights) for w in weights]
-    parts = [math.floor(x) + (w > 0) for x, w in zip(exact, weights)]
-    by_rest = sorted(range(len(parts)), key=lambda i: (math.floor(exact[i]) - exact[i], i))
-    for i in by_rest[:CYCLE - sum(parts)]:
-        parts[i] += 1
-    return parts
+def flow(blocks: np.ndarray, weights: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The slots that all sources fill until one of weight 1 has had ``at`` blocks."""
+    ends = blocks / weights
+    order = np.argsort(ends)
+    left = np.append(np.cumsum(weights[order][::-1])[::-1][1:], 0)
+    filled = np.cumsum(blocks[order]) + ends[order] * left
+    return np.interp(at, np.append(0, ends[order]), np.append(0, filled))
+
+
+def schedule(blocks: list[int], weights: list[float]) -> np.ndarray:
+    """A slot for each block: those of the first source, of the second, and so on.
+
+    ``blocks`` has the number of blocks of each source, one or more.
+    """
+    if not blocks:
+        return np.empty(0, np.int64)
+    blocks, weights = np.array(blocks, np.int64), np.array(weights, float)
+    source = np.repeat(np.arange(len(blocks)), blocks)
+    nth = np.arange(len(source)) - (np.cumsum(blocks) - blocks)[source]
+    by_deadline = np.argsort((nth + 1) / weights[source], kind="stable")
+    urgency = np.empty(len(source), np.int64)
+    urgency[by_deadline] = np.arange(len(source))
+    release = np.floor(flow(blocks, weights, nth / weights[source]) + ROUNDING)
+    by_release = np.argsort(release, kind="stable")
+    coming = zip(release[by_release].tolist(), urgency[by_release].tolist())
+    ready, taken, following = [], np.empty(len(source), np.int64), next(coming)
+    for slot in range(len(source)):
+        while following and (following[0] <= slot or not ready):
+            heapq.heappush(ready, following[1])
+            following = next(coming, None)
+        taken[slot] = heapq.heappop(ready)
+    slots = np.empty(len(source), np.int64)
+    slots[by_deadline[taken]] = np.arange(len(source))
+    return slots
 
 
 def mix(documents: DataFrame, size: Column, block_size: int,
@@ -100,14 +68,16 @@ def mix(documents: DataFrame, size: Column, block_size: int,
     ``size`` is a document's length in any unit; null counts as 0.  Weights
     are positive and go by ``source``.  Without them, a source gets its total
     size to the power ``flatten``: 1 keeps the proportions, 0 makes all equal.
-    Sources that have no weight, null, and those beyond the STREAMS largest
-    form one stream, which gets the mean weight or its own power.
+    Null and sources that have no weight form one stream, which gets the mean
+    weight or its own power.  The schedule is made in memory: a few numbers for
+    each source and block.
 
     Columns: ``document`` (a struct of all columns, so that none can clash),
     ``stream``, ``block``, ``slot`` and ``place``.  Ordered by slot and place,
     the documents of a source come in random but repeatable order.  A document
     longer than a block takes the slots of the blocks it fills.
     """
+    spark = documents.sparkSession.sparkContext
     source = F.col("source").cast("string")
     size = F.greatest(F.coalesce(size, F.lit(0)), F.lit(0)).cast("long")
     totals = (documents.groupBy(source.alias("source")).agg(F.sum(size).alias("size"),
@@ -115,48 +85,49 @@ def mix(documents: DataFrame, size: Column, block_size: int,
     known = totals.where(F.col("source").isNotNull())
     if weights is not None:
         known = known.where(F.col("source").isin(list(weights)))
-    largest = known.orderBy(F.desc("size"), "source").limit(STREAMS).collect()
+    sources = known.orderBy(F.desc("size"), "source").collect()
     everything = totals.agg(F.sum("size").alias("size"), F.sum("rows").alias("rows")).first()
-    names = [r.source for r in largest]
-    sizes = [r.size for r in largest]
+    names = [r.source for r in sources]
+    sizes = [r.size for r in sources]
     sizes.append((everything.size or 0) - sum(sizes))
-    rest_rows = (everything.rows or 0) - sum(r.rows for r in largest)
+    rest_rows = (everything.rows or 0) - sum(r.rows for r in sources)
     if weights is None:
         shares = [max(1, x) ** flatten for x in sizes]
     else:
         shares = [weights[name] for name in names]
         shares.append(sum(shares) / len(shares) if shares else 1.0)
-    has_rows = [True] * len(names) + [rest_rows > 0]
-    streams = schedule([(x // block_size + 1) * there for x, there in zip(sizes, has_rows)], shares)
+    blocks = [x // block_size + 1 for x in sizes]
+    if not rest_rows:
+        blocks, shares = blocks[:-1], shares[:-1]
+    slots = spark.broadcast(schedule(blocks, shares))
+    first = np.cumsum([0, *blocks])
+    numbers = spark.broadcast(pa.array(names, pa.string()))
 
-    numbers = [x for i, name in enumerate(names) for x in (F.lit(name), F.lit(i))]
-    number = F.create_map(*numbers)[source] if names else F.lit(None)
     buckets = min(max((everything.rows or 0) // BUCKET_ROWS, 1), BUCKETS)
     rows = documents.select(
         F.struct("*").alias("document"), size.alias("size"),
-        F.coalesce(number, F.lit(len(names))).cast("int").alias("number"),
+        (source if weights is None else F.when(source.isin(list(weights)), source)).alias("stream"),
         F.xxhash64(*documents.columns).alias("key")
     ).withColumn("bucket", F.pmod("key", F.lit(buckets)).cast("int"))
     # Sizes are summed over buckets first, so no task orders a whole source.
-    order = Window.partitionBy("number").orderBy("bucket")
-    before = rows.groupBy("number", "bucket").agg(F.sum("size").alias("sum")).select(
-        "number", "bucket", (F.sum("sum").over(order) - F.col("sum")).alias("before"))
-    within = F.sum("size").over(Window.partitionBy("number", "bucket").orderBy("key")
+    order = Window.partitionBy("stream").orderBy("bucket")
+    before = rows.groupBy("stream", "bucket").agg(F.sum("size").alias("sum")).select(
+        F.col("stream").alias("of"), F.col("bucket").alias("part"),
+        (F.sum("sum").over(order) - F.col("sum")).alias("before"))
+    within = F.sum("size").over(Window.partitionBy("stream", "bucket").orderBy("key")
                                 .rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    placed = (rows.withColumn("within", within).join(before, ["number", "bucket"])
+    same = F.col("stream").eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("part"))
+    placed = (rows.withColumn("within", within).join(before, same)
               .withColumn("place", F.col("before") + F.col("within"))
               .withColumn("block", F.floor(F.col("place") / block_size)))
 
-    def slot(number: pa.Array, block: pa.Array) -> pa.Array:
-        number, block = number.to_numpy(), block.to_numpy()
-        slots = np.zeros(len(block), np.int64)
-        for i in np.unique(number):
-            slots[number == i] = streams[i].slot(block[number == i])
-        return pa.array(slots)
+    def slot(stream: pa.Array, block: pa.Array) -> pa.Array:
+        number = pc.index_in(stream.cast(pa.string()), numbers.value, skip_nulls=True)
+        number = pc.fill_null(number, len(numbers.value)).to_numpy()
+        return pa.array(slots.value[first[number] + block.to_numpy()])
 
-    stream = F.get(F.array(*map(F.lit, names), F.lit(None).cast("string")), "number")
-    return placed.select("document", stream.alias("stream"), "block",
-                         F.arrow_udf(slot, "long")("number", "block").alias("slot"), "place")
+    return placed.select("document", "stream", "block",
+                         F.arrow_udf(slot, "long")("stream", "block").alias("slot"), "place")
 
 
 def in_mixed_order(mixed: DataFrame) -> DataFrame:
