@@ -17,23 +17,28 @@ from pyspark.sql import functions as F
 from comanda.llm import jobs, mixing, near_duplicates, packing, quality_model, secret_ledger
 from comanda.sources.workspace import new_area
 
+# A column that the documents have from the first stage to the second.
+ROW_ID = "pipeline_row_id"
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that a model of the trusted ones finds surprising."""
+    """Leave out documents that a model of the trusted ones finds surprising.
+
+    The others get a ROW_ID, as several may share a doc_id or have none.  It
+    is final once the result is written.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     trusted = quality_model.trusted_documents(labels)
-    return quality_model.QualityClassifier(docs, trusted).accepted(docs)
+    accepted = quality_model.QualityClassifier(docs, trusted).accepted(docs)
+    return accepted.withColumn(ROW_ID, F.monotonically_increasing_id())
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave one document of each group of near-duplicates.
-
-    Documents without a doc_id all stay.
-    """
-    groups = near_duplicates.near_duplicates(docs, new_area(spark, "near-duplicates"))
-    kept = groups.where("kept and doc_id is not null").select("doc_id").distinct()
-    one_each = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return one_each.unionByName(docs.where("doc_id is null"))
+    """Leave one document of each group of near-duplicates, told apart by ROW_ID."""
+    rows = docs.select(F.col(ROW_ID).alias("doc_id"), "text")
+    groups = near_duplicates.near_duplicates(rows, new_area(spark, "near-duplicates"))
+    kept = groups.where("kept").select(F.col("doc_id").alias(ROW_ID))
+    return docs.join(kept, ROW_ID, "left_semi").drop(ROW_ID)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
