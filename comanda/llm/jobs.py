@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda.llm import (
-    language_id, mixing, near_duplicates, packing, quality_model, quality_rules,
+    language_id, licence_index, mixing, near_duplicates, packing, quality_model, quality_rules,
     repeated_passages, secret_ledger, token_files, vector_search,
 )
 from comanda.sources.workspace import new_area
@@ -119,3 +119,21 @@ def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share."""
     return repeated_passages.repeated_passages(_table(spark, tables_dir, "documents"),
                                                new_area(spark, "repeated-passages"))
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where all documents name licences, in fixed phrases or known notices."""
+    found = licence_index.scan(_table(spark, tables_dir, "documents"))
+
+    def labels(*columns: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.concat(*columns))), ",")
+
+    phrases, notices = F.col("phrases"), F.col("notices")
+    scores = F.concat(F.transform(phrases, lambda p: F.lit(1.0)), notices["score"])
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(phrases["start"]).alias("first_word"),
+        F.array_max(phrases["start"]).alias("last_word"),
+        labels(phrases["label"]).alias("base_labels"),
+        labels(phrases["label"], notices["label"]).alias("labels"),
+        F.coalesce(F.array_max(scores), F.lit(0.0)).alias("score"))

@@ -35,11 +35,13 @@ def powers(n: int) -> np.ndarray:
 
 class Words:
     """The words of a run of texts: where each starts and ends in ``data``,
-    and in ``first`` the number of words before each text, with the total."""
+    and in ``first`` the number of words before each text, with the total.
+    ``in_word`` tells for each byte whether it belongs to words."""
 
-    def __init__(self, texts: pa.LargeStringArray):
+    def __init__(self, texts: pa.LargeStringArray, in_word: np.ndarray = IN_WORD):
         self.data, self.offsets = text_bytes(texts)
-        inside = np.append(IN_WORD[self.data], False)
+        self.in_word = in_word
+        inside = np.append(in_word[self.data], False)
         starts, ends = inside[:-1].copy(), inside[:-1].copy()
         breaks = self.offsets[1:-1][self.offsets[1:-1] < len(self.data)]
         starts[1:] &= ~inside[:-2]
@@ -57,7 +59,7 @@ class Words:
         lengths = self.ends - self.starts
         begins = np.cumsum(lengths) - lengths
         place = np.arange(begins[-1] + lengths[-1]) - np.repeat(begins, lengths)
-        values = (_LOWERED if lower else _BYTE_VALUES)[self.data[IN_WORD[self.data]]]
+        values = (_LOWERED if lower else _BYTE_VALUES)[self.data[self.in_word[self.data]]]
         return mixed(np.add.reduceat(values * powers(lengths.max())[place], begins))
 
     def windows(self, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
