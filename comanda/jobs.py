@@ -29,7 +29,7 @@ from comanda.plans.intake import append_built_orders, quarantine_invalid_request
 from comanda.schema import COMPLETED_TOPIC, CONFIRMED_TOPIC, MESSAGE_KEY, QUARANTINE_SCHEMA
 from comanda.sources import tables
 from comanda.sources.outputs import KeyedTable
-from comanda.sources.store import OrderStore
+from comanda.sources.store import OrderStore, StreamedOrderStore
 from comanda.sources.workspace import new_area
 from comanda.streaming import monitors
 from comanda.streaming.order_log import OrderLog
@@ -343,8 +343,8 @@ def append_orders_to_store(spark, tables_dir):
 def _run_pipeline(spark, tables_dir, job, topics=(CONFIRMED_TOPIC, COMPLETED_TOPIC),
                   figures=False, day=None) -> OrderPipeline:
     area = new_area(spark, job)
-    pipeline = OrderPipeline(area, OrderStore(tables.table_path(tables_dir, "food_orders")),
-                             LiveFigures(f"{area}/figures", day) if figures else None)
+    store = StreamedOrderStore(f"{area}/orders", base=tables.table_path(tables_dir, "food_orders"))
+    pipeline = OrderPipeline(area, store, LiveFigures(f"{area}/figures", day) if figures else None)
     events = _event_stream(spark, tables_dir).filter(F.col("topic").isin(*topics))
     run_to_end(pipeline.start(spark, events, f"{area}/checkpoint"))
     return pipeline
@@ -381,10 +381,8 @@ def live_dashboard(spark, tables_dir, day=None):
 
 
 def notify_customers(spark, tables_dir):
-    """The outbox of customer notices, written as a table."""
-    outbox = f"{new_area(spark, 'outbox')}/notices"
-    _run_pipeline(spark, tables_dir, "notify").notices(spark).write.parquet(outbox)
-    return spark.read.parquet(outbox)
+    """The outbox of customer notices, to which every micro-batch adds."""
+    return _run_pipeline(spark, tables_dir, "notify").notices(spark)
 
 
 # Streaming: the confirmed topic on its own.

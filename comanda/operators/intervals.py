@@ -90,14 +90,16 @@ def orders_by_interval_all_days(orders: DataFrame,
 
 
 def weekday_demand_profile(orders: DataFrame) -> DataFrame:
-    """Average orders in each quarter-hour of each weekday (1 is Monday), for staffing.
+    """Orders in each quarter-hour of each weekday (1 is Monday), for staffing.
 
-    Days without orders count, from the first day of the history to the last.
+    ``num_orders`` over all ``num_days`` such weekdays of the history, from its
+    first day to its last, days without orders included, and their average.
     """
-    start = F.date_format("time_window", "HH:mm")
     return (orders_by_interval_all_days(orders)
-            .groupBy((F.weekday("time_window") + 1).alias("weekday"), start.alias("start"))
-            .agg(F.avg("num_orders").alias("avg_orders")))
+            .groupBy((F.weekday("time_window") + 1).alias("weekday"),
+                     F.date_format("time_window", "HH:mm").alias("time_of_day"))
+            .agg(F.count("*").alias("num_days"), F.sum("num_orders").alias("num_orders"),
+                 F.avg("num_orders").alias("avg_orders")))
 
 
 def hourly_revenue_by_day(orders: DataFrame) -> DataFrame:

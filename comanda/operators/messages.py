@@ -55,7 +55,7 @@ def read_confirmed_payloads(events: DataFrame) -> DataFrame:
                     payload_text(F.col("value")).alias("payload")))
 
 
-def _computed_once(df: DataFrame, columns: list) -> DataFrame:
+def computed_once(df: DataFrame, columns: list) -> DataFrame:
     """``df.select(*columns)``, without repeating the work in later filters.
 
     Spark moves a filter below a projection and computes its columns there
@@ -80,7 +80,7 @@ def classify_confirmed(events: DataFrame) -> DataFrame:
               .when(~obj, "not a JSON object")
               .when(~has_id, "missing or empty id")
               .when(~short, "text longer than the store allows"))
-    return _computed_once(parsed, [
+    return computed_once(parsed, [
         *MESSAGE_KEY, "broker_ts", "payload",
         *[c.alias(n) for n, c in fields.items()],
         has_id.alias("has_id"), (has_id & short).alias("usable"), reason.alias("reason")])
@@ -98,7 +98,7 @@ def classify_completions(events: DataFrame) -> DataFrame:
     reason = (F.when(~non_empty(F.col("payload")), "empty payload")
               .when(~obj, "not a JSON object")
               .when(~usable, "missing or empty order_id"))
-    return _computed_once(parsed, [*MESSAGE_KEY, "broker_ts", "payload",
+    return computed_once(parsed, [*MESSAGE_KEY, "broker_ts", "payload",
                                    fields["order_id"].alias("order_id"),
                                    fields["email_id"].alias("email_id"),
                                    usable.alias("usable"), reason.alias("reason")])

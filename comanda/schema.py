@@ -52,6 +52,15 @@ MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
 # Log order: broker append time, then partition, then offset.
 LOG_ORDER = ["broker_ts", "kafka_partition", "kafka_offset"]
 
+# An order as a micro-batch of a streaming run stored it, with its message's place in the log.
+VERSION_SCHEMA = T.StructType(STORE_SCHEMA.fields + [
+    T.StructField("broker_ts", T.TimestampType()),
+    T.StructField("kafka_partition", T.IntegerType()),
+    T.StructField("kafka_offset", T.LongType()),
+    T.StructField("run", T.StringType()),
+    T.StructField("batch", T.TimestampType()),
+])
+
 REQUEST_FIELDS = ["name", "email", "phone_number", "food", "size", "city"]
 
 REQUEST_SCHEMA = T.StructType([
@@ -77,6 +86,7 @@ COMPLETION_SCHEMA = T.StructType([
     T.StructField("broker_ts", T.TimestampType()),
     T.StructField("order_id", T.StringType()),
     T.StructField("email_id", T.StringType()),
+    T.StructField("run", T.StringType()),
 ])
 
 QUARANTINE_SCHEMA = T.StructType([
@@ -86,3 +96,16 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("payload", T.StringType()),
     T.StructField("reason", T.StringType()),
 ])
+
+# ``notice_id`` names a notice for good: a confirmation by its order, a
+# completion notice by its message.
+NOTICE_SCHEMA = T.StructType([
+    T.StructField("notice_id", T.StringType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("order_id", T.StringType()),
+    T.StructField("broker_ts", T.TimestampType()),
+    T.StructField("kafka_partition", T.IntegerType()),
+    T.StructField("source_offset", T.LongType()),
+    T.StructField("email", T.StringType()),
+    T.StructField("message", T.StringType()),
+])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from comanda.operators.keys import drop_known_keys
-from comanda.sources.store import table_exists
+from comanda.sources.tables import table_exists
 
 
 class KeyedTable:
@@ -41,6 +41,30 @@ class KeyedTable:
             rows.unpersist()
 
 
+class BatchTable:
+    """A Parquet table in which every micro-batch owns a part, a folder of its own.
+
+    Writing a part needs no look at the others, and a batch that is run again
+    replaces its part, so retries add nothing.
+    """
+
+    def __init__(self, location: str, schema: T.StructType):
+        self.location = location.rstrip("/")
+        self.schema = schema
+
+    def ensure(self, spark: SparkSession) -> None:
+        if not table_exists(spark, self.location):
+            spark.createDataFrame([], self.schema).write.mode("append").parquet(self.location)
+
+    def read(self, spark: SparkSession, part: str = "") -> DataFrame:
+        """All parts, or one."""
+        return (spark.read.schema(self.schema).option("recursiveFileLookup", "true")
+                .parquet(f"{self.location}/{part}"))
+
+    def write(self, rows: DataFrame, part: str) -> None:
+        rewrite(rows.select(*self.schema.names), f"{self.location}/{part}")
+
+
 def rewrite(df: DataFrame, location: str) -> None:
     """Replace a derived result table; rewriting with the same rows is a no-op."""
     df.write.mode("overwrite").parquet(location)

@@ -12,19 +12,13 @@ ids the store already holds, so a retried or replayed batch adds nothing twice.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from comanda.operators.keys import drop_known_keys
-from comanda.schema import STORE_COLUMNS, STORE_DDL, STORE_SCHEMA
-
-
-def table_exists(spark: SparkSession, location: str) -> bool:
-    try:
-        spark.read.parquet(location).schema
-        return True
-    except AnalysisException:
-        return False
+from comanda.operators.messages import first_in_log_order
+from comanda.schema import STORE_COLUMNS, STORE_DDL, STORE_SCHEMA, VERSION_SCHEMA
+from comanda.sources.outputs import BatchTable
+from comanda.sources.tables import table_exists
 
 
 class OrderStore:
@@ -34,6 +28,8 @@ class OrderStore:
     in place and never written.
     """
 
+    options = ""
+
     def __init__(self, location: str, table: str | None = None, base: str | None = None):
         self.location = location.rstrip("/")
         self.table = table
@@ -54,7 +50,7 @@ class OrderStore:
             if "." in self.table:
                 spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.table.rsplit('.', 1)[0]}")
             spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} ({STORE_DDL}) "
-                      f"USING parquet LOCATION '{self.location}'")
+                      f"USING parquet {self.options} LOCATION '{self.location}'")
             registered = self.registered_location(spark)
             if registered.rstrip("/") != self.location and not registered.endswith(self.location):
                 raise ValueError(f"table {self.table} is registered at {registered}, "
@@ -105,6 +101,45 @@ class OrderStore:
             orders.unpersist()
 
 
+class StreamedOrderStore(OrderStore):
+    """An orders store that micro-batches write to as well.
+
+    Every micro-batch owns a part of it, a folder of its own, and replaces that
+    part when it is run again.  A batch may bring an earlier message for an
+    order than the batches before it; its part then holds another version of
+    the order, and reading takes the version that comes first in log order.
+    Orders of ``base``, and those restored or appended, come before all others.
+    """
+
+    options = "OPTIONS (recursiveFileLookup 'true')"
+
+    @property
+    def parts(self) -> BatchTable:
+        return BatchTable(self.location, VERSION_SCHEMA)
+
+    def first_versions(self, spark: SparkSession, only: DataFrame | None = None,
+                       condition: Column | str = "true", stored: bool = True) -> DataFrame:
+        """Orders with their place in the log, which is null for stored ones.
+
+        With ``only``, the orders with these ids; ``condition`` picks versions
+        by their ``run`` and ``batch``, and ``stored`` tells whether the orders
+        of ``base`` count.
+        """
+        own = self.parts.read(spark).where(condition).drop("run", "batch")
+        if only is not None:
+            own = own.join(only.select("id"), "id", "left_semi")
+        own = first_in_log_order(own)
+        if not self.base or not stored:
+            return own
+        base = spark.read.schema(STORE_SCHEMA).parquet(self.base)
+        if only is not None:
+            base = base.join(only.select("id"), "id", "left_semi")
+        return own.unionByName(base, allowMissingColumns=True)
+
+    def scan(self, spark: SparkSession) -> DataFrame:
+        return self.first_versions(spark).select(*STORE_COLUMNS)
+
+
 # An existing store is left as it is: creating it returns the stored rows.
 CREATE_ORDER_STORE_SQL = """
 SELECT id, username, email, food, size, cost, "time", order_completed FROM food_orders

@@ -7,6 +7,7 @@ inferred and column pruning and filter pushdown reach the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -17,6 +18,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_exists(spark: SparkSession, location: str) -> bool:
+    try:
+        spark.read.parquet(location).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str,
                schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))

@@ -1,14 +1,14 @@
-"""Live figures: those of the stored orders, plus what the topics changed since.
+"""Live figures: those of the stored orders, kept up to date from changes alone.
 
-The figures of the orders table that a pipeline starts from are computed once.
-After each micro-batch, the orders and completions read so far are compared
-with that table in two scans: one for the stored orders they name, one for the
-earlier orders of their customers.  Nothing depends on the number or the
-content of single batches, so retries, restarts and new checkpoints need no
-care.
+A pipeline computes the figures of its orders once, when it starts with a new
+checkpoint.  Every micro-batch then adds what its changed orders add and takes
+off what they took back, so its work depends on the batch and not on how many
+came before.  Only the number of new customers needs a look at the earlier
+orders of the batch's customers.
 
-Each renewal is written beside the one before, into two folders by turns; the
-row of totals is written last and says which of the two is newer.
+Figures are written into two folders by turns; the row of totals is written
+last and names the batch.  A batch that is run again starts from the figures
+before it, so it adds nothing twice.
 """
 
 from __future__ import annotations
@@ -20,21 +20,24 @@ from pyspark.sql import functions as F
 
 from comanda.functions.buckets import on_day
 from comanda.operators.intervals import bucket_counts, orders_by_interval
-from comanda.operators.lifecycle import apply_completions
 from comanda.operators.metrics import daily_kpis, first_order_dates, order_totals
 from comanda.operators.product_mix import orders_by_food
-from comanda.schema import STORE_COLUMNS
 from comanda.sources.outputs import rewrite
-from comanda.sources.store import table_exists
+from comanda.sources.tables import table_exists
 
+FOLDERS = ("even", "odd")
 
-def _sum_up(tables: list[DataFrame], key: str | None = None) -> DataFrame:
-    """Add up tables of figures, column by column, for each ``key``."""
-    every = tables[0]
-    for table in tables[1:]:
-        every = every.unionByName(table, allowMissingColumns=True)
+
+def _changed(figures: DataFrame, signed: dict[int, DataFrame], of, key: str | None = None) -> DataFrame:
+    """The figures, with those that ``of`` computes added for the orders under
+    1 and taken off for those under -1, column by column for each ``key``."""
+    every = figures
+    for sign, orders in signed.items():
+        more = of(orders)
+        columns = [F.col(c) if c == key else (sign * F.col(c)).alias(c) for c in more.columns]
+        every = every.unionByName(more.select(*columns), allowMissingColumns=True)
     sums = [F.sum(f.name).cast(f.dataType).alias(f.name)
-            for f in tables[0].schema.fields if f.name != key]
+            for f in figures.schema.fields if f.name != key]
     return (every.groupBy(key) if key else every.groupBy()).agg(*sums)
 
 
@@ -46,76 +49,75 @@ class LiveFigures:
         self.location = location.rstrip("/")
         self.day = day
 
-    def initialize(self, spark: SparkSession, stored: DataFrame) -> None:
-        """Compute the figures of the stored orders, once for each location."""
-        folder = f"{self.location}/stored"
-        if table_exists(spark, f"{folder}/totals"):
-            return
+    def initialize(self, spark: SparkSession, orders: DataFrame) -> None:
+        """Compute the figures of all orders so far."""
+        folder = self._other(self._newest(spark))
         if self.day:
-            rewrite(daily_kpis(stored, self.day), f"{folder}/kpis")
-            rewrite(orders_by_food(stored), f"{folder}/food_counts")
-            rewrite(orders_by_interval(spark, stored, self.day), f"{folder}/buckets")
-        rewrite(order_totals(stored).withColumn("version", F.lit(0)), f"{folder}/totals")
-
-    def _newest(self, spark: SparkSession) -> tuple[int, str]:
-        """Number and folder of the newest complete figures."""
-        folders = [f"{self.location}/{name}" for name in ("stored", "even", "odd")]
-        return max((spark.read.parquet(f"{folder}/totals").first().version, folder)
-                   for folder in folders if table_exists(spark, f"{folder}/totals"))
-
-    def renew(self, spark: SparkSession, stored: DataFrame, logged: DataFrame,
-              done: DataFrame) -> None:
-        """Write the figures of ``stored`` with the ``logged`` orders and the
-        completions of the ids in ``done``."""
-        named = logged.select("id").unionByName(done).distinct()
-        known = stored.join(named, "id", "left_semi").persist()
-        new = apply_completions(logged.join(known.select("id"), "id", "left_anti")
-                                .select(*STORE_COLUMNS), done).persist()
-        try:
-            new.count()  # tells Spark how few orders are new
-            closed = known.where("order_completed = 0").join(done, "id", "left_semi")
-            version = self._newest(spark)[0] + 1
-            folder = f"{self.location}/{'odd' if version % 2 else 'even'}"
-            if self.day:
-                self._renew_day(spark, folder, stored, new, closed)
-            totals = _sum_up([self._stored(spark, "totals").drop("version"), order_totals(new),
-                              closed.agg((-F.count(F.lit(1))).alias("active_orders"))])
-            rewrite(totals.withColumn("version", F.lit(version)), f"{folder}/totals")
-        finally:
-            known.unpersist()
-            new.unpersist()
-
-    def _renew_day(self, spark: SparkSession, folder: str, stored: DataFrame, new: DataFrame,
-                   closed: DataFrame) -> None:
-        today = on_day(F.col("time"), self.day)
-        kpis = _sum_up([
-            self._stored(spark, "kpis"),
-            daily_kpis(new, self.day).drop("new_customers"),
-            closed.where(today).agg((-F.count(F.lit(1))).alias("active_orders"),
-                                    F.count(F.lit(1)).alias("completed_orders")),
-            self._more_new_customers(stored, new),
-        ])
-        rewrite(kpis, f"{folder}/kpis")
-        rewrite(_sum_up([self._stored(spark, "food_counts"), orders_by_food(new)], "food"),
-                f"{folder}/food_counts")
-        rewrite(_sum_up([self._stored(spark, "buckets"), bucket_counts(new.where(today))],
-                        "time_window"), f"{folder}/buckets")
-
-    def _more_new_customers(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        """How many more customers first ordered on the day, now that ``new`` is known."""
-        day = F.lit(self.day)
-        now = first_order_dates(new).where(F.col("first_order_date") <= day)
-        before = first_order_dates(stored.join(now.select("email"), "email", "left_semi"))
-        both = now.join(before.withColumnRenamed("first_order_date", "before"), "email", "left")
-        return both.agg((F.count_if(F.least("first_order_date", "before") == day)
-                         - F.count_if(F.col("before") == day)).alias("new_customers"))
+            rewrite(daily_kpis(orders, self.day), f"{folder}/kpis")
+            rewrite(orders_by_food(orders), f"{folder}/food_counts")
+            rewrite(orders_by_interval(spark, orders, self.day), f"{folder}/buckets")
+        rewrite(order_totals(orders).withColumn("batch", F.current_timestamp()), f"{folder}/totals")
+
+    def _newest(self, spark: SparkSession, before: dt.datetime | None = None) -> str | None:
+        """Folder of the newest complete figures, or of the newest from before a batch."""
+        found = [(spark.read.parquet(f"{self.location}/{name}/totals").first().batch,
+                  f"{self.location}/{name}")
+                 for name in FOLDERS if table_exists(spark, f"{self.location}/{name}/totals")]
+        return max(((batch, folder) for batch, folder in found if not before or batch < before),
+                   default=(None, None))[1]
+
+    def _other(self, folder: str | None) -> str:
+        return f"{self.location}/{FOLDERS[folder == f'{self.location}/{FOLDERS[0]}']}"
+
+    def renew(self, spark: SparkSession, signed: DataFrame, batch: dt.datetime,
+              earlier: DataFrame) -> None:
+        """Bring the figures up to date with what a micro-batch changes.
+
+        ``signed`` has the orders it takes back and enters, each with a
+        ``sign``, and ``earlier`` all orders from before the batch.
+        """
+        before = self._newest(spark, batch)
+        folder = self._other(before)
+        # Most batches only enter orders, or take back and enter a few.
+        sides = {r.sign: signed.where(F.col("sign") == r.sign)
+                 for r in signed.select("sign").distinct().collect()}
+
+        def of(table: str) -> DataFrame:
+            return spark.read.parquet(f"{before}/{table}")
 
-    def _stored(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.parquet(f"{self.location}/stored/{table}")
+        if self.day:
+            kpis = _changed(of("kpis"), sides,
+                            lambda orders: daily_kpis(orders, self.day).drop("new_customers"))
+            more = self._more_new_customers(signed, earlier)
+            rewrite(kpis.crossJoin(more).withColumn("new_customers", F.col("new_customers") + F.col("more"))
+                    .drop("more"), f"{folder}/kpis")
+            rewrite(_changed(of("food_counts"), sides, orders_by_food, "food").where("num_orders > 0"),
+                    f"{folder}/food_counts")
+            today = on_day(F.col("time"), self.day)
+            rewrite(_changed(of("buckets"), sides, lambda orders: bucket_counts(orders.where(today)),
+                             "time_window"), f"{folder}/buckets")
+        totals = _changed(of("totals").drop("batch"), sides, order_totals)
+        rewrite(totals.withColumn("batch", F.lit(batch)), f"{folder}/totals")
+
+    def _more_new_customers(self, signed: DataFrame, earlier: DataFrame) -> DataFrame:
+        """One row with ``more``: how many more customers first ordered on the day."""
+        until_day = F.col("time") < F.lit(self.day + dt.timedelta(days=1)).cast("timestamp_ntz")
+        signed = signed.where(until_day & F.col("email").isNotNull())
+        kept = (earlier.where(until_day).join(signed.select("email").distinct(), "email", "left_semi")
+                .join(signed.select("id"), "id", "left_anti"))
+
+        def first_dates(sign: int, name: str) -> DataFrame:
+            orders = kept.unionByName(signed.where(F.col("sign") == sign).drop("sign"))
+            return first_order_dates(orders).withColumnRenamed("first_order_date", name)
+
+        both = first_dates(-1, "before").join(first_dates(1, "after"), "email", "full")
+        day = F.lit(self.day)
+        return both.agg((F.count_if(F.col("after") == day)
+                         - F.count_if(F.col("before") == day)).alias("more"))
 
     # What the dashboard shows.
     def _read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.parquet(f"{self._newest(spark)[1]}/{table}")
+        return spark.read.parquet(f"{self._newest(spark)}/{table}")
 
     def kpi_row(self, spark: SparkSession) -> DataFrame:
         return self._read(spark, "kpis")
@@ -127,7 +129,7 @@ class LiveFigures:
         return self._read(spark, "buckets").orderBy("time_window")
 
     def totals(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, "totals").drop("version")
+        return self._read(spark, "totals").drop("batch")
 
     def backlog(self, spark: SparkSession) -> DataFrame:
         return self.totals(spark).select("active_orders")

@@ -8,6 +8,7 @@ after every micro-batch and the state survives restarts in the checkpoint.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +19,13 @@ from comanda.functions.buckets import BUCKET_MINUTES
 from comanda.functions.payloads import non_empty
 from comanda.operators.messages import classify_confirmed, usable_orders
 from comanda.schema import MONEY_TOTAL, STORE_SCHEMA
-from comanda.sources.store import table_exists
-from comanda.streaming.runner import start_foreach_batch
+from comanda.sources.outputs import BatchTable
+from comanda.streaming.runner import run_of, start_foreach_batch
 
 RECENT_SCHEMA = T.StructType(STORE_SCHEMA.fields + [
     T.StructField("kafka_partition", T.IntegerType()),
     T.StructField("kafka_offset", T.LongType()),
+    T.StructField("run", T.StringType()),
     T.StructField("batch", T.LongType()),
 ])
 
@@ -93,29 +95,29 @@ class RecentOrders:
     """
 
     def __init__(self, location: str, days: int = 7):
-        self.location, self.days = location, days
+        self.table, self.days = BatchTable(location, RECENT_SCHEMA), days
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(RECENT_SCHEMA).parquet(self.location).drop("batch")
+        return self.table.read(spark).drop("run", "batch")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        written = batch.sparkSession.read.schema(RECENT_SCHEMA).parquet(self.location)
-        if not written.where(F.col("batch") == batch_id).isEmpty():
-            return  # a retry of a batch that was written
+    def process(self, run: str, batch: DataFrame, batch_id: int) -> None:
+        # A batch that is run again must not meet what it wrote before.
+        own = (F.col("run") == run) & (F.col("batch") == batch_id)
+        known = self.table.read(batch.sparkSession).where(~own)
         orders = usable_orders(batch).dropDuplicates(["id"])
         newest = orders.agg(F.max("time")).first()[0]
-        known = written
         if newest is not None:
             since = F.lit(newest - dt.timedelta(days=self.days)).cast("timestamp_ntz")
-            known = written.where(F.col("time").isNull() | (F.col("time") >= since))
-        (orders.join(known.select("id"), "id", "left_anti").withColumn("batch", F.lit(batch_id).cast("long"))
-         .select(*RECENT_SCHEMA.names).write.mode("append").parquet(self.location))
+            known = known.where(F.col("time").isNull() | (F.col("time") >= since))
+        new = orders.join(known.select("id"), "id", "left_anti")
+        self.table.write(new.withColumn("run", F.lit(run))
+                         .withColumn("batch", F.lit(batch_id).cast("long")), f"{run}-{batch_id}")
 
     def start(self, spark: SparkSession, events: DataFrame, checkpoint: str,
               trigger: dict | None = None) -> StreamingQuery:
-        if not table_exists(spark, self.location):
-            spark.createDataFrame([], RECENT_SCHEMA).write.parquet(self.location)
-        return start_foreach_batch(events, self.process, checkpoint, trigger)
+        self.table.ensure(spark)
+        return start_foreach_batch(events, functools.partial(self.process, run_of(spark, checkpoint)),
+                                   checkpoint, trigger)
 
 
 def _over_first_orders(select: str) -> str:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from comanda.operators.messages import first_in_log_order, usable_orders
 from comanda.schema import LOG_ORDER, STORE_COLUMNS, STORE_SCHEMA
-from comanda.sources.store import table_exists
+from comanda.sources.tables import table_exists
 from comanda.sources.tables import stream_table
 from comanda.streaming.runner import start_foreach_batch
 

@@ -1,87 +1,135 @@
-"""The order pipeline: one micro-batch stream over both order topics.
-
-Every micro-batch
-
-1. quarantines messages that can never be used, with their raw payload,
-2. keeps usable completion messages,
-3. enters orders into the order log,
-4. renews the live figures, when the pipeline keeps them.
-
-The orders table that the pipeline starts from is read in place and never
-written; what the topics bring lies beside it, and reading puts both together:
-an order already stored keeps its stored row, and a completion counts whether
-it was read before or after its order.  So the result is the same wherever
-batches are cut, and a batch retried after a failure, a restart from the
-checkpoint or a replay of the topic from its first offset adds nothing twice.
+"""The order pipeline: two streaming queries over both order topics.
+
+One reads messages as they are: it quarantines those that can never be used,
+with their raw payload, keeps completion messages and writes their notices.
+The other keeps the state of every order (``order_states``): it puts new
+orders into the store, writes their confirmations and renews the live figures.
+
+Every micro-batch owns a part of each table it writes, and replaces that part
+when it is run again, so retries and restarts add nothing twice.  The first
+message of an order in log order wins wherever batches are cut, an order
+already stored keeps its stored row, and a completion counts whether it was
+read before or after its order.  A new checkpoint makes a new run, which knows
+the orders and completions of the runs before it and can replay the topics.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda.functions.text import completion_message, confirmation_message
-from comanda.operators.keys import drop_known_keys
 from comanda.operators.lifecycle import apply_completions
 from comanda.operators.messages import classify_completions, quarantine_messages
-from comanda.schema import COMPLETION_SCHEMA, MESSAGE_KEY, QUARANTINE_SCHEMA, STORE_COLUMNS
-from comanda.sources.outputs import KeyedTable
-from comanda.sources.store import OrderStore
+from comanda.schema import COMPLETION_SCHEMA, LOG_ORDER, NOTICE_SCHEMA, QUARANTINE_SCHEMA
+from comanda.sources.outputs import BatchTable, rewrite
+from comanda.sources.store import StreamedOrderStore
+from comanda.sources.tables import table_exists
 from comanda.streaming.live_figures import LiveFigures
-from comanda.streaming.order_log import OrderLog
-from comanda.streaming.runner import start_foreach_batch
+from comanda.streaming.order_states import order_changes, order_states, signed_orders
+from comanda.streaming.runner import Queries, rocksdb_state, run_of, start_foreach_batch
 
 
 class OrderPipeline:
-    """The pipeline's tables under ``area``, beside the orders of ``store``."""
+    """Keeps ``store`` up to date, and side tables under ``area``."""
 
-    def __init__(self, area: str, store: OrderStore, figures: LiveFigures | None = None):
+    def __init__(self, area: str, store: StreamedOrderStore, figures: LiveFigures | None = None):
         area = area.rstrip("/")
         self.store = store
-        self.log = OrderLog(f"{area}/order_log")
-        self.completions = KeyedTable(f"{area}/completions", COMPLETION_SCHEMA,
-                                      ["kafka_partition", "kafka_offset"])
-        self.quarantine = KeyedTable(f"{area}/quarantine", QUARANTINE_SCHEMA, MESSAGE_KEY)
+        self.completions = BatchTable(f"{area}/completions", COMPLETION_SCHEMA)
+        self.quarantined = BatchTable(f"{area}/quarantine", QUARANTINE_SCHEMA)
+        self.outbox = BatchTable(f"{area}/outbox", NOTICE_SCHEMA)
+        self.changes = f"{area}/changes"
         self.figures = figures
 
-    def prepare(self, spark: SparkSession) -> None:
+    def prepare(self, spark: SparkSession, checkpoint: str) -> str:
+        """Create missing tables, and return the checkpoint's run."""
         self.store.create(spark)
-        for table in (self.log, self.completions, self.quarantine):
+        for table in (self.completions, self.quarantined, self.outbox):
             table.ensure(spark)
-        if self.figures is not None:
-            self.figures.initialize(spark, self.store.scan(spark))
+        if self.figures is not None and not table_exists(spark, f"{checkpoint}/run"):
+            self.figures.initialize(spark, self.current_orders(spark))
+        return run_of(spark, checkpoint)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    def keep_messages(self, run: str, batch: DataFrame, batch_id: int) -> None:
+        """Write a micro-batch's unusable messages, completions and completion notices."""
+        part = f"{run}-messages-{batch_id}"
         batch.persist()
         try:
-            self.quarantine.append_once(spark, quarantine_messages(batch))
-            done = classify_completions(batch).where("usable")
-            self.completions.append_once(spark, done.select(*COMPLETION_SCHEMA.names).distinct())
-            self.log.process(batch, batch_id)
-            if self.figures is not None:
-                self.figures.renew(spark, self.store.scan(spark), self.log.orders(spark),
-                                   self.completed_ids(spark))
+            self.quarantined.write(quarantine_messages(batch), part)
+            done = (classify_completions(batch).where("usable").withColumn("run", F.lit(run))
+                    .select(*COMPLETION_SCHEMA.names).distinct())
+            self.completions.write(done, part)
+            place = [F.col("kafka_partition"), F.col("kafka_offset").alias("source_offset")]
+            self.outbox.write(done.select(
+                F.concat_ws(":", F.lit("completed"), "kafka_partition", "kafka_offset").alias("notice_id"),
+                F.lit("completed").alias("kind"), "order_id", "broker_ts", *place,
+                F.col("email_id").alias("email"),
+                completion_message(F.col("order_id")).alias("message")), part)
         finally:
             batch.unpersist()
 
+    def keep_orders(self, run: str, states: DataFrame, batch_id: int) -> None:
+        """Write the orders that a micro-batch brings, given the states of those it names."""
+        spark = states.sparkSession
+        states = states.persist()
+        batch = states.agg(F.max("batch")).first()[0]  # tells Spark how small the batch is, too
+        try:
+            if batch is not None:
+                self._keep_orders(spark, run, states, batch, f"{run}-orders-{batch_id}")
+        finally:
+            states.unpersist()
+
+    def _keep_orders(self, spark, run, states, batch, part) -> None:
+        others = F.col("run") != run
+        before = (F.col("run") == run) & (F.col("batch") < F.lit(batch))
+        late = states.where("placed < batch and order.batch = batch")
+        replaced = self.store.first_versions(spark, only=late, condition=before, stored=False)
+        if late.isEmpty():
+            replaced = replaced.limit(0)
+        done = self.completions.read(spark).where(others).select(F.col("order_id").alias("id")).distinct()
+        held = self.store.first_versions(spark, only=states, condition=F.col("run").isNull() | others)
+        # Written once, the changes are read for every table below.
+        rewrite(order_changes(states, held, replaced, done.join(states.select("id"), "id", "left_semi")),
+                f"{self.changes}/{part}")
+        changes = spark.read.parquet(f"{self.changes}/{part}")
+        if self.figures is not None:
+            earlier = self.store.first_versions(spark, condition=F.col("run").isNull() | others | before)
+            self.figures.renew(spark, signed_orders(changes), batch, earlier.drop(*LOG_ORDER))
+        place = [F.struct(*(F.col(f"{side}.{c}") for c in LOG_ORDER)) for side in ("before", "after")]
+        entered = changes.where(F.col("before").isNull() | (place[0] != place[1])).select("id")
+        self.store.parts.write(states.join(entered, "id", "left_semi").select(
+            "id", "order.*", F.lit(run).alias("run")), part)
+        orders = self.store.parts.read(spark, part)
+        self.outbox.write(orders.select(
+            F.concat_ws(":", F.lit("confirmed"), "id").alias("notice_id"),
+            F.lit("confirmed").alias("kind"), F.col("id").alias("order_id"), "broker_ts",
+            "kafka_partition", F.col("kafka_offset").alias("source_offset"), "email",
+            confirmation_message(F.col("username"), F.col("id")).alias("message")), part)
+
     def start(self, spark: SparkSession, events: DataFrame, checkpoint: str,
-              trigger: dict | None = None):
+              trigger: dict | None = None) -> Queries:
         """Start the pipeline on a stream of ``order_events`` rows."""
-        self.prepare(spark)
-        return start_foreach_batch(events, self.process, checkpoint, trigger)
+        run = self.prepare(spark, checkpoint)
+        with rocksdb_state(spark):
+            orders = start_foreach_batch(order_states(events), functools.partial(self.keep_orders, run),
+                                         f"{checkpoint}/orders", trigger, output_mode="update")
+        return Queries([orders, start_foreach_batch(events, functools.partial(self.keep_messages, run),
+                                                    f"{checkpoint}/messages", trigger)])
 
     # What the pipeline has so far.
     def completed_ids(self, spark: SparkSession) -> DataFrame:
         return self.completions.read(spark).select(F.col("order_id").alias("id")).distinct()
 
-    def new_orders(self, spark: SparkSession) -> DataFrame:
-        """The orders that the topics brought, with their place in the log."""
-        return drop_known_keys(self.log.orders(spark), self.store.scan(spark), ["id"])
+    def quarantine(self, spark: SparkSession) -> DataFrame:
+        """Each unusable message once, however often it was read."""
+        return self.quarantined.read(spark).distinct()
 
     def orders(self, spark: SparkSession) -> DataFrame:
         """All orders as they were placed."""
-        return self.store.scan(spark).unionByName(self.new_orders(spark).select(*STORE_COLUMNS))
+        return self.store.scan(spark)
 
     def current_orders(self, spark: SparkSession) -> DataFrame:
         """All orders, with every completion applied."""
@@ -90,17 +138,15 @@ class OrderPipeline:
     def notices(self, spark: SparkSession) -> DataFrame:
         """The customer outbox: a notice for each new order and each completion message.
 
-        ``kind``, ``order_id``, ``kafka_partition`` and ``source_offset`` name a
-        notice; a mailer keeps those it has sent and leaves them out.
+        The outbox may hold a notice again, when its message was read again or
+        an earlier one turned up, but always under the same ``notice_id``: a
+        mailer that follows it leaves out those it has sent.
         """
-        place = [F.col("kafka_partition"), F.col("kafka_offset").alias("source_offset")]
-        confirmed = self.new_orders(spark).select(
-            F.lit("confirmed").alias("kind"), F.col("id").alias("order_id"), *place, "email",
-            confirmation_message(F.col("username"), F.col("id")).alias("message"))
-        completed = self.completions.read(spark).select(
-            F.lit("completed").alias("kind"), "order_id", *place, F.col("email_id").alias("email"),
-            completion_message(F.col("order_id")).alias("message"))
-        return confirmed.unionByName(completed)
+        place = ["broker_ts", "kafka_partition", "source_offset"]
+        rest = [c for c in NOTICE_SCHEMA.names if c not in ("notice_id", *place)]
+        return (self.outbox.read(spark).groupBy("notice_id")
+                .agg(F.min(F.struct(*place, *rest)).alias("first"))
+                .select(*(f"first.{c}" for c in ("kind", "order_id", *place[1:], "email", "message"))))
 
 
 # Reference SQL (DuckDB) for what the pipeline leaves behind once it has read

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 from typing import Callable
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from comanda.sources.outputs import rewrite
+from comanda.sources.tables import table_exists
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -38,8 +40,8 @@ def rocksdb_state(spark: SparkSession):
 
 def start_foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None],
                         checkpoint: str, trigger: dict | None = None,
-                        name: str | None = None) -> StreamingQuery:
-    writer = (stream.writeStream.foreachBatch(handler)
+                        name: str | None = None, output_mode: str = "append") -> StreamingQuery:
+    writer = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
               .trigger(**(trigger or {"availableNow": True})))
     if name:
@@ -80,7 +82,33 @@ def preview_stream(stream: DataFrame, sink: str = "console", name: str | None =
     return writer.start()
 
 
-def run_to_end(query: StreamingQuery) -> None:
+def run_of(spark: SparkSession, checkpoint: str) -> str:
+    """The name of the run that a checkpoint belongs to; it is kept beside the checkpoint's files."""
+    path = f"{checkpoint}/run"
+    if not table_exists(spark, path):
+        spark.createDataFrame([(uuid.uuid4().hex,)], "run string").coalesce(1).write.parquet(path)
+    return spark.read.parquet(path).first().run
+
+
+class Queries:
+    """Streaming queries that run side by side."""
+
+    def __init__(self, queries: list[StreamingQuery]):
+        self.queries = queries
+
+    def awaitTermination(self) -> None:
+        for query in self.queries:
+            query.awaitTermination()
+
+    def exception(self) -> Exception | None:
+        return next((e for q in self.queries if (e := q.exception()) is not None), None)
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+
+def run_to_end(query: StreamingQuery | Queries) -> None:
     """Wait for an ``availableNow`` query to drain its source and stop."""
     query.awaitTermination()
     if query.exception() is not None:

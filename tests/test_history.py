@@ -80,7 +80,9 @@ def test_forms_sent_twice(spark):
 def test_demand_by_weekday_counts_quiet_days(spark):
     orders = stored_orders(spark, [("1", "a", at(9, 5, day=2), 0), ("2", "a", at(9, 14, day=2), 0),
                                    ("3", "a", at(12, 0, day=9), 0)])
-    got = {(r.weekday, r.start): r.avg_orders
-           for r in intervals.weekday_demand_profile(orders).collect()}
+    profile = intervals.weekday_demand_profile(orders)
+    assert profile.columns == ["weekday", "time_of_day", "num_days", "num_orders", "avg_orders"]
+    got = {(r[0], r[1]): tuple(r[2:]) for r in profile.collect()}
     assert len(got) == 7 * 96
-    assert {k: v for k, v in got.items() if v} == {(1, "09:00"): 1.0, (1, "12:00"): 0.5}
+    assert {k: v for k, v in got.items() if v[1]} == {(1, "09:00"): (2, 2, 1.0), (1, "12:00"): (2, 1, 0.5)}
+    assert {k[0]: v[0] for k, v in got.items()} == {1: 2, 2: 1, 3: 1, 4: 1, 5: 1, 6: 1, 7: 1}

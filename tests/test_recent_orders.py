@@ -20,17 +20,25 @@ def confirmed(spark, rows):
 
 def test_late_orders_are_passed_on_and_recent_copies_are_not(spark, tmp_path):
     recent = RecentOrders(f"{tmp_path}/orders")
-    spark.createDataFrame([], "batch long").write.parquet(recent.location)
+    recent.table.ensure(spark)
     batches = [[("new", "2025-06-01 10:00:00"), ("new", "2025-06-01 10:00:00")],
                [("late", "2025-05-01 10:00:00"), ("new", "2025-06-01 10:00:00"), ("no time", None)],
                [("later", "2025-05-02 10:00:00"), ("no time", None), ("new", "2025-06-01 10:00:00")],
                [("last", "2025-06-02 10:00:00"), ("new", "2025-06-01 10:00:00")]]
     for number, rows in enumerate(batches):
-        recent.process(confirmed(spark, rows), number)
-        recent.process(confirmed(spark, rows), number)  # a retry
+        recent.process("run", confirmed(spark, rows), number)
+        recent.process("run", confirmed(spark, rows), number)  # a retry
     assert sorted(r.id for r in recent.read(spark).collect()) == ["last", "late", "later", "new", "no time"]
 
 
+def test_a_new_checkpoint_loses_no_orders(spark, tmp_path):
+    recent = RecentOrders(f"{tmp_path}/orders")
+    recent.table.ensure(spark)
+    for run, ids in (("first", "ab"), ("second", "bcd")):
+        recent.process(run, confirmed(spark, [(i, "2025-06-01 10:00:00") for i in ids]), 0)
+    assert sorted(r.id for r in recent.read(spark).collect()) == ["a", "b", "c", "d"]
+
+
 def test_only_whole_json_objects_are_payloads(spark):
     texts = {'{"id":"a"}': True, ' {"id":"a}b"} ': True, '{"id":"a","x":{"y":1},"z":2}': True,
              "{'id':'b'}": False, '{"id":"a"} trailing': False, '{"id":"e"}{"id":"f"}': False,

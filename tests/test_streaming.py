@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from comanda.operators import lifecycle, messages
 from comanda.schema import EVENT_SCHEMA
 from comanda.sources import tables
-from comanda.sources.store import OrderStore
+from comanda.sources.store import StreamedOrderStore
 from comanda.streaming import monitors
 from comanda.streaming.order_log import OrderLog
+from comanda.streaming.order_states import order_states
 from comanda.streaming.pipeline import OrderPipeline
 from comanda.streaming.runner import run_to_end, start_complete
 
@@ -52,11 +53,19 @@ def base(spark):
 
 
 def new_pipeline(spark, area, stored, figures=None):
-    store = OrderStore(f"{area}/orders")
+    store = StreamedOrderStore(f"{area}/orders")
     store.restore(stored)
     return OrderPipeline(area, store, figures)
 
 
+def run_batch(p, spark, events, checkpoint, batch_id=0):
+    """A micro-batch as a new query runs it; run again, it has the same time."""
+    run = p.prepare(spark, checkpoint)
+    at = F.timestamp_seconds(F.lit(4_000_000_000 + batch_id))
+    p.keep_messages(run, events, batch_id)
+    p.keep_orders(run, order_states(events, at), batch_id)
+
+
 def test_pipeline_in_batches_equals_batch_result(spark, base, scratch):
     d, stored, events = base
     split_dump(f"{d}/order_events.parquet", f"{scratch}/topic", parts=5)
@@ -68,7 +77,7 @@ def test_pipeline_in_batches_equals_batch_result(spark, base, scratch):
     expected = lifecycle.apply_completions(ingested, lifecycle.completed_ids(events))
     assert store_rows(p.current_orders(spark)) == store_rows(expected)
     bad = messages.quarantine_messages(events).select("topic", "kafka_partition", "kafka_offset")
-    assert store_rows(p.quarantine.read(spark).select(*bad.columns)) == store_rows(bad)
+    assert store_rows(p.quarantine(spark).select(*bad.columns)) == store_rows(bad)
     n_new = ingested.count() - stored.count()
     n_done = messages.decode_completions(messages.distinct_messages(events)).count()
     assert p.notices(spark).count() == n_new + n_done
@@ -84,14 +93,14 @@ def test_restart_and_replay_add_nothing_twice(spark, base, scratch):
     split_dump(f"{d}/order_events.parquet", topic, parts=6)
     run_to_end(p.start(spark, event_stream(spark, topic), f"{scratch}/ck"))
     after_restart = store_rows(p.orders(spark))
-    quarantined = p.quarantine.read(spark).count()
+    quarantined = p.quarantine(spark).count()
     outbox = p.notices(spark).count()
     assert stored.count() <= first_part <= len(after_restart)
     assert after_restart == store_rows(messages.ingest_orders(stored, events))
 
     run_to_end(p.start(spark, event_stream(spark, topic), f"{scratch}/replay"))
     assert store_rows(p.orders(spark)) == after_restart
-    assert p.quarantine.read(spark).count() == quarantined
+    assert p.quarantine(spark).count() == quarantined
     assert p.notices(spark).count() == outbox
     ids = p.orders(spark).groupBy("id").count().filter("count > 1")
     assert ids.count() == 0
@@ -100,12 +109,11 @@ def test_restart_and_replay_add_nothing_twice(spark, base, scratch):
 def test_a_retried_batch_changes_nothing(spark, base, scratch):
     _, stored, events = base
     p = new_pipeline(spark, f"{scratch}/area", stored)
-    p.prepare(spark)
-    p.process(events, 0)
-    once = (store_rows(p.orders(spark)), p.quarantine.read(spark).count(),
+    run_batch(p, spark, events, f"{scratch}/ck")
+    once = (store_rows(p.orders(spark)), p.quarantine(spark).count(),
             p.notices(spark).count(), p.completions.read(spark).count())
-    p.process(events, 0)
-    twice = (store_rows(p.orders(spark)), p.quarantine.read(spark).count(),
+    run_batch(p, spark, events, f"{scratch}/ck")
+    twice = (store_rows(p.orders(spark)), p.quarantine(spark).count(),
              p.notices(spark).count(), p.completions.read(spark).count())
     assert once == twice
 
@@ -207,7 +215,7 @@ def test_made_up_stream_cases(spark, scratch):
     legacy = got["legacy"]
     assert (legacy.username, str(legacy.cost), legacy.order_completed) == ("Old", "12.50", None)
     assert legacy.time == dt.datetime(2025, 5, 1, 9, 30, 0, 250000)
-    bad = {r.kafka_offset for r in p.quarantine.read(spark).collect()}
+    bad = {r.kafka_offset for r in p.quarantine(spark).collect()}
     assert bad == {3, 4, 5, 6, 7}
     notices = p.notices(spark).collect()
     assert sorted((r.kind, r.order_id) for r in notices) == [
@@ -297,10 +305,9 @@ def test_a_retried_batch_keeps_its_figures(spark, base, scratch):
     _, stored, events = base
     figures = LiveFigures(f"{scratch}/figures")
     p = new_pipeline(spark, f"{scratch}/area", stored, figures)
-    p.prepare(spark)
-    p.process(events, 0)
+    run_batch(p, spark, events, f"{scratch}/ck")
     once = sorted_rows(figures.totals(spark))
-    p.process(events, 0)
+    run_batch(p, spark, events, f"{scratch}/ck")
     assert sorted_rows(figures.totals(spark)) == once
     assert once == sorted_rows(metrics.order_totals(p.current_orders(spark)))
 
@@ -336,7 +343,7 @@ def test_live_figures_continue_after_a_restart_and_under_a_new_checkpoint(spark,
     d, stored, events = base
     day = orders.latest_order_day(stored)
     topic = f"{scratch}/topic"
-    store = OrderStore(f"{d}/food_orders.parquet")
+    store = StreamedOrderStore(f"{scratch}/orders", base=f"{d}/food_orders.parquet")
     for parts, checkpoint in ((2, "ck"), (3, "ck"), (5, "new")):
         split_dump(f"{d}/order_events.parquet", topic, parts=5, only_first=parts)
         figures = LiveFigures(f"{scratch}/figures", day)
@@ -355,12 +362,12 @@ def test_figures_half_written_are_not_read(spark, base, scratch):
     day = orders.latest_order_day(stored)
     figures = LiveFigures(f"{scratch}/figures", day)
     p = new_pipeline(spark, f"{scratch}/area", stored, figures)
-    p.prepare(spark)
+    p.prepare(spark, f"{scratch}/ck")
     # What a batch leaves that fails after its KPI row and before its totals.
     figures.kpi_row(spark).selectExpr("999 as total_orders").write.parquet(
         f"{scratch}/figures/odd/kpis")
     assert sorted_rows(figures.kpi_row(spark)) == sorted_rows(metrics.daily_kpis(stored, day))
-    p.process(events, 0)
+    run_batch(p, spark, events, f"{scratch}/ck")
     assert (sorted_rows(figures.kpi_row(spark))
             == sorted_rows(metrics.daily_kpis(p.current_orders(spark), day)))
 
@@ -393,10 +400,12 @@ def test_earlier_messages_in_later_batches_win(spark, scratch, broadcast):
         assert {(r.food, r.num_orders) for r in figures.food_counts(spark).collect()} == {
             ("taco", 1), ("food 10", 1)}
 
+        log = OrderLog(f"{scratch}/log")
+        run_to_end(log.start(spark, event_stream(spark, topic), f"{scratch}/log_ck"))
         results = {}
         for name in ("running_totals", "stream_orders_by_food", "stream_orders_by_interval"):
             out = f"{scratch}/{name}"
-            run_to_end(start_complete(getattr(monitors, name)(p.log.stream(spark)), out, f"{out}_ck"))
+            run_to_end(start_complete(getattr(monitors, name)(log.stream(spark)), out, f"{out}_ck"))
             results[name] = sorted_rows(spark.read.parquet(out))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
