@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comanda.sources.workspace import ensure_checkpoint_dir
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, of all linked nodes.
@@ -14,6 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     with links between roots.  Every root of a round has taken in a neighbour,
     so the number of roots at least halves and few rounds are needed.
     """
+    ensure_checkpoint_dir(links.sparkSession)
     links = _between(links).checkpoint()
     found = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     found = found.withColumn("component", F.col("node"))
@@ -33,12 +36,14 @@ def _between(links: DataFrame) -> DataFrame:
 
 def _roots(parents: DataFrame) -> DataFrame:
     """Follow ``root`` of each ``a`` until it leads to itself, twice as far each time."""
-    parents = parents.checkpoint()
-    while True:
-        further = _renamed(parents, "root", parents).checkpoint()
-        if further.select(F.sum("root")).first() == parents.select(F.sum("root")).first():
-            return parents
-        parents = further
+    parents, moved = parents.checkpoint(), True
+    while moved:
+        names = parents.select(F.col("a").alias("root"), F.col("root").alias("_next"))
+        further = parents.join(names, "root", "left").select(
+            "a", F.coalesce("_next", "root").alias("root"),
+            F.coalesce(F.col("_next") != F.col("root"), F.lit(False)).alias("moved")).checkpoint()
+        moved, parents = not further.where("moved").isEmpty(), further.drop("moved")
+    return parents
 
 
 def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from comanda.llm.arrays import text_slices
 from comanda.llm.words import IN_WORD, Words, mixed, per_text
+from comanda.sources.workspace import ensure_checkpoint_dir
 
 # Classes of bytes; each symbol and mark class holds what junk overuses.
 CLASSES = ["a-z", "A-Z", "0-9", "space", "line end", "stop", "quote", "symbol", "other mark",
@@ -104,6 +105,7 @@ class References:
     """
 
     def __init__(self, counts: DataFrame):
+        ensure_checkpoint_dir(counts.sparkSession)
         counts = counts.checkpoint()  # used three times, and costs a pass over all texts
         largest = counts.where("code = 0 and lang <> ''").orderBy(F.desc("n"), "lang").limit(LANGUAGES)
         counts = counts.join(F.broadcast(largest.select("lang")), "lang")

@@ -223,6 +223,7 @@ def near_words(words: DataFrame) -> DataFrame:
              .otherwise(F.transform(every("visitors"), lambda i: F.array(own("words"), i))))
     return (dealt.join(crowds, "trie").select("trie", F.explode(parts).alias("part"), "visits",
                                               "word", "n")
+            .repartition("trie", "part")  # or all parts of a trie would stay in one task
             .groupBy("trie", "part")
             .applyInPandas(_search, "word string, n_near long, form_n long, form string")
             .groupBy("word").agg(F.sum("n_near").alias("n_near"),

@@ -108,9 +108,16 @@ class TextEncoder:
         for start, end in itertools.pairwise(cuts.tolist()):
             yield np.append(ids[start:end], np.uint32(self.end_id))
 
+    @functools.cache
+    def _stays_letter(self, letter: str) -> bool:
+        """Whether the tokenizer sees a letter as one, not as a letter and an accent."""
+        normalizer = self.tokenizer.normalizer
+        return (normalizer.normalize_str(letter) if normalizer else letter)[-1:].isalpha()
+
     def _learn_words(self, words: list[str]) -> None:
         letters = [word.rstrip(string.punctuation) for word in words]
-        letters = [x if x.isalpha() else word for x, word in zip(letters, words)]
+        letters = [x if x.isalpha() and self._stays_letter(x[-1]) else word
+                   for x, word in zip(letters, words)]
         marks = [word[len(x):] for x, word in zip(letters, words)]
         codes, new = self.parts.of(letters + marks)
         if new:
