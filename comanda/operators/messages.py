@@ -65,8 +65,12 @@ def computed_once(df: DataFrame, columns: list) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*columns))))
 
 
-def classify_confirmed(events: DataFrame) -> DataFrame:
-    """Confirmed messages decoded, with ``has_id``, ``usable`` and ``reason``."""
+def classify_confirmed(events: DataFrame, select=computed_once) -> DataFrame:
+    """Confirmed messages decoded, with ``has_id``, ``usable`` and ``reason``.
+
+    ``select`` puts the columns together.  ``DataFrame.select`` is faster where
+    few of them are read afterwards.
+    """
     parsed = (route_events(events, CONFIRMED_TOPIC)
               .select(*MESSAGE_KEY, "broker_ts",
                       payload_text(F.col("value")).alias("payload"))
@@ -80,13 +84,13 @@ def classify_confirmed(events: DataFrame) -> DataFrame:
               .when(~obj, "not a JSON object")
               .when(~has_id, "missing or empty id")
               .when(~short, "text longer than the store allows"))
-    return computed_once(parsed, [
+    return select(parsed, [
         *MESSAGE_KEY, "broker_ts", "payload",
         *[c.alias(n) for n, c in fields.items()],
         has_id.alias("has_id"), (has_id & short).alias("usable"), reason.alias("reason")])
 
 
-def classify_completions(events: DataFrame) -> DataFrame:
+def classify_completions(events: DataFrame, select=computed_once) -> DataFrame:
     """Completion messages decoded, with ``usable`` and ``reason``."""
     parsed = (route_events(events, COMPLETED_TOPIC)
               .select(*MESSAGE_KEY, "broker_ts",
@@ -98,10 +102,10 @@ def classify_completions(events: DataFrame) -> DataFrame:
     reason = (F.when(~non_empty(F.col("payload")), "empty payload")
               .when(~obj, "not a JSON object")
               .when(~usable, "missing or empty order_id"))
-    return computed_once(parsed, [*MESSAGE_KEY, "broker_ts", "payload",
-                                   fields["order_id"].alias("order_id"),
-                                   fields["email_id"].alias("email_id"),
-                                   usable.alias("usable"), reason.alias("reason")])
+    return select(parsed, [*MESSAGE_KEY, "broker_ts", "payload",
+                           fields["order_id"].alias("order_id"),
+                           fields["email_id"].alias("email_id"),
+                           usable.alias("usable"), reason.alias("reason")])
 
 
 def decode_orders(events: DataFrame) -> DataFrame:
@@ -182,8 +186,8 @@ def check_constraints(events: DataFrame, stored: DataFrame) -> DataFrame:
 
 def quarantine_messages(events: DataFrame) -> DataFrame:
     """Every distinct message that can never be stored, with its raw payload."""
-    bad_orders = classify_confirmed(events).filter(~F.col("usable"))
-    bad_completions = classify_completions(events).filter(~F.col("usable"))
+    bad_orders = classify_confirmed(events, DataFrame.select).filter(~F.col("usable"))
+    bad_completions = classify_completions(events, DataFrame.select).filter(~F.col("usable"))
     cols = [*MESSAGE_KEY, "payload", "reason"]
     return bad_orders.select(*cols).unionByName(bad_completions.select(*cols)).distinct()
 
