@@ -87,10 +87,9 @@ def document_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well a model of the trusted documents predicts each document."""
     documents = _table(spark, tables_dir, "documents")
     trusted = quality_model.trusted_documents(_table(spark, tables_dir, "labels"))
-    classifier = quality_model.QualityClassifier(documents, trusted)
-    scored = documents.select("doc_id", "lang", classifier.perplexity().alias("perplexity"))
-    return (scored.withColumn("perplexity_limit", classifier.limit())
-            .withColumn("kept", F.col("perplexity") <= F.col("perplexity_limit")))
+    judged = quality_model.judge(documents, trusted, new_area(spark, "quality-model"), ["doc_id", "lang"])
+    return judged.select("document.*", "perplexity", "perplexity_limit",
+                         (F.col("perplexity") <= F.col("perplexity_limit")).alias("kept"))
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,164 +1,269 @@
 """Quality classifier: how well a language model of trusted text predicts a document.
 
-The model is an interpolated, modified Kneser-Ney model of four-symbol runs.
-Symbols are classes of UTF-8 bytes, so any text can be scored, and the counts
-have at most SYMBOLS**4 entries however large the corpus: they are summed by
-Spark over all trusted text, and the finished table is small enough to send
-to every task.
+The model is an interpolated, modified Kneser-Ney model of runs of ORDER bytes,
+with every byte value told apart.  Its counts form tables that grow with the
+trusted text.  Nothing of them passes through the driver: a slice of documents
+asks for the runs that it holds, a join finds their weights, and the slice is
+scored with these alone.
+
+The probability of a byte is a product.  Each run that ends in it adds a factor
+``step`` if the model knows it, and each run before it a factor ``back``, the
+share that is left to shorter runs.  So unknown runs need no rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from comanda.llm.arrays import text_bytes, text_slices
 
-SYMBOLS = 48
-ORDER = 4
+ORDER = 5
+SLICE_BYTES = 16_000_000
 SHORT_BYTES = 32
 HELD_SHARE, MARGIN, LEAST_TEXTS = 0.99, 0.3, 30
-# Language tags come from a short list; those of the most texts get limits.
-LANGUAGES = 500
-
-# Letters a-z, then A-Z as one, digits, space, line end, and groups of marks;
-# the bytes of other letters share the rest.
-_SYMBOL = np.full(256, 34)
-_SYMBOL[97:123] = np.arange(26)
-for _number, _bytes in enumerate([b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t", b"\r\n",
-                                  b".", b",", b"\"'();:-?", b"#*$%&|<>!"], 26):
-    _SYMBOL[list(_bytes)] = _number
-_SYMBOL[128:] = 35 + np.arange(128) % 13
 
 
 def _runs(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
-    """All runs of ORDER symbols within a text, as one number each, and how
-    many there are before each text, with the total."""
+    """The run of ORDER bytes that ends in each byte, as one number, and where
+    each text starts, with the end.  Zeros stand before a text."""
     data, offsets = text_bytes(texts)
-    symbols, size = _SYMBOL[data], max(0, len(data) - ORDER + 1)
-    runs = np.zeros(size, np.int64)
-    for i in range(ORDER):
-        runs = runs * SYMBOLS + symbols[i:i + size]
-    last = np.repeat(offsets[1:], np.diff(offsets))[:size]
-    counts = np.maximum(np.diff(offsets) - ORDER + 1, 0)
-    return runs[np.arange(size) + ORDER <= last], np.append(0, np.cumsum(counts))
-
-
-def count_runs(texts: DataFrame) -> DataFrame:
-    """``run`` and ``n`` over the column ``text``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS**ORDER, np.int32)
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                runs, n = np.unique(_runs(part)[0], return_counts=True)
-                total[runs] += n
-        runs = np.flatnonzero(total)
-        yield pa.record_batch({"run": runs, "n": total[runs].astype(np.int64)})
+    place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
+    runs = data.astype(np.int64)
+    for i in range(1, min(ORDER, len(data))):
+        runs[i:] += np.where(place[i:] >= i, data[:-i], 0).astype(np.int64) << (8 * i)
+    return runs, offsets
 
-    return texts.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(
-        F.sum("n").alias("n"))
 
+def _distinct_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs of all texts and how often each occurs."""
+    parts = [np.unique(_runs(part)[0], return_counts=True) for part in text_slices(texts)]
+    runs, at = np.unique(np.concatenate([np.empty(0, np.int64), *(p[0] for p in parts)]),
+                         return_inverse=True)
+    counts = np.concatenate([np.empty(0, np.int64), *(p[1] for p in parts)])
+    return runs, np.bincount(at, counts, len(runs)).astype(np.int64)
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Probability of the last symbol after those before it, for every run.
 
-    ``counts`` has an axis for each symbol of a run.  Shorter runs count the
-    symbols seen before them, not how often they occur.
-    """
-    symbols = counts.shape[-1]
-    if counts.ndim > 1:
-        shorter = kneser_ney((counts > 0).sum(axis=0))
-    else:
-        shorter = np.full(symbols, 1 / symbols, np.float32)
-    n = [max(1, int((counts == i).sum())) for i in range(1, 5)]
-    share = n[0] / (n[0] + 2 * n[1])
-    discounts = np.array([0] + [min(max(i - (i + 1) * share * n[i] / n[i - 1], 0.05), i)
-                                for i in (1, 2, 3)], np.float32)
-    discount = discounts[np.minimum(counts, 3)]
-    total = counts.sum(axis=-1, keepdims=True).astype(np.float32)
-    left = np.where(total > 0, discount.sum(axis=-1, keepdims=True) / np.maximum(total, 1), 1)
-    return ((counts - discount) / np.maximum(total, 1) + left * shorter).astype(np.float32)
+def _keys(runs: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """For runs of ORDER bytes, the keys of all runs that end with them, from
+    one byte on, and of the runs before their last byte, from none on."""
+    def key(size: int, values: np.ndarray) -> np.ndarray:
+        return (values & (256**size - 1)) + size * 256**ORDER
 
+    return ([key(size, runs) for size in range(1, ORDER + 1)],
+            [key(size, runs >> 8) for size in range(ORDER)])
 
-class TextModel(NamedTuple):
-    """Bits that each run costs, and their mean over the trusted text."""
 
-    bits: np.ndarray
-    mean: float
+def _packed(rows: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema,
+                           options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(rows)
+    return sink.getvalue().to_pybytes()
 
 
-def train(trusted: DataFrame) -> TextModel:
-    """A model of all texts in ``trusted``."""
-    found = count_runs(trusted).toArrow()
-    counts = np.zeros(SYMBOLS**ORDER, np.int64)
-    counts[found["run"].to_numpy()] = found["n"].to_numpy()
-    probability = kneser_ney(counts.reshape((SYMBOLS,) * ORDER)).ravel()
-    bits = -np.log2(probability, out=probability)
-    return TextModel(bits.astype(np.float16), float(bits @ counts / max(1, counts.sum())))
+def _unpacked(data: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(data.as_buffer()).read_next_batch()
 
 
-def perplexity(spark: SparkSession, model: TextModel) -> Column:
-    """Perplexity of the column ``text`` per byte, over the whole text.
+def _in_slices(documents: DataFrame) -> DataFrame:
+    """``slice``, its ``doc_ids`` and its ``rows``, compressed, of about
+    SLICE_BYTES of text each.  Final once written."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            first = 0
+            for part in text_slices(batch["text"], SLICE_BYTES):
+                rows = batch.slice(first, len(part))
+                ids = rows["doc_id"].cast(pa.string()).to_pylist()
+                yield pa.record_batch({"slice": [number], "doc_ids": pa.array([ids], pa.list_(pa.string())),
+                                       "rows": pa.array([_packed(rows)], pa.binary())})
+                first, number = first + len(part), number + 1
+
+    return documents.mapInArrow(cut, "slice long, doc_ids array<string>, rows binary")
+
+
+def _trusted_places(slices: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """The places in each slice of trusted documents: those to learn from, and
+    a fifth that is held out."""
+    ids = trusted_ids.select(F.col("doc_id").cast("string")).distinct()
+    places = slices.select("slice", F.posexplode("doc_ids").alias("place", "doc_id"))
+    held_out = F.crc32(F.col("doc_id").cast("binary")) % 5 == 0
+    return places.join(ids, "doc_id", "left_semi").groupBy("slice").agg(
+        F.collect_list(F.when(~held_out, F.col("place"))).alias("learnt"),
+        F.collect_list(F.when(held_out, F.col("place"))).alias("held_out"))
+
+
+def count_runs(slices: DataFrame) -> DataFrame:
+    """``run`` and ``n`` over the texts of ``rows`` at the places ``learnt``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, places in zip(batch["rows"], batch["learnt"]):
+                runs, n = _distinct_runs(_unpacked(rows)["text"].take(places.values))
+                yield pa.record_batch({"run": runs, "n": n})
 
-    SHORT_BYTES bytes of average text are added, so that a few odd letters
-    don't condemn a very short text; a null or empty one is average.
-    """
-    table = spark.sparkContext.broadcast(model.bits)
+    found = slices.where(F.size("learnt") > 0).select("rows", "learnt")
+    return found.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
 
-    def score(texts: pa.Array) -> pa.Array:
-        means = [np.empty(0)]
-        for part in text_slices(texts):
-            runs, first = _runs(part)
-            total = np.append(0, np.cumsum(table.value[runs], dtype=np.float64))
-            bits = total[first[1:]] - total[first[:-1]] + SHORT_BYTES * model.mean
-            means.append(bits / (np.diff(first) + SHORT_BYTES))
-        return pa.array(np.exp2(np.concatenate(means)))
 
-    return F.arrow_udf(score, "double")("text")
+def _discount(row: T.Row | None) -> Column:
+    """What a count ``n`` gives up, from how many runs occur one to four times."""
+    n = [max(1, row[f"n{i}"] if row else 0) for i in range(1, 5)]
+    share = n[0] / (n[0] + 2 * n[1])
+    amounts = [min(max(i - (i + 1) * share * n[i] / n[i - 1], 0.05), i) for i in (1, 2, 3)]
+    return F.element_at(F.array(*map(F.lit, amounts)), F.least("n", F.lit(3)).cast("int"))
 
 
-class QualityClassifier:
-    """Rejects documents that a model of trusted text finds surprising.
+def train(counts: DataFrame, area: str) -> DataFrame:
+    """The model of counted runs of ORDER bytes: ``key``, ``step`` and ``back``,
+    in bits.  Its tables are written under ``area``.
 
-    The limit for a language lies MARGIN bits above what HELD_SHARE of its
-    trusted texts cost, measured on a fifth of them that the model has not
-    seen.  Languages with under LEAST_TEXTS of these use the limit of all.
+    Shorter runs count the bytes seen before them, not how often they occur.
+    Groups of runs that share all but one byte have 256 rows at most.
     """
-
-    def __init__(self, documents: DataFrame, trusted_ids: DataFrame):
-        """Learn from the documents whose ``doc_id`` is in ``trusted_ids``."""
-        self.spark = documents.sparkSession
-        texts = documents.select("doc_id", F.col("lang").cast("string"), "text")
-        held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-        # The ids are hashed in memory; the texts stream past them unsorted.
-        ids = trusted_ids.select("doc_id").distinct().hint("shuffle_hash")
-        self.model = train(texts.where(~held_out).join(ids, "doc_id", "left_semi"))
-        scores = texts.where(held_out).join(ids, "doc_id", "left_semi").select(
-            "lang", perplexity(self.spark, self.model).alias("perplexity"))
-        limits = (scores.rollup("lang").agg(
-            F.grouping("lang").alias("all"), F.count("*").alias("n"),
-            F.percentile_approx("perplexity", HELD_SHARE, 10_000).alias("limit"))
-            .where((F.col("all") == 1) | (F.col("lang").isNotNull() & (F.col("n") >= LEAST_TEXTS)))
-            .orderBy(F.desc("all"), F.desc("n"), "lang").limit(LANGUAGES).collect())
-        self.limits = {r.lang: r.limit * 2**MARGIN for r in limits if r.limit is not None}
-
-    def perplexity(self) -> Column:
-        return perplexity(self.spark, self.model)
-
-    def limit(self) -> Column:
-        """The perplexity up to which a document of ``lang`` is accepted."""
-        everywhere = F.lit(self.limits.get(None, float("inf")))
-        own = [F.lit(x) for lang, limit in self.limits.items() if lang for x in (lang, limit)]
-        return F.coalesce(F.create_map(*own)[F.col("lang").cast("string")], everywhere) if own else everywhere
-
-    def accepted(self, documents: DataFrame) -> DataFrame:
-        """The documents, all columns as they are, without those rejected."""
-        return documents.where(self.perplexity() <= self.limit())
+    spark = counts.sparkSession
+    for size in range(ORDER, 0, -1):
+        counts.write.parquet(f"{area}/counts/size={size}")
+        counts = (spark.read.schema("run long, n long").parquet(f"{area}/counts/size={size}")
+                  .groupBy(F.col("run").bitwiseAND(256**(size - 1) - 1).alias("run"))
+                  .agg(F.count("*").alias("n")))
+    counts = spark.read.schema("run long, n long, size int").parquet(f"{area}/counts")
+    rare = {r.size: r for r in counts.groupBy("size").agg(
+        *(F.count_if(F.col("n") == i).alias(f"n{i}") for i in range(1, 5))).collect()}
+
+    shorter = spark.createDataFrame([(0, 1 / 256)], "suffix long, shorter double")
+    followers = Window.partitionBy("context")
+    for size in range(1, ORDER + 1):
+        level = counts.where(F.col("size") == size).select(
+            "run", "n", F.shiftright("run", 8).alias("context"), _discount(rare.get(size)).alias("less"),
+            F.col("run").bitwiseAND(256**(size - 1) - 1).alias("suffix"))
+        total = F.sum("n").over(followers)
+        level = level.select("run", "context", "suffix", ((F.col("n") - F.col("less")) / total).alias("own"),
+                             (F.sum("less").over(followers) / total).alias("left"))
+        probability = F.col("own") + F.col("left") * F.col("shorter")
+        (level.join(shorter, "suffix").select(
+            "run", "context", "left", probability.alias("probability"),
+            F.log2(probability / F.col("shorter") / F.col("left")).alias("step"))
+         .write.parquet(f"{area}/levels/size={size}"))
+        shorter = spark.read.parquet(f"{area}/levels/size={size}").select(
+            F.col("run").alias("suffix"), F.col("probability").alias("shorter"))
+
+    levels = spark.read.schema("run long, context long, left double, step double, size int").parquet(
+        f"{area}/levels")
+    known = levels.select((F.col("run") + F.col("size") * F.lit(256**ORDER)).alias("key"), "step",
+                          F.lit(0.0).alias("back"))
+    before = levels.groupBy("size", "context").agg(F.log2(F.first("left")).alias("back")).select(
+        (F.col("context") + (F.col("size") - 1) * F.lit(256**ORDER)).alias("key"),
+        F.lit(0.0).alias("step"), "back")
+    return known.unionByName(before).groupBy("key").agg(
+        F.sum("step").cast("float").alias("step"), F.sum("back").cast("float").alias("back"))
+
+
+def _runs_asked_for(slices: DataFrame) -> DataFrame:
+    """``slice`` and ``key`` of every run that scoring the slice looks up."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, rows in zip(batch["slice"], batch["rows"]):
+                ending, before = _keys(_distinct_runs(_unpacked(rows)["text"])[0])
+                keys = np.unique(np.concatenate([np.unique(k) for k in ending + before]))
+                yield pa.record_batch({"slice": np.full(len(keys), number.as_py()), "key": keys})
+
+    return slices.select("slice", "rows").mapInArrow(ask, "slice long, key long")
+
+
+def _text_bits(texts: pa.Array, model: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Bits that each text costs, and its bytes."""
+    model = model.sort_by("key")
+    keys = np.append(model["key"].to_numpy(), np.iinfo(np.int64).max)
+    step, back = (np.append(model[name].to_numpy(), np.float32(0)) for name in ("step", "back"))
+
+    def weights(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(keys, wanted)
+        return np.where(keys[at] == wanted, values[at], 0)
+
+    bits, sizes = [np.empty(0)], [np.empty(0, np.int64)]
+    for part in text_slices(texts):
+        runs, offsets = _runs(part)
+        runs, at = np.unique(runs, return_inverse=True)
+        ending, before = _keys(runs)
+        cost = 8.0 - sum(weights(step, k) for k in ending) - sum(weights(back, k) for k in before)
+        total = np.append(0, np.cumsum(cost[at]))
+        bits.append(total[offsets[1:]] - total[offsets[:-1]])
+        sizes.append(np.diff(offsets))
+    return np.concatenate(bits), np.concatenate(sizes)
+
+
+def _scored(slices: DataFrame, model: DataFrame, document: T.StructType) -> DataFrame:
+    """Every ``document`` with its ``lang``, ``bits``, ``bytes`` and whether it is ``held_out``."""
+    def score(rows: pa.Table, weights: pa.Table) -> pa.Table:
+        found = []
+        for packed, held_out in zip(rows["rows"], rows["held_out"]):
+            batch = _unpacked(packed)
+            bits, sizes = _text_bits(batch["text"], weights)
+            held = np.zeros(len(batch), bool)
+            held[held_out.as_py() or []] = True
+            found.append(pa.table({
+                "document": batch.select(document.names).to_struct_array(),
+                "lang": batch["lang"].cast(pa.string()), "bits": bits, "bytes": sizes, "held_out": held}))
+        return pa.concat_tables(found)
+
+    schema = T.StructType([T.StructField("document", document), T.StructField("lang", T.StringType()),
+                           T.StructField("bits", T.DoubleType()), T.StructField("bytes", T.LongType()),
+                           T.StructField("held_out", T.BooleanType())])
+    weights = _runs_asked_for(slices).join(model, "key")
+    return (slices.select("slice", "rows", "held_out").groupBy("slice")
+            .cogroup(weights.groupBy("slice")).applyInArrow(score, schema))
+
+
+def judge(documents: DataFrame, trusted_ids: DataFrame, area: str,
+          columns: list[str] | None = None) -> DataFrame:
+    """Score all documents with a model of those whose ``doc_id`` is in ``trusted_ids``.
+
+    Returns ``document`` (a struct of the given columns; without them, of all),
+    ``perplexity`` for each byte of the whole text, and ``perplexity_limit``, up
+    to which a document is good.  The limit for a language lies MARGIN bits
+    above what HELD_SHARE of its trusted texts cost, measured on a fifth of them
+    that the model has not seen.  Languages with under LEAST_TEXTS of these, and
+    documents without one, use the limit of all.
+
+    SHORT_BYTES bytes of average text are added, so that a few odd letters don't
+    condemn a very short text; a null or empty one is average.  Without trusted
+    text every document is good.  Tables are written under ``area``.
+    """
+    spark = documents.sparkSession
+    columns = columns or documents.columns
+    document = documents.select(columns).schema
+    needed = list(dict.fromkeys([*columns, "doc_id", "lang", "text"]))
+    _in_slices(documents.select(needed)).write.parquet(f"{area}/slices")
+    slices = spark.read.parquet(f"{area}/slices")
+    _trusted_places(slices, trusted_ids).write.parquet(f"{area}/trusted")
+    slices = slices.select("slice", "rows").join(spark.read.parquet(f"{area}/trusted"), "slice", "left")
+    model = train(count_runs(slices), area)
+    _scored(slices, model, document).write.parquet(f"{area}/scored")
+    scored = spark.read.parquet(f"{area}/scored")
+
+    held_out = scored.where("held_out")
+    mean = held_out.agg(F.sum("bits") / F.nullif(F.sum("bytes"), F.lit(0))).first()[0] or 8.0
+    perplexity = F.pow(F.lit(2.0), (F.col("bits") + SHORT_BYTES * mean) / (F.col("bytes") + SHORT_BYTES))
+    limit = F.percentile_approx(perplexity, HELD_SHARE, 10_000) * 2**MARGIN
+    everywhere = held_out.agg(limit).first()[0] or float("inf")
+    held_out.groupBy("lang").agg(F.count("*").alias("n"), limit.alias("limit")).where(
+        F.col("n") >= LEAST_TEXTS).write.parquet(f"{area}/limits")
+    limits = spark.read.parquet(f"{area}/limits").select("lang", "limit")
+    return scored.join(limits, "lang", "left").select(
+        "document", perplexity.alias("perplexity"),
+        F.coalesce("limit", F.lit(everywhere)).alias("perplexity_limit"))
+
+
+def accepted(judged: DataFrame) -> DataFrame:
+    """The judged documents that are good, with their own columns."""
+    return judged.where("perplexity <= perplexity_limit").select("document.*")
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:

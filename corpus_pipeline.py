@@ -29,8 +29,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     trusted = quality_model.trusted_documents(labels)
-    accepted = quality_model.QualityClassifier(docs, trusted).accepted(docs)
-    return accepted.withColumn(ROW_ID, F.monotonically_increasing_id())
+    judged = quality_model.judge(docs, trusted, new_area(spark, "quality-model"))
+    return quality_model.accepted(judged).withColumn(ROW_ID, F.monotonically_increasing_id())
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
