@@ -35,7 +35,9 @@ from comanda.streaming import monitors
 from comanda.streaming.order_log import OrderLog
 from comanda.streaming.live_figures import LiveFigures
 from comanda.streaming.pipeline import OrderPipeline
-from comanda.streaming.runner import rocksdb_state, run_to_end, start_append, start_complete
+from comanda.streaming.runner import (
+    rocksdb_state, run_to_end, run_with_follower, start_append, start_complete,
+)
 
 
 # Files of the topic dump read per micro-batch, which bounds the size of a batch.
@@ -405,17 +407,14 @@ def merge_events(spark, tables_dir):
     return spark.read.parquet(f"{area}/merged")
 
 
-def _order_log(spark, tables_dir, area) -> OrderLog:
-    log = OrderLog(f"{area}/order_log")
-    run_to_end(log.start(spark, _confirmed_stream(spark, tables_dir), f"{area}/log_checkpoint"))
-    return log
-
-
 def _aggregate_log(spark, tables_dir, job, aggregate):
+    """Keep figures of the order log while it is written."""
     area = new_area(spark, job)
-    log = _order_log(spark, tables_dir, area)
-    run_to_end(start_complete(aggregate(log.stream(spark)), f"{area}/result",
-                              f"{area}/checkpoint"))
+    log = OrderLog(f"{area}/order_log")
+    writing = log.start(spark, _confirmed_stream(spark, tables_dir), f"{area}/log_checkpoint")
+    figures = start_complete(aggregate(log.stream(spark)), f"{area}/result", f"{area}/checkpoint",
+                             {"processingTime": "0 seconds"})
+    run_with_follower(writing, figures)
     return spark.read.parquet(f"{area}/result")
 
 

@@ -63,18 +63,21 @@ def stream_orders_by_interval(order_log: DataFrame,
 def _recipients(events: DataFrame) -> DataFrame:
     return (classify_confirmed(events)
             .filter(F.col("has_id") & non_empty(F.col("email")))
-            .select("email"))
+            .select("email", "kafka_offset"))
 
 
-def running_unique_recipients(events: DataFrame) -> DataFrame:
+def running_unique_recipients(events: DataFrame, shares: int = 16) -> DataFrame:
     """Exact distinct confirmation addresses so far.
 
     Streaming rejects an exact distinct count, so addresses are deduplicated
-    first (state: one key per address, kept in the checkpoint) and the
-    survivors counted.
+    first (state in the checkpoint) and the survivors counted.  The messages of
+    one address are dealt into ``shares`` by their offset and deduplicated within
+    each; only the first of a share goes on to the address's own entry.  So a
+    customer with a large part of all messages doesn't fill one task.
     """
-    return (_recipients(events).dropDuplicates(["email"])
-            .agg(F.count(F.lit(1)).alias("recipients")))
+    share = F.pmod(F.coalesce("kafka_offset", F.lit(0)), F.lit(shares)).alias("share")
+    return (_recipients(events).select("email", share).dropDuplicates(["email", "share"])
+            .dropDuplicates(["email"]).agg(F.count(F.lit(1)).alias("recipients")))
 
 
 def approx_unique_recipients(events: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -113,3 +113,17 @@ def run_to_end(query: StreamingQuery | Queries) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def run_with_follower(query: StreamingQuery, follower: StreamingQuery) -> None:
+    """Drain ``query``'s source while ``follower`` reads what it writes, then stop both.
+
+    The follower runs with a trigger that never ends by itself, and has
+    processed everything when this returns.
+    """
+    try:
+        run_to_end(query)
+        follower.processAllAvailable()
+    finally:
+        query.stop()
+        follower.stop()

@@ -21,7 +21,7 @@ from comanda.streaming import monitors
 from comanda.streaming.order_log import OrderLog
 from comanda.streaming.order_states import order_states
 from comanda.streaming.pipeline import OrderPipeline
-from comanda.streaming.runner import run_to_end, start_complete
+from comanda.streaming.runner import run_to_end, run_with_follower, start_complete
 
 from helpers import data_dir
 
@@ -223,6 +223,34 @@ def test_made_up_stream_cases(spark, scratch):
         ("confirmed", "dup"), ("confirmed", "late"), ("confirmed", "legacy")]
 
 
+def test_a_frequent_address_is_counted_once_from_several_shares(spark, scratch):
+    topic = f"{scratch}/topic"
+    os.makedirs(topic)
+    for batch in range(2):
+        write_batch(spark, topic, batch, [("order_confirmed", batch * 40 + i, order_payload(f"{batch}-{i}"))
+                                          for i in range(40)])
+    query = start_complete(monitors.running_unique_recipients(event_stream(spark, topic), shares=4),
+                           f"{scratch}/out", f"{scratch}/ck")
+    run_to_end(query)
+    assert spark.read.parquet(f"{scratch}/out").first().recipients == 1
+    # The total, the address, and the address in each share.
+    assert sorted(s["numRowsTotal"] for s in query.lastProgress["stateOperators"]) == [1, 1, 4]
+
+
+def test_figures_follow_the_order_log_while_it_is_written(spark, base, scratch):
+    d, _, events = base
+    split_dump(f"{d}/order_events.parquet", f"{scratch}/topic", parts=3)
+    log = OrderLog(f"{scratch}/log")
+    writing = log.start(spark, event_stream(spark, f"{scratch}/topic"), f"{scratch}/log_ck")
+    figures = start_complete(monitors.stream_orders_by_food(log.stream(spark)), f"{scratch}/food",
+                             f"{scratch}/ck", {"processingTime": "0 seconds"})
+    run_with_follower(writing, figures)
+    assert not figures.isActive and figures.exception() is None
+    firsts = messages.dedupe_confirmed_orders(events)
+    want = firsts.groupBy("food").count()
+    assert sorted_rows(spark.read.parquet(f"{scratch}/food")) == sorted_rows(want)
+
+
 def test_first_order_on_a_new_stream_counts_one(spark, scratch):
     topic = f"{scratch}/topic"
     os.makedirs(topic)
