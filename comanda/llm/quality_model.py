@@ -22,10 +22,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from comanda.llm.arrays import text_bytes, text_slices
+from comanda.llm.arrays import in_groups, text_bytes, text_slices
 
 ORDER = 5
-SLICE_BYTES = 16_000_000
+SLICE_BYTES = 32_000_000
+# Weights are packed for the slices that asked for them, so many at a time.
+PACKED_WEIGHTS = 500_000
 SHORT_BYTES = 32
 HELD_SHARE, MARGIN, LEAST_TEXTS = 0.99, 0.3, 30
 
@@ -177,11 +179,33 @@ def _runs_asked_for(slices: DataFrame) -> DataFrame:
     return slices.select("slice", "rows").mapInArrow(ask, "slice long, key long")
 
 
-def _text_bits(texts: pa.Array, model: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Bits that each text costs, and its bytes."""
-    model = model.sort_by("key")
-    keys = np.append(model["key"].to_numpy(), np.iinfo(np.int64).max)
-    step, back = (np.append(model[name].to_numpy(), np.float32(0)) for name in ("step", "back"))
+def _for_slices(weights: DataFrame) -> DataFrame:
+    """The weights of each ``slice`` as compressed ``rows``, which take a third of the room.
+
+    Sorted keys are kept as the steps between them, most of which are small.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in in_groups(batches, PACKED_WEIGHTS):
+            rows = pa.Table.from_batches(group).sort_by([("slice", "ascending"), ("key", "ascending")])
+            numbers, first = np.unique(rows["slice"].to_numpy(), return_index=True)
+            for number, start, end in zip(numbers, first, [*first[1:], len(rows)]):
+                own = rows.slice(start, end - start)
+                packed = _packed(pa.record_batch({
+                    "key": np.diff(own["key"].to_numpy(), prepend=0),
+                    "step": own["step"].to_numpy(), "back": own["back"].to_numpy()}))
+                yield pa.record_batch({"slice": [number], "rows": pa.array([packed], pa.binary())})
+
+    return weights.select("slice", "key", "step", "back").mapInArrow(pack, "slice long, rows binary")
+
+
+def _text_bits(texts: pa.Array, model: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Bits that each text costs under the packed weights, and its bytes."""
+    parts = [_unpacked(rows) for rows in model]
+    keys = np.concatenate([*(np.cumsum(part["key"]) for part in parts), [np.iinfo(np.int64).max]])
+    order = np.argsort(keys)
+    keys = keys[order]
+    step, back = (np.concatenate([*(part[name] for part in parts), np.zeros(1, np.float32)])[order]
+                  for name in ("step", "back"))
 
     def weights(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         at = np.searchsorted(keys, wanted)
@@ -205,7 +229,7 @@ def _scored(slices: DataFrame, model: DataFrame, document: T.StructType) -> Data
         found = []
         for packed, held_out in zip(rows["rows"], rows["held_out"]):
             batch = _unpacked(packed)
-            bits, sizes = _text_bits(batch["text"], weights)
+            bits, sizes = _text_bits(batch["text"], weights["rows"])
             held = np.zeros(len(batch), bool)
             held[held_out.as_py() or []] = True
             found.append(pa.table({
@@ -216,7 +240,7 @@ def _scored(slices: DataFrame, model: DataFrame, document: T.StructType) -> Data
     schema = T.StructType([T.StructField("document", document), T.StructField("lang", T.StringType()),
                            T.StructField("bits", T.DoubleType()), T.StructField("bytes", T.LongType()),
                            T.StructField("held_out", T.BooleanType())])
-    weights = _runs_asked_for(slices).join(model, "key")
+    weights = _for_slices(_runs_asked_for(slices).join(model, "key"))
     return (slices.select("slice", "rows", "held_out").groupBy("slice")
             .cogroup(weights.groupBy("slice")).applyInArrow(score, schema))
 
