@@ -20,11 +20,9 @@ from comanda.llm.arrays import text_bytes, text_slices
 
 FEATURES = 2048
 CLUSTERS = 4
-# Centroids are fitted on about so many texts of each language; document
-# frequencies count all texts.
+# Centroids are fitted on about so many different texts of each language;
+# document frequencies count all texts.
 SAMPLE_TEXTS = 1000
-# Language tags come from a short list; those of the most texts are learnt.
-LANGUAGES = 500
 # A text is rejected if it is farther away than all but this share of its cluster.
 REJECTED_SHARE = 0.002
 
@@ -57,7 +55,10 @@ def _vectors(texts: pa.Array, weights: np.ndarray) -> Iterator[np.ndarray]:
 
 
 class LanguageModel:
-    """Weights of the features, and centroids with their languages and limits."""
+    """Weights of the features, and centroids with their languages and limits.
+
+    A language takes 32 KB, so all of the world's would take about 250 MB.
+    """
 
     def __init__(self, weights: np.ndarray, centroids: list):
         self.weights = weights
@@ -67,7 +68,11 @@ class LanguageModel:
 
 
 def fit(documents: DataFrame) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of documents; rows with null in either are left out."""
+    """Learn from the ``text`` and ``lang`` of documents; rows with null in either are left out.
+
+    Every language is learnt, however few texts it has.  Copies of a text
+    count once in the centroids.
+    """
     known = documents.select(F.col("lang").cast("string"), "text").dropna()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +87,9 @@ def fit(documents: DataFrame) -> LanguageModel:
     for row in (known.select("text").mapInArrow(count, "feature long, texts long")
                 .groupBy("feature").agg(F.sum("texts").alias("texts")).collect()):
         frequencies[row.feature] = row.texts
-    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    sizes = (known.groupBy("lang").agg(F.count("*").alias("count"),
+                                       F.approx_count_distinct(F.xxhash64("text")).alias("different"))
+             .orderBy(F.desc("count"), "lang").collect())
     weights = np.log((1 + sum(r["count"] for r in sizes)) / (1 + frequencies)) + 0.1
     weights = np.maximum(weights, 0.1).astype(np.float32)
     if not sizes:
@@ -95,9 +102,13 @@ def fit(documents: DataFrame) -> LanguageModel:
             yield pa.record_batch({"lang": batch["lang"], "vector": pa.array(list(found),
                                                                             pa.list_(pa.float32()))})
 
-    share = F.create_map(*(F.lit(x) for r in sizes for x in (r["lang"], SAMPLE_TEXTS / r["count"])))
+    shares = known.sparkSession.createDataFrame(
+        [(r.lang, SAMPLE_TEXTS / max(r.different, 1)) for r in sizes], "lang string, share double")
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    sample = known.where(chance < share[F.col("lang")])
+    # A row for each language: small beside the centroids, which every task gets.
+    sample = (known.join(F.broadcast(shares), "lang").where(chance < F.col("share"))
+              .groupBy("lang", F.xxhash64("text")).agg(F.first("text").alias("text"))
+              .select("lang", "text"))
     centroids = (sample.mapInArrow(vectors, "lang string, vector array<float>")
                  .groupBy("lang").applyInPandas(
                      _clusters, "lang string, centroid array<float>, limit double"))

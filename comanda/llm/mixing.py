@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Running sizes are summed within buckets of about so many rows.
 BUCKET_ROWS, BUCKETS = 2000, 20_000
@@ -107,7 +108,7 @@ def mix(documents: DataFrame, size: Column, block_size: int,
     rows = documents.select(
         F.struct("*").alias("document"), size.alias("size"),
         (source if weights is None else F.when(source.isin(list(weights)), source)).alias("stream"),
-        F.xxhash64(*documents.columns).alias("key")
+        F.xxhash64(*map(_hashable, documents.schema)).alias("key")
     ).withColumn("bucket", F.pmod("key", F.lit(buckets)).cast("int"))
     # Sizes are summed over buckets first, so no task orders a whole source.
     order = Window.partitionBy("stream").orderBy("bucket")
@@ -130,6 +131,12 @@ def mix(documents: DataFrame, size: Column, block_size: int,
                          F.arrow_udf(slot, "long")("stream", "block").alias("slot"), "place")
 
 
+def _hashable(field: T.StructField) -> Column:
+    """The column, as text if it holds maps, which Spark doesn't hash."""
+    column = F.col(f"`{field.name.replace('`', '``')}`")
+    return column.cast("string") if "map<" in field.dataType.simpleString() else column
+
+
 def in_mixed_order(mixed: DataFrame) -> DataFrame:
     """The documents with their own columns, sorted into the mixed order."""
     return mixed.orderBy("slot", "place").select("document.*")

@@ -38,8 +38,8 @@ COMMON_WORDS = 40
 # Distances beyond these reject a text, if it has enough words to tell.
 CLASS_LIMIT, CLASS_LEAST_WORDS = 0.36, 60
 WORD_LIMIT, WORD_LEAST_WORDS = 0.31, 150
-# Languages with the most words are compared; the rest share one reference.
-LANGUAGES = 100
+# Counts that a task holds before it hands them on.
+HELD_COUNTS = 500_000
 
 
 def _short_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -62,6 +62,10 @@ def language_counts(documents: DataFrame) -> DataFrame:
     Rows are ``lang`` (empty for null), ``code`` and ``n``.  A code is a
     word's letters, or -1 - c for class c, or 0 for all words together.
     """
+    def held(total: Counter) -> pa.RecordBatch:
+        lang, code = zip(*total)
+        return pa.record_batch({"lang": lang, "code": code, "n": list(total.values())})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: Counter = Counter()
         for batch in batches:
@@ -80,9 +84,11 @@ def language_counts(documents: DataFrame) -> DataFrame:
                     total[langs[i], 0] += n
                     for c, times in enumerate(classes):
                         total[langs[i], -1 - c] += times
+                if len(total) > HELD_COUNTS:
+                    yield held(total)
+                    total.clear()
         if total:
-            lang, code = zip(*total)
-            yield pa.record_batch({"lang": lang, "code": code, "n": list(total.values())})
+            yield held(total)
 
     parts = documents.select("text", F.col("lang").cast("string")).mapInArrow(
         count, "lang string, code long, n long")
@@ -98,56 +104,70 @@ def _class_counts(words: Words) -> np.ndarray:
 
 
 class References:
-    """Shares of classes, and of common words among all words, by language.
+    """Shares of classes, and of common words among all words, for every language.
 
-    A text whose language is null, or not among the LANGUAGES with the most
-    words, is compared with the nearest of these.
+    A language takes less than a kilobyte.  A text without a language is
+    compared with the nearest one by classes, and by words with the one whose
+    common words it has the most of.
     """
 
     def __init__(self, counts: DataFrame):
         ensure_checkpoint_dir(counts.sparkSession)
-        counts = counts.checkpoint()  # used three times, and costs a pass over all texts
-        largest = counts.where("code = 0 and lang <> ''").orderBy(F.desc("n"), "lang").limit(LANGUAGES)
-        counts = counts.join(F.broadcast(largest.select("lang")), "lang")
+        counts = counts.where("lang <> ''").checkpoint()  # used twice, and costs a pass over all texts
         order = Window.partitionBy("lang").orderBy(F.desc("n"), "code")
         common = counts.where("code > 0").withColumn("rank", F.row_number().over(order)).where(
-            F.col("rank") <= COMMON_WORDS).drop("rank")
-        rows = common.unionByName(counts.where("code <= 0")).collect()
-        self.langs = {lang: i for i, lang in enumerate(sorted({r.lang for r in rows}))}
-        self.words = np.array(sorted({r.code for r in rows if r.code > 0}), np.int64)
+            F.col("rank") <= COMMON_WORDS)
+        rows = common.unionByName(counts.where("code <= 0").withColumn("rank", F.lit(0))).collect()
+        sizes = {r.lang: r.n for r in rows if r.code == 0}
+        # The largest language comes first: it stands in where no word tells.
+        self.langs = {lang: i for i, lang in enumerate(sorted(sizes, key=lambda x: (-sizes[x], x)))}
         self.classes = np.zeros((len(self.langs), len(CLASSES)))
-        self.common = np.zeros((len(self.langs), len(self.words) + 1))
+        # The first column is for words that are not common.
+        self.common = np.zeros((len(self.langs), COMMON_WORDS + 1))
+        words = []
         for r in rows:
+            lang = self.langs[r.lang]
             if r.code < 0:
-                self.classes[self.langs[r.lang], -1 - r.code] = r.n
-            elif r.code:
-                self.common[self.langs[r.lang], np.searchsorted(self.words, r.code)] = r.n
+                self.classes[lang, -1 - r.code] = r.n
             else:
-                self.common[self.langs[r.lang], -1] += r.n
-        self.common[:, -1] -= self.common[:, :-1].sum(axis=1)
+                self.common[lang, r.rank] = r.n
+                if r.code:
+                    words.append((r.code, lang, r.rank))
+        self.common[:, 0] -= self.common[:, 1:].sum(axis=1)
+        # Common words by their letters; several languages may have the same.
+        self.codes, self.lang_of, self.rank_of = np.array(sorted(words), np.int64).reshape(-1, 3).T
 
     def distances(self, words: Words, langs: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Of each text to its language: by character classes and by common words."""
+        if not self.langs:
+            return np.zeros(len(langs)), np.zeros(len(langs))
         own = np.array([self.langs.get(lang or "", -1) for lang in langs], int)
+        classes = _class_counts(words)
+        by_class, lost = jensen_shannon(classes, self.classes[own]), own < 0
+        if lost.any():
+            by_class[lost] = np.min([jensen_shannon(classes[lost], reference[None])
+                                     for reference in self.classes], axis=0)
+        # Every word of a text with every language that has it among its common ones.
         at, code = _short_words(words)
-        column = np.searchsorted(self.words, code)
-        known = np.append(self.words, 0)[column] == code
-        width = len(self.words) + 1
-        common = np.bincount(words.text_of(at[known]) * width + column[known],
-                             minlength=len(own) * width).reshape(-1, width)
-        common[:, -1] = words.counts - common.sum(axis=1)
-        return (_to_own(_class_counts(words), self.classes, own),
-                _to_own(common, self.common, own))
-
-
-def _to_own(counts: np.ndarray, references: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """Distance of each row to its reference, or to the nearest where it has none (-1)."""
-    if not len(references):
-        return np.zeros(len(counts))
-    found, lost = jensen_shannon(counts, references[own]), own < 0
-    for i, reference in enumerate(references):
-        distance = jensen_shannon(counts[lost], reference[None])
-        found[lost] = distance if i == 0 else np.minimum(found[lost], distance)
+        first = np.searchsorted(self.codes, code)
+        matches = np.searchsorted(self.codes, code, "right") - first
+        text = np.repeat(words.text_of(at), matches)
+        entry = np.arange(len(text)) - np.repeat(np.cumsum(matches) - matches - first, matches)
+        lang, rank = self.lang_of[entry], self.rank_of[entry]
+        own = np.where(lost, _most_frequent(text[lost[text]], lang[lost[text]], len(own)), own)
+        same = lang == own[text]
+        width = COMMON_WORDS + 1
+        common = np.bincount(text[same] * width + rank[same], minlength=len(own) * width).reshape(-1, width)
+        common[:, 0] = words.counts - common.sum(axis=1)
+        return by_class, jensen_shannon(common, self.common[own])
+
+
+def _most_frequent(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """The value that each of ``count`` rows has most often, the lowest of several; 0 without any."""
+    pairs, times = np.unique(np.stack([rows, values]), axis=1, return_counts=True)
+    order = np.lexsort((-pairs[1], times))  # the last one written stays
+    found = np.zeros(count, int)
+    found[pairs[0, order]] = pairs[1, order]
     return found
 
 

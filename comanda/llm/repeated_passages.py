@@ -56,7 +56,7 @@ def minimisers(seeds: np.ndarray, texts: np.ndarray,
 def _suffixes(texts: pa.LargeStringArray, context: int) -> dict[str, np.ndarray]:
     """Suffixes at minimisers: the seed with ``context`` words after it, those
     before it, their text and first word, and how many words before the seed
-    the windows have that it is the minimiser of.  A context has a byte for
+    the windows have that it is the minimiser of.  A context has four bytes for
     each word, and 0 beyond the text."""
     words = Words(texts)
     hashes = words.hashes()
@@ -64,16 +64,17 @@ def _suffixes(texts: pa.LargeStringArray, context: int) -> dict[str, np.ndarray]
     picked, fewest, most = minimisers(seeds, words.text_of(at), context + 1)
     at, seeds = at[picked], seeds[picked]
     text = words.text_of(at)
-    edge = np.zeros(context + SEED_WORDS, np.uint8)
-    letters = (1 + (hashes >> np.uint64(40)) % np.uint64(255)).astype(np.uint8)
+    edge = np.zeros(context + SEED_WORDS, np.uint32)
+    letters = np.maximum(hashes >> np.uint64(32), np.uint64(1)).astype(np.uint32)
     letters = np.lib.stride_tricks.sliding_window_view(np.concatenate([edge, letters, edge]), context)
     steps = np.arange(context)
     after = letters[at + len(edge) + SEED_WORDS]
     after[steps >= (words.first[text + 1] - at - SEED_WORDS)[:, None]] = 0
     before = letters[at + len(edge) - context][:, ::-1].copy()
     before[steps >= (at - words.first[text])[:, None]] = 0
-    return {"suffix": np.hstack([seeds.astype(">u8").view(np.uint8).reshape(-1, 8), after]),
-            "before": before, "text": text, "word": at - words.first[text],
+    # Big-endian numbers sort as their bytes do.
+    return {"suffix": np.hstack([seeds.astype(">u8").view(">u4").reshape(-1, 2), after], dtype=">u4"),
+            "before": before.astype(">u4"), "text": text, "word": at - words.first[text],
             "fewest": fewest, "most": most}
 
 
@@ -82,11 +83,11 @@ def _binary(rows: np.ndarray) -> pa.Array:
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+    return np.frombuffer(b"".join(column.to_pylist()), ">u4").reshape(len(column), -1)
 
 
 def _seeds(suffix: np.ndarray) -> np.ndarray:
-    return suffix[:, :8].copy().view(">u8").ravel().astype(np.uint64)
+    return suffix[:, :2].copy().view(">u8").ravel().astype(np.uint64)
 
 
 def _equal_words(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -105,7 +106,7 @@ def _matches(rows: pa.Table, least: int) -> pa.Table:
     seeds = _seeds(suffix)
     for step in range(1, FEW):
         i = np.flatnonzero((seeds[:-step] == seeds[step:]) & (doc[:-step] != doc[step:]))
-        after = _equal_words(suffix[i, 8:], suffix[i + step, 8:])
+        after = _equal_words(suffix[i, 2:], suffix[i + step, 2:])
         ahead = _equal_words(before[i], before[i + step])
         long = SEED_WORDS + after + ahead >= least
         for a, b in ((i, i + step), (i + step, i)):
@@ -127,7 +128,7 @@ def _windows(rows: pa.Table, least: int) -> pa.Table:
         np.cumsum(letters * factors, axis=1, out=total[:, 1:])
         return total
 
-    ahead, after = sums(before, factors[:context]), sums(suffix[:, 8:], factors[context:2 * context])
+    ahead, after = sums(before, factors[:context]), sums(suffix[:, 2:], factors[context:2 * context])
     fewest, most = rows["fewest"].to_numpy(), rows["most"].to_numpy()
     counts = most - fewest + 1
     row = np.repeat(np.arange(len(rows)), counts)

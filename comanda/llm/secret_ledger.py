@@ -113,17 +113,20 @@ def redacted(documents: DataFrame, ledger: DataFrame, mark: str = "[secret]",
 
     Secrets that overlap get one mark.
     """
-    found = _found(ledger, rules).select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans"))
+    others = [name for name in documents.columns if name.lower() != "text"]
     clean = F.aggregate(
-        "_spans", F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end")),
+        "spans", F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end")),
         lambda done, span: F.when(span.start < done.end, F.struct(
             done.text.alias("text"), F.greatest(done.end, span.end).alias("end"))).otherwise(F.struct(
                 F.concat(done.text, _part(done.end, span.start), F.lit(mark)).alias("text"),
                 span.end.alias("end"))),
         lambda done: F.concat(done.text, _part(done.end, F.char_length("text"))))
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean)
-    return (documents.withColumn("_blob", _blob()).join(found, "_blob", "left")
-            .withColumn("text", text).select(*documents.columns))
+    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(clean)
+    # The other columns travel in a struct, where their names can't clash.
+    others = F.struct(*(F.col(f"`{name}`") for name in others)).alias("others")
+    return (documents.select("text", others, _blob().alias("blob")).join(_found(ledger, rules), "blob", "left")
+            .select(*(text.alias(name) if name.lower() == "text" else F.col("others")[name].alias(name)
+                      for name in documents.columns)))
 
 
 def _part(start: Column, end: Column) -> Column:
