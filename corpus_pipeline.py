@@ -6,7 +6,8 @@
     sequences = corpus_pipeline.run(SparkSession.builder.getOrCreate(), "/data/corpus")
 
 The folder holds documents.parquet and labels.parquet.  Each stage reads what
-the one before wrote, under the session's spark.checkpoint.dir.
+the one before wrote, under the session's spark.checkpoint.dir.  A document
+whose text is null is treated as an empty one and stays in until it is packed.
 """
 
 from __future__ import annotations
@@ -46,6 +47,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     path = new_area(spark, "secret-ledger")
     secret_ledger.scan_new_texts(docs, secret_ledger.read_ledger(spark, path)).write.parquet(path)
     clean = secret_ledger.redacted(docs, secret_ledger.read_ledger(spark, path))
+    if "n_chars" not in clean.columns:
+        return clean
     return clean.withColumn("n_chars", F.coalesce(F.char_length("text").cast("long"), "n_chars"))
 
 
