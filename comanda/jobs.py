@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda.operators import (
-    audit, intake, intervals, lifecycle, messages, metrics, notices, orders, product_mix,
+    audit, customers, demand, intake, intervals, lifecycle, messages, metrics, notices, orders, product_mix,
+    sales_cube as cube,
 )
 from comanda.plans import dashboard
 from comanda.plans.intake import append_built_orders, quarantine_invalid_requests, run_order_intake
@@ -206,6 +207,19 @@ def weekday_demand_profile(spark, tables_dir):
     return intervals.weekday_demand_profile(_orders(spark, tables_dir))
 
 
+def order_outages(spark, tables_dir, min_expected=5):
+    return demand.order_outages(_orders(spark, tables_dir), min_expected)
+
+
+def forecast_demand(spark, tables_dir):
+    return demand.forecast_demand(_orders(spark, tables_dir))
+
+
+def customer_directory(spark, tables_dir):
+    return customers.customer_directory(_orders(spark, tables_dir), _events(spark, tables_dir),
+                                        tables.order_requests(spark, tables_dir))
+
+
 def customer_retention(spark, tables_dir):
     return metrics.customer_retention(_orders(spark, tables_dir))
 
@@ -254,6 +268,10 @@ def apply_completions(spark, tables_dir):
                                        lifecycle.completed_ids(_events(spark, tables_dir)))
 
 
+def sales_cube(spark, tables_dir):
+    return cube.sales_cube(cube.confirmed_sales(_events(spark, tables_dir)))
+
+
 def completion_latency(spark, tables_dir):
     return lifecycle.completion_latency(_events(spark, tables_dir))
 
@@ -364,6 +382,11 @@ def current_order_board(spark, tables_dir, n=orders.BOARD_SIZE):
     return orders.order_board(complete_orders(spark, tables_dir), n)
 
 
+def order_versions(spark, tables_dir):
+    """Every state of each order, with the time in which it held."""
+    return _run_pipeline(spark, tables_dir, "versions").versions(spark)
+
+
 def running_backlog(spark, tables_dir):
     """Active orders after each micro-batch; the latest figure is returned."""
     return _run_pipeline(spark, tables_dir, "backlog", figures=True).figures.backlog(spark)

@@ -69,7 +69,7 @@ def history_buckets(counts: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFra
                      + F.make_dt_interval(mins=F.col("minute"))).alias("time_window")))
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
+def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise a small aggregate in the shared checkpoint folder, so the
     calendar and the join read it instead of scanning the orders again."""
     ensure_checkpoint_dir(df.sparkSession)
@@ -82,7 +82,7 @@ def orders_by_interval_all_days(orders: DataFrame,
 
     The counts have at most one row per bucket of the history.
     """
-    counts = _checkpointed(bucket_counts(orders, minutes))
+    counts = checkpointed(bucket_counts(orders, minutes))
     return (history_buckets(counts, minutes)
             .join(counts, "time_window", "left")
             .select("time_window",
@@ -95,16 +95,20 @@ def weekday_demand_profile(orders: DataFrame) -> DataFrame:
     ``num_orders`` over all ``num_days`` such weekdays of the history, from its
     first day to its last, days without orders included, and their average.
     """
-    return (orders_by_interval_all_days(orders)
-            .groupBy((F.weekday("time_window") + 1).alias("weekday"),
-                     F.date_format("time_window", "HH:mm").alias("time_of_day"))
+    return by_weekday(orders_by_interval_all_days(orders))
+
+
+def by_weekday(counts: DataFrame) -> DataFrame:
+    """Bucket counts of whole days, put together by weekday and time of day."""
+    return (counts.groupBy((F.weekday("time_window") + 1).alias("weekday"),
+                           F.date_format("time_window", "HH:mm").alias("time_of_day"))
             .agg(F.count("*").alias("num_days"), F.sum("num_orders").alias("num_orders"),
                  F.avg("num_orders").alias("avg_orders")))
 
 
 def hourly_revenue_by_day(orders: DataFrame) -> DataFrame:
     """Orders and revenue per hour for every day of the history; empty hours are 0."""
-    per_hour = _checkpointed(
+    per_hour = checkpointed(
         orders.filter(F.col("time").isNotNull())
         .groupBy(bucket_start(F.col("time"), 60).alias("time_window"))
         .agg(F.count(F.lit(1)).alias("num_orders"), F.sum("cost").alias("revenue")))

@@ -56,6 +56,31 @@ def merge_status_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
             .select(*STORE_COLUMNS))
 
 
+def order_versions(orders: DataFrame, completions: DataFrame) -> DataFrame:
+    """The states each order was in, from ``valid_from`` until before ``valid_to``.
+
+    ``orders`` has the time of an order's first message in ``broker_ts``, null
+    if it isn't known, and ``completions`` one ``completed_at`` for each id.  A
+    completion ends the first state and starts a completed one.  One that came
+    no later than its order makes it completed from the start.  The current
+    state has no ``valid_to``.
+    """
+    placed, done = F.col("broker_ts"), F.col("completed_at")
+    open_before = ~F.col("order_completed").eqNullSafe(F.lit(1))
+    splits = done.isNotNull() & open_before & F.coalesce(done > placed, F.lit(True))
+    never = F.lit(None).cast("timestamp")
+
+    def state(status, start, end):
+        return F.struct(status.alias("status"), start.alias("valid_from"), end.alias("valid_to"))
+
+    one = F.when(done.isNotNull(), F.lit(1)).otherwise(F.col("order_completed"))
+    states = F.when(splits, F.array(state(F.col("order_completed"), placed, done),
+                                    state(F.lit(1), done, never))).otherwise(F.array(state(one, placed, never)))
+    kept = [c for c in STORE_COLUMNS if c != "order_completed"]
+    return (orders.join(completions, "id", "left").select(*kept, F.explode(states).alias("state"))
+            .select(*kept, F.col("state.status").alias("order_completed"), "state.valid_from", "state.valid_to"))
+
+
 def backlog(orders: DataFrame) -> DataFrame:
     """Orders still active: status exactly 0, null not counted."""
     return orders.agg(F.count_if(F.col("order_completed") == 0).alias("active_orders"))

@@ -10,11 +10,11 @@ are copies; log order is broker time, then partition, then offset.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comanda.functions.payloads import (
-    completion_fields, confirmed_fields, encode_json, is_json_object, non_empty, parse_completed,
+    as_string, completion_fields, confirmed_fields, encode_json, is_json_object, non_empty, parse_completed,
     parse_confirmed, payload_text, within_limit,
 )
 from comanda.schema import (
@@ -135,6 +135,11 @@ def first_in_log_order(df: DataFrame, key: str = "id") -> DataFrame:
             .select(key, "_first.*"))
 
 
+def contact_field(name: str) -> Column:
+    """A string that producers send along but the store doesn't keep, from ``payload``."""
+    return as_string(F.from_json("payload", f"{name} VARIANT")[name])
+
+
 def usable_orders(events: DataFrame) -> DataFrame:
     return classify_confirmed(events).filter("usable")
 

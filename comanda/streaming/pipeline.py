@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda.functions.text import completion_message, confirmation_message
-from comanda.operators.lifecycle import apply_completions
+from comanda.operators.lifecycle import apply_completions, order_versions
 from comanda.operators.messages import classify_completions, quarantine_messages
 from comanda.schema import COMPLETION_SCHEMA, LOG_ORDER, NOTICE_SCHEMA, QUARANTINE_SCHEMA
 from comanda.sources.outputs import BatchTable, rewrite
@@ -135,6 +135,12 @@ class OrderPipeline:
         """All orders, with every completion applied."""
         return apply_completions(self.orders(spark), self.completed_ids(spark))
 
+    def versions(self, spark: SparkSession) -> DataFrame:
+        """Every state of each order, valid from ``valid_from`` until before ``valid_to``."""
+        done = (self.completions.read(spark).groupBy(F.col("order_id").alias("id"))
+                .agg(F.min("broker_ts").alias("completed_at")))
+        return order_versions(self.store.first_versions(spark), done)
+
     def notices(self, spark: SparkSession) -> DataFrame:
         """The customer outbox: a notice for each new order and each completion message.
 
@@ -179,6 +185,24 @@ SELECT CAST(row_number() OVER (ORDER BY "time" DESC NULLS FIRST, id) - 1 AS INTE
 FROM (SELECT * FROM current_orders ORDER BY "time" DESC NULLS FIRST, id LIMIT 20)
 """)
 
+ORDER_VERSIONS_SQL = _after_pipeline("""
+SELECT v.id, v.username, v.email, v.food, v.size, v.cost, v."time",
+       CASE WHEN done_at IS NOT NULL AND (s.second OR NOT splits) THEN 1 ELSE v.order_completed END
+         AS order_completed,
+       CASE WHEN s.second THEN done_at ELSE placed_at END AS valid_from,
+       CASE WHEN splits AND NOT s.second THEN done_at END AS valid_to
+FROM (
+  SELECT i.*, p.placed_at, d.done_at,
+         d.done_at IS NOT NULL AND i.order_completed IS DISTINCT FROM 1
+           AND coalesce(d.done_at > p.placed_at, true) AS splits
+  FROM ingested i
+  LEFT JOIN (SELECT id, min(broker_ts) AS placed_at FROM classified
+             WHERE usable AND id NOT IN (SELECT id FROM food_orders) GROUP BY id) p ON p.id = i.id
+  LEFT JOIN (SELECT order_id, min(broker_ts) AS done_at FROM completions GROUP BY order_id) d
+    ON d.order_id = i.id
+) v JOIN (VALUES (false), (true)) s(second) ON v.splits OR NOT s.second
+""")
+
 RUNNING_BACKLOG_SQL = _after_pipeline(
     "SELECT count(*) FILTER (WHERE order_completed = 0) AS active_orders FROM current_orders")
 

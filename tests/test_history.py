@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 
-from comanda.operators import audit, intake, intervals, metrics
+from comanda.operators import audit, demand, intake, intervals, metrics
 from comanda.schema import EVENT_SCHEMA, REQUEST_SCHEMA, STORE_SCHEMA
 
 
@@ -86,3 +86,32 @@ def test_demand_by_weekday_counts_quiet_days(spark):
     assert len(got) == 7 * 96
     assert {k: v for k, v in got.items() if v[1]} == {(1, "09:00"): (2, 2, 1.0), (1, "12:00"): (2, 1, 0.5)}
     assert {k[0]: v[0] for k, v in got.items()} == {1: 2, 2: 1, 3: 1, 4: 1, 5: 1, 6: 1, 7: 1}
+
+
+def test_a_food_is_expected_when_it_was_ordered(spark):
+    monday = dt.datetime(2025, 6, 2)
+    rows = [(str((week, hour, n)), "Ann", "a", " Pizza" if n % 2 else "pizza", "big", None,
+             monday + dt.timedelta(weeks=week, hours=hour), 0)
+            for week in range(8) for hour in (12, 19) for n in range(6)]
+    rows += [("none", "Ann", "a", None, "big", None, monday, 0), ("taco", "Ann", "a", "taco", "big", None, monday, 0)]
+    orders = spark.createDataFrame(rows, STORE_SCHEMA)
+    forecast = demand.forecast_demand(orders)
+    found = {(r.food, r.time_window): r.expected_orders for r in forecast.collect()}
+    assert len(found) == 2 * 168 and min(found.values()) >= 0
+    assert {food for food, _ in found} == {"pizza", "taco"}
+    busy = {hour: n for (food, hour), n in found.items() if food == "pizza" and n > 1}
+    # The last orders came on Monday, 21 July.
+    assert busy.keys() == {dt.datetime(2025, 7, 28, 12), dt.datetime(2025, 7, 28, 19)}
+    assert all(5.5 < n <= 6 for n in busy.values())
+    assert demand.forecast_demand(orders.limit(0)).count() == 0
+
+
+def test_quiet_hours_count_as_outage_only_where_orders_were_due(spark):
+    def history(weeks):
+        return stored_orders(spark, [
+            (f"{week} {quarter}", "a", at(8) + dt.timedelta(weeks=week, minutes=15 * quarter), 0)
+            for week, quarters in enumerate(weeks) for quarter in quarters])
+
+    found = demand.order_outages(history([range(16), range(16), [0, 1, 2, 15], range(16)]))
+    assert [tuple(r) for r in found.collect()] == [(at(8, 45, day=16), at(11, 45, day=16), 9.0)]
+    assert demand.order_outages(history([range(4)] * 3)).count() == 0

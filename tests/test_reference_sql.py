@@ -11,7 +11,8 @@ import pytest
 
 from comanda import jobs
 from comanda.operators import (
-    intake, intervals, lifecycle, messages, metrics, notices, orders, product_mix,
+    customers, demand, intake, intervals, lifecycle, messages, metrics, notices, orders, product_mix,
+    sales_cube,
 )
 from comanda.plans import dashboard
 from comanda.plans import intake as intake_plan
@@ -21,7 +22,7 @@ from comanda.streaming import monitors, pipeline
 from helpers import data_dir, duck, rows_of, sql_rows
 
 MODULES = [orders, metrics, intervals, product_mix, messages, lifecycle, intake, notices,
-           dashboard, intake_plan, store, monitors, pipeline]
+           customers, demand, sales_cube, dashboard, intake_plan, store, monitors, pipeline]
 ORDERED = {"latest_orders", "order_board", "orders_by_interval", "current_order_board"}
 
 

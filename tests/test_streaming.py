@@ -95,6 +95,9 @@ def test_restart_and_replay_add_nothing_twice(spark, base, scratch):
     after_restart = store_rows(p.orders(spark))
     quarantined = p.quarantine(spark).count()
     outbox = p.notices(spark).count()
+    versions = sorted(map(repr, p.versions(spark).collect()))
+    current = p.versions(spark).where("valid_to is null").drop("valid_from", "valid_to")
+    assert store_rows(current) == store_rows(p.current_orders(spark))
     assert stored.count() <= first_part <= len(after_restart)
     assert after_restart == store_rows(messages.ingest_orders(stored, events))
 
@@ -102,6 +105,7 @@ def test_restart_and_replay_add_nothing_twice(spark, base, scratch):
     assert store_rows(p.orders(spark)) == after_restart
     assert p.quarantine(spark).count() == quarantined
     assert p.notices(spark).count() == outbox
+    assert sorted(map(repr, p.versions(spark).collect())) == versions
     ids = p.orders(spark).groupBy("id").count().filter("count > 1")
     assert ids.count() == 0
 
