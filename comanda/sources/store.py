@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from comanda.operators.keys import drop_known_keys
 from comanda.operators.messages import first_in_log_order
-from comanda.schema import STORE_COLUMNS, STORE_DDL, STORE_SCHEMA, VERSION_SCHEMA
+from comanda.schema import LOG_ORDER, STORE_COLUMNS, STORE_DDL, STORE_SCHEMA, VERSION_SCHEMA
 from comanda.sources.outputs import BatchTable
 from comanda.sources.tables import table_exists
 
@@ -118,20 +118,23 @@ class StreamedOrderStore(OrderStore):
         return BatchTable(self.location, VERSION_SCHEMA)
 
     def first_versions(self, spark: SparkSession, only: DataFrame | None = None,
-                       condition: Column | str = "true", stored: bool = True) -> DataFrame:
+                       condition: Column | str = "true", stored: bool = True,
+                       details: list[str] | None = None) -> DataFrame:
         """Orders with their place in the log, which is null for stored ones.
 
         With ``only``, the orders with these ids; ``condition`` picks versions
         by their ``run`` and ``batch``, and ``stored`` tells whether the orders
-        of ``base`` count.
+        of ``base`` count.  ``details`` are the columns to read, besides the
+        id and the place; left out, all are.
         """
-        own = self.parts.read(spark).where(condition).drop("run", "batch")
+        columns = ["id", *(STORE_COLUMNS[1:] if details is None else details)]
+        own = self.parts.read(spark).where(condition).select(*columns, *LOG_ORDER)
         if only is not None:
             own = own.join(only.select("id"), "id", "left_semi")
         own = first_in_log_order(own)
         if not self.base or not stored:
             return own
-        base = spark.read.schema(STORE_SCHEMA).parquet(self.base)
+        base = spark.read.schema(STORE_SCHEMA).parquet(self.base).select(*columns)
         if only is not None:
             base = base.join(only.select("id"), "id", "left_semi")
         return own.unionByName(base, allowMissingColumns=True)

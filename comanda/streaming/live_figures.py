@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda.functions.buckets import on_day
@@ -48,6 +48,8 @@ class LiveFigures:
     def __init__(self, location: str, day: dt.date | None = None):
         self.location = location.rstrip("/")
         self.day = day
+        #: What the figures need of an order besides its id.
+        self.columns = [*(["email", "food", "time"] if day else []), "cost", "order_completed"]
 
     def initialize(self, spark: SparkSession, orders: DataFrame) -> None:
         """Compute the figures of all orders so far."""
@@ -89,8 +91,7 @@ class LiveFigures:
             kpis = _changed(of("kpis"), sides,
                             lambda orders: daily_kpis(orders, self.day).drop("new_customers"))
             more = self._more_new_customers(signed, earlier)
-            rewrite(kpis.crossJoin(more).withColumn("new_customers", F.col("new_customers") + F.col("more"))
-                    .drop("more"), f"{folder}/kpis")
+            rewrite(kpis.withColumn("new_customers", F.col("new_customers") + F.lit(more)), f"{folder}/kpis")
             rewrite(_changed(of("food_counts"), sides, orders_by_food, "food").where("num_orders > 0"),
                     f"{folder}/food_counts")
             today = on_day(F.col("time"), self.day)
@@ -99,21 +100,33 @@ class LiveFigures:
         totals = _changed(of("totals").drop("batch"), sides, order_totals)
         rewrite(totals.withColumn("batch", F.lit(batch)), f"{folder}/totals")
 
-    def _more_new_customers(self, signed: DataFrame, earlier: DataFrame) -> DataFrame:
-        """One row with ``more``: how many more customers first ordered on the day."""
-        until_day = F.col("time") < F.lit(self.day + dt.timedelta(days=1)).cast("timestamp_ntz")
-        signed = signed.where(until_day & F.col("email").isNotNull())
-        kept = (earlier.where(until_day).join(signed.select("email").distinct(), "email", "left_semi")
-                .join(signed.select("id"), "id", "left_anti"))
-
-        def first_dates(sign: int, name: str) -> DataFrame:
-            orders = kept.unionByName(signed.where(F.col("sign") == sign).drop("sign"))
-            return first_order_dates(orders).withColumnRenamed("first_order_date", name)
-
-        both = first_dates(-1, "before").join(first_dates(1, "after"), "email", "full")
-        day = F.lit(self.day)
-        return both.agg((F.count_if(F.col("after") == day)
-                         - F.count_if(F.col("before") == day)).alias("more"))
+    def _more_new_customers(self, signed: DataFrame, earlier: DataFrame) -> int:
+        """How many more customers first ordered on the day."""
+        until_day = ((F.col("time") < F.lit(self.day + dt.timedelta(days=1)).cast("timestamp_ntz"))
+                     & F.col("email").isNotNull())
+        signed, earlier = signed.where(until_day), earlier.where(until_day)
+        # Only a customer of the batch who orders on the day can be new, or no longer new, on it.
+        today = on_day(F.col("time"), self.day)
+        customers = signed.select("email").distinct().join(
+            earlier.where(today).select("email").unionByName(signed.where(today).select("email")),
+            "email", "left_semi").persist()
+        customers.count()  # tells Spark how few they are
+
+        def per_date(orders: DataFrame, before: Column, more: Column) -> DataFrame:
+            return orders.join(customers, "email", "left_semi").select(
+                "email", F.col("time").cast("date").cast("timestamp_ntz").alias("time"),
+                before.alias("before"), more.alias("more"))
+
+        try:
+            counts = (per_date(earlier, F.lit(1), F.lit(0))
+                      .unionByName(per_date(signed, F.lit(0), F.col("sign")))
+                      .groupBy("email", "time").agg(F.sum("before").alias("before"),
+                                                    F.sum(F.col("before") + F.col("more")).alias("after")))
+            new = [first_order_dates(counts.where(F.col(side) > 0))
+                   .where(F.col("first_order_date") == F.lit(self.day)).count() for side in ("before", "after")]
+        finally:
+            customers.unpersist()
+        return new[1] - new[0]
 
     # What the dashboard shows.
     def _read(self, spark: SparkSession, table: str) -> DataFrame:

@@ -41,6 +41,7 @@ class OrderPipeline:
         self.completions = BatchTable(f"{area}/completions", COMPLETION_SCHEMA)
         self.quarantined = BatchTable(f"{area}/quarantine", QUARANTINE_SCHEMA)
         self.outbox = BatchTable(f"{area}/outbox", NOTICE_SCHEMA)
+        self.named = f"{area}/named"
         self.changes = f"{area}/changes"
         self.figures = figures
 
@@ -55,52 +56,49 @@ class OrderPipeline:
 
     def keep_messages(self, run: str, batch: DataFrame, batch_id: int) -> None:
         """Write a micro-batch's unusable messages, completions and completion notices."""
+        spark = batch.sparkSession
         part = f"{run}-messages-{batch_id}"
-        batch.persist()
-        try:
-            self.quarantined.write(quarantine_messages(batch), part)
-            done = (classify_completions(batch).where("usable").withColumn("run", F.lit(run))
-                    .select(*COMPLETION_SCHEMA.names).distinct())
-            self.completions.write(done, part)
-            place = [F.col("kafka_partition"), F.col("kafka_offset").alias("source_offset")]
-            self.outbox.write(done.select(
-                F.concat_ws(":", F.lit("completed"), "kafka_partition", "kafka_offset").alias("notice_id"),
-                F.lit("completed").alias("kind"), "order_id", "broker_ts", *place,
-                F.col("email_id").alias("email"),
-                completion_message(F.col("order_id")).alias("message")), part)
-        finally:
-            batch.unpersist()
+        self.quarantined.write(quarantine_messages(batch), part)
+        self.completions.write(classify_completions(batch).where("usable").withColumn("run", F.lit(run))
+                               .select(*COMPLETION_SCHEMA.names).distinct(), part)
+        place = [F.col("kafka_partition"), F.col("kafka_offset").alias("source_offset")]
+        self.outbox.write(self.completions.read(spark, part).select(
+            F.concat_ws(":", F.lit("completed"), "kafka_partition", "kafka_offset").alias("notice_id"),
+            F.lit("completed").alias("kind"), "order_id", "broker_ts", *place,
+            F.col("email_id").alias("email"),
+            completion_message(F.col("order_id")).alias("message")), part)
 
     def keep_orders(self, run: str, states: DataFrame, batch_id: int) -> None:
         """Write the orders that a micro-batch brings, given the states of those it names."""
         spark = states.sparkSession
-        states = states.persist()
-        batch = states.agg(F.max("batch")).first()[0]  # tells Spark how small the batch is, too
-        try:
-            if batch is not None:
-                self._keep_orders(spark, run, states, batch, f"{run}-orders-{batch_id}")
-        finally:
-            states.unpersist()
+        part = f"{run}-orders-{batch_id}"
+        # Each further use of the states themselves would update the keyed state once more.
+        rewrite(states, f"{self.named}/{part}")
+        states = spark.read.parquet(f"{self.named}/{part}")
+        batch = states.agg(F.max("batch")).first()[0]
+        if batch is not None:
+            self._keep_orders(spark, run, states, batch, part)
 
     def _keep_orders(self, spark, run, states, batch, part) -> None:
         others = F.col("run") != run
         before = (F.col("run") == run) & (F.col("batch") < F.lit(batch))
+        details = self.figures.columns if self.figures is not None else []
         late = states.where("placed < batch and order.batch = batch")
-        replaced = self.store.first_versions(spark, only=late, condition=before, stored=False)
+        replaced = self.store.first_versions(spark, only=late, condition=before, stored=False, details=details)
         if late.isEmpty():
             replaced = replaced.limit(0)
         done = self.completions.read(spark).where(others).select(F.col("order_id").alias("id")).distinct()
-        held = self.store.first_versions(spark, only=states, condition=F.col("run").isNull() | others)
-        # Written once, the changes are read for every table below.
-        rewrite(order_changes(states, held, replaced, done.join(states.select("id"), "id", "left_semi")),
-                f"{self.changes}/{part}")
-        changes = spark.read.parquet(f"{self.changes}/{part}")
+        held = self.store.first_versions(spark, only=states, condition=F.col("run").isNull() | others,
+                                         details=details)
+        changes = order_changes(states, held, replaced, done.join(states.select("id"), "id", "left_semi"), details)
         if self.figures is not None:
-            earlier = self.store.first_versions(spark, condition=F.col("run").isNull() | others | before)
+            # Written once, the changes are read for every table below.
+            rewrite(changes, f"{self.changes}/{part}")
+            changes = spark.read.parquet(f"{self.changes}/{part}")
+            earlier = self.store.first_versions(spark, condition=F.col("run").isNull() | others | before,
+                                                details=details)
             self.figures.renew(spark, signed_orders(changes), batch, earlier.drop(*LOG_ORDER))
-        place = [F.struct(*(F.col(f"{side}.{c}") for c in LOG_ORDER)) for side in ("before", "after")]
-        entered = changes.where(F.col("before").isNull() | (place[0] != place[1])).select("id")
-        self.store.parts.write(states.join(entered, "id", "left_semi").select(
+        self.store.parts.write(changes.where(F.col("order").isNotNull()).select(
             "id", "order.*", F.lit(run).alias("run")), part)
         orders = self.store.parts.read(spark, part)
         self.outbox.write(orders.select(
