@@ -75,19 +75,20 @@ def classify_confirmed(events: DataFrame, select=computed_once) -> DataFrame:
               .select(*MESSAGE_KEY, "broker_ts",
                       payload_text(F.col("value")).alias("payload"))
               .withColumn("_p", parse_confirmed(F.col("payload"))))
-    fields = confirmed_fields(F.col("_p"))
-    obj = is_json_object(F.col("_p"))
-    has_id = obj & non_empty(fields["id"])
-    short = (within_limit(fields["username"]) & within_limit(fields["email"])
-             & within_limit(fields["food"]) & within_limit(fields["size"]))
+    # The rules below name each field several times, so fields are decoded first.
+    decoded = select(parsed, [
+        *MESSAGE_KEY, "broker_ts", "payload", is_json_object(F.col("_p")).alias("_object"),
+        *[c.alias(n) for n, c in confirmed_fields(F.col("_p")).items()]])
+    obj = F.col("_object")
+    has_id = obj & non_empty(F.col("id"))
+    short = (within_limit(F.col("username")) & within_limit(F.col("email"))
+             & within_limit(F.col("food")) & within_limit(F.col("size")))
     reason = (F.when(~non_empty(F.col("payload")), "empty payload")
               .when(~obj, "not a JSON object")
               .when(~has_id, "missing or empty id")
               .when(~short, "text longer than the store allows"))
-    return select(parsed, [
-        *MESSAGE_KEY, "broker_ts", "payload",
-        *[c.alias(n) for n, c in fields.items()],
-        has_id.alias("has_id"), (has_id & short).alias("usable"), reason.alias("reason")])
+    return decoded.select(*MESSAGE_KEY, "broker_ts", "payload", *ORDER_FIELDS, has_id.alias("has_id"),
+                          (has_id & short).alias("usable"), reason.alias("reason"))
 
 
 def classify_completions(events: DataFrame, select=computed_once) -> DataFrame:
