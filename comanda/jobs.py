@@ -379,7 +379,10 @@ def complete_orders(spark, tables_dir):
 
 
 def current_order_board(spark, tables_dir, n=orders.BOARD_SIZE):
-    return orders.order_board(complete_orders(spark, tables_dir), n)
+    """The order board after the stream; completions never change which orders are on it."""
+    pipeline = _run_pipeline(spark, tables_dir, "board")
+    newest = orders.latest_orders(pipeline.orders(spark), n)
+    return orders.order_board(lifecycle.apply_completions(newest, pipeline.completed_ids(spark)), n)
 
 
 def order_versions(spark, tables_dir):

@@ -1,11 +1,12 @@
 """Physical plans keep the properties the jobs rely on at scale."""
 
 import datetime as dt
+import re
 
 import pytest
 
 from comanda import jobs
-from comanda.operators import intervals, metrics, orders
+from comanda.operators import intervals, messages, metrics, orders
 from comanda.sources import tables
 
 from helpers import data_dir
@@ -77,3 +78,18 @@ def test_history_is_probed_not_shuffled(spark, stored):
     assert "SortMergeJoin" not in plan
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
     batch.unpersist()
+
+
+def test_order_fields_are_decoded_once(spark):
+    decoded = messages.usable_orders(tables.order_events(spark, data_dir("sf0.001")))
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert len(re.findall(r"_p#\d+\.email", plan)) == 1
+
+
+def test_the_board_takes_its_orders_before_their_status(spark):
+    plan = jobs.current_order_board(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.rindex("GlobalLimit")
