@@ -66,5 +66,9 @@ class BatchTable:
 
 
 def rewrite(df: DataFrame, location: str) -> None:
-    """Replace a derived result table; rewriting with the same rows is a no-op."""
-    df.write.mode("overwrite").parquet(location)
+    """Replace a derived result table; rewriting with the same rows is a no-op.
+
+    Ids and texts made from them are most of what streams write; Zstandard
+    packs them into half the space that Spark's default takes.
+    """
+    df.write.mode("overwrite").option("compression", "zstd").parquet(location)

@@ -446,3 +446,28 @@ def test_earlier_messages_in_later_batches_win(spark, scratch, broadcast):
         "stream_orders_by_food": [("food 10", 1), ("pizza", 1)],
         "stream_orders_by_interval": [(dt.datetime(2025, 6, 1, 1), 1), (dt.datetime(2025, 6, 1, 12), 1)],
     }
+
+
+def test_a_batch_updates_the_state_of_each_order_once(spark, base, scratch):
+    d, stored, events = base
+    p = new_pipeline(spark, f"{scratch}/area", stored)
+    split_dump(f"{d}/order_events.parquet", f"{scratch}/topic", parts=1)
+    queries = p.start(spark, event_stream(spark, f"{scratch}/topic"), f"{scratch}/ck")
+    run_to_end(queries)
+    updated = sum(s["numRowsUpdated"] for progress in queries.queries[0].recentProgress
+                  for s in progress["stateOperators"])
+    named = messages.usable_orders(events).select("id").union(
+        messages.decode_completions(events).select("order_id"))
+    assert updated == named.distinct().count()
+
+
+def test_parts_are_packed_with_zstandard(spark, base, scratch):
+    _, stored, events = base
+    p = new_pipeline(spark, f"{scratch}/area", stored)
+    run_batch(p, spark, events, f"{scratch}/ck")
+    for table in (p.store.parts, p.completions, p.outbox):
+        parts = [os.path.join(folder, f) for folder, _, files in os.walk(table.location) for f in files
+                 if f.endswith(".parquet") and folder != table.location]
+        codecs = {pq.ParquetFile(f).metadata.row_group(0).column(0).compression
+                  for f in parts if pq.ParquetFile(f).metadata.num_row_groups}
+        assert codecs == {"ZSTD"}
