@@ -28,6 +28,8 @@ ORDER = 5
 SLICE_BYTES = 32_000_000
 # Weights are packed for the slices that asked for them, so many at a time.
 PACKED_WEIGHTS = 500_000
+# Slices are written, and moved to their weights: a fifth less room than at level 1.
+PACKING_LEVEL = 9
 SHORT_BYTES = 32
 HELD_SHARE, MARGIN, LEAST_TEXTS = 0.99, 0.3, 30
 
@@ -44,12 +46,20 @@ def _runs(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _distinct_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct runs of all texts and how often each occurs."""
-    parts = [np.unique(_runs(part)[0], return_counts=True) for part in text_slices(texts)]
-    runs, at = np.unique(np.concatenate([np.empty(0, np.int64), *(p[0] for p in parts)]),
-                         return_inverse=True)
-    counts = np.concatenate([np.empty(0, np.int64), *(p[1] for p in parts)])
-    return runs, np.bincount(at, counts, len(runs)).astype(np.int64)
+    """The distinct runs of all texts and how often each occurs.
+
+    Each part is added to the runs before it, so that memory holds every run
+    once, however many parts repeat it.
+    """
+    runs, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    for part in text_slices(texts):
+        found, n = np.unique(_runs(part)[0], return_counts=True)
+        runs, counts = np.append(runs, found), np.append(counts, n)
+        order = np.argsort(runs, kind="stable")  # fast, as both halves are sorted
+        runs, counts = runs[order], counts[order]
+        first = np.flatnonzero(np.append(True, runs[1:] != runs[:-1])[:len(runs)])
+        runs, counts = runs[first], np.add.reduceat(counts, first)
+    return runs, counts
 
 
 def _keys(runs: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
@@ -63,9 +73,8 @@ def _keys(runs: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
 
 
 def _packed(rows: pa.RecordBatch) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema,
-                           options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+    sink, codec = pa.BufferOutputStream(), pa.Codec("zstd", compression_level=PACKING_LEVEL)
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression=codec)) as stream:
         stream.write_batch(rows)
     return sink.getvalue().to_pybytes()
 
