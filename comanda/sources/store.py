@@ -134,11 +134,15 @@ class StreamedOrderStore(OrderStore):
         own = first_in_log_order(own)
         if not self.base or not stored:
             return own
-        base = spark.read.schema(STORE_SCHEMA).parquet(self.base).select(*columns)
+        base = self.stored_orders(spark).select(*columns)
         if only is not None:
             base = base.join(only.select("id"), "id", "left_semi")
         return own.unionByName(base, allowMissingColumns=True)
 
+    def stored_orders(self, spark: SparkSession) -> DataFrame:
+        """The orders of ``base``."""
+        return spark.read.schema(STORE_SCHEMA).parquet(self.base)
+
     def scan(self, spark: SparkSession) -> DataFrame:
         return self.first_versions(spark).select(*STORE_COLUMNS)
 

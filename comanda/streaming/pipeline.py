@@ -137,7 +137,17 @@ class OrderPipeline:
         """Every state of each order, valid from ``valid_from`` until before ``valid_to``."""
         done = (self.completions.read(spark).groupBy(F.col("order_id").alias("id"))
                 .agg(F.min("broker_ts").alias("completed_at")))
-        return order_versions(self.store.first_versions(spark), done)
+        # Streamed orders are grouped by id and meet their completions right there;
+        # together with the stored ones they would have to be moved once more.
+        streamed = order_versions(self.store.first_versions(spark, stored=False), done)
+        if not self.store.base:
+            return streamed
+        never = F.lit(None).cast("timestamp")
+        stored, completed = self.store.stored_orders(spark), F.col("order_completed").eqNullSafe(F.lit(1))
+        # No message changes an order that was stored as completed.
+        final = stored.where(completed).select("*", never.alias("valid_from"), never.alias("valid_to"))
+        still_open = stored.where(~completed).withColumn("broker_ts", never)
+        return streamed.unionByName(order_versions(still_open, done)).unionByName(final)
 
     def notices(self, spark: SparkSession) -> DataFrame:
         """The customer outbox: a notice for each new order and each completion message.

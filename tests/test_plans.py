@@ -7,7 +7,10 @@ import pytest
 
 from comanda import jobs
 from comanda.operators import intervals, messages, metrics, orders
+from comanda.schema import COMPLETION_SCHEMA, STORE_SCHEMA
 from comanda.sources import tables
+from comanda.sources.store import StreamedOrderStore
+from comanda.streaming.pipeline import OrderPipeline
 
 from helpers import data_dir
 
@@ -93,3 +96,27 @@ def test_order_fields_are_decoded_once(spark):
 def test_the_board_takes_its_orders_before_their_status(spark):
     plan = jobs.current_order_board(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join") < plan.rindex("GlobalLimit")
+
+
+def test_versions_move_no_order_twice_and_none_stored_as_completed(spark, scratch):
+    base, noon = f"{scratch}/base", dt.datetime(2025, 6, 1, 12)
+    spark.createDataFrame([(i, None, None, None, None, None, None, status) for i, status in
+                           [("done", 1), ("open", 0), ("unknown", None), ("waits", 0)]],
+                          STORE_SCHEMA).write.parquet(base)
+    pipeline = OrderPipeline(f"{scratch}/area", StreamedOrderStore(f"{scratch}/orders", base=base))
+    pipeline.prepare(spark, f"{scratch}/checkpoint")
+    pipeline.completions.write(spark.createDataFrame(
+        [(0, n, noon, i, None, "run") for n, i in enumerate(["done", "open", "unknown"])], COMPLETION_SCHEMA), "part")
+
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        versions = pipeline.versions(spark)
+        plan = plan_of(versions)
+        found = {(r.id, r.order_completed, r.valid_from, r.valid_to) for r in versions.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert found == {("done", 1, None, None), ("waits", 0, None, None), ("open", 0, None, noon),
+                     ("open", 1, noon, None), ("unknown", None, None, noon), ("unknown", 1, noon, None)}
+    assert "Exchange" not in plan[:plan.index("Union")]
+    assert "PushedFilters: [EqualNullSafe(order_completed,1)]" in plan[plan.rindex("Exchange"):]
