@@ -13,10 +13,12 @@ share that is left to shorter runs.  So unknown runs need no rows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,9 +28,11 @@ from comanda.llm.arrays import in_groups, text_bytes, text_slices
 
 ORDER = 5
 SLICE_BYTES = 32_000_000
+# Slices are packed in parts of this size, so that no more of one is unpacked at a time.
+PART_BYTES = 4_000_000
 # Weights are packed for the slices that asked for them, so many at a time.
 PACKED_WEIGHTS = 500_000
-# Slices are written, and moved to their weights: a fifth less room than at level 1.
+# A fifth less room than at level 1.
 PACKING_LEVEL = 9
 SHORT_BYTES = 32
 HELD_SHARE, MARGIN, LEAST_TEXTS = 0.99, 0.3, 30
@@ -45,13 +49,14 @@ def _runs(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
     return runs, offsets
 
 
-def _distinct_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct runs of all texts and how often each occurs.
+def _distinct_runs(texts: pa.Array,
+                   known: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs of all texts, and ``known`` ones, and how often each occurs.
 
     Each part is added to the runs before it, so that memory holds every run
     once, however many parts repeat it.
     """
-    runs, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    runs, counts = known or (np.empty(0, np.int64), np.empty(0, np.int64))
     for part in text_slices(texts):
         found, n = np.unique(_runs(part)[0], return_counts=True)
         runs, counts = np.append(runs, found), np.append(counts, n)
@@ -72,15 +77,33 @@ def _keys(runs: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
             [key(size, runs >> 8) for size in range(ORDER)])
 
 
-def _packed(rows: pa.RecordBatch) -> bytes:
+def _packed(*parts: pa.RecordBatch) -> bytes:
     sink, codec = pa.BufferOutputStream(), pa.Codec("zstd", compression_level=PACKING_LEVEL)
-    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression=codec)) as stream:
-        stream.write_batch(rows)
+    with pa.ipc.new_stream(sink, parts[0].schema, options=pa.ipc.IpcWriteOptions(compression=codec)) as stream:
+        for part in parts:
+            stream.write_batch(part)
     return sink.getvalue().to_pybytes()
 
 
-def _unpacked(data: pa.Scalar) -> pa.RecordBatch:
-    return pa.ipc.open_stream(data.as_buffer()).read_next_batch()
+def _unpacked(data: pa.Scalar) -> Iterator[pa.RecordBatch]:
+    """The packed parts, one after the other."""
+    yield from pa.ipc.open_stream(data.as_buffer())
+
+
+def _in_parts(rows: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """The rows in runs of about ``size`` bytes of text."""
+    first = 0
+    for texts in text_slices(rows["text"], size):
+        yield rows.slice(first, len(texts))
+        first += len(texts)
+
+
+def _with_places(parts: Iterator[pa.RecordBatch], places: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Each part with those of the ``places``, counted over all parts, that lie in it."""
+    first = 0
+    for part in parts:
+        yield part, places[(places >= first) & (places < first + len(part))] - first
+        first += len(part)
 
 
 def _in_slices(documents: DataFrame) -> DataFrame:
@@ -89,13 +112,12 @@ def _in_slices(documents: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            first = 0
-            for part in text_slices(batch["text"], SLICE_BYTES):
-                rows = batch.slice(first, len(part))
+            for rows in _in_parts(batch, SLICE_BYTES):
                 ids = rows["doc_id"].cast(pa.string()).to_pylist()
+                packed = _packed(*_in_parts(rows, PART_BYTES))
                 yield pa.record_batch({"slice": [number], "doc_ids": pa.array([ids], pa.list_(pa.string())),
-                                       "rows": pa.array([_packed(rows)], pa.binary())})
-                first, number = first + len(part), number + 1
+                                       "rows": pa.array([packed], pa.binary())})
+                number += 1
 
     return documents.mapInArrow(cut, "slice long, doc_ids array<string>, rows binary")
 
@@ -116,11 +138,13 @@ def count_runs(slices: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, places in zip(batch["rows"], batch["learnt"]):
-                runs, n = _distinct_runs(_unpacked(rows)["text"].take(places.values))
-                yield pa.record_batch({"run": runs, "n": n})
+                found = None
+                for part, learnt in _with_places(_unpacked(rows), places.values.to_numpy()):
+                    found = _distinct_runs(part["text"].take(pa.array(learnt)), found)
+                yield pa.record_batch({"run": found[0], "n": found[1]})
 
-    found = slices.where(F.size("learnt") > 0).select("rows", "learnt")
-    return found.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    trusted = slices.where(F.size("learnt") > 0).select("rows", "learnt")
+    return trusted.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
 
 
 def _discount(row: T.Row | None) -> Column:
@@ -181,7 +205,10 @@ def _runs_asked_for(slices: DataFrame) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, rows in zip(batch["slice"], batch["rows"]):
-                ending, before = _keys(_distinct_runs(_unpacked(rows)["text"])[0])
+                found = None
+                for part in _unpacked(rows):
+                    found = _distinct_runs(part["text"], found)
+                ending, before = _keys(found[0])
                 keys = np.unique(np.concatenate([np.unique(k) for k in ending + before]))
                 yield pa.record_batch({"slice": np.full(len(keys), number.as_py()), "key": keys})
 
@@ -207,14 +234,19 @@ def _for_slices(weights: DataFrame) -> DataFrame:
     return weights.select("slice", "key", "step", "back").mapInArrow(pack, "slice long, rows binary")
 
 
-def _text_bits(texts: pa.Array, model: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Bits that each text costs under the packed weights, and its bytes."""
-    parts = [_unpacked(rows) for rows in model]
+def _lookup(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted keys with their ``step`` and ``back``, and one more key above all others."""
+    parts = [part for rows in packed for part in _unpacked(rows)]
     keys = np.concatenate([*(np.cumsum(part["key"]) for part in parts), [np.iinfo(np.int64).max]])
     order = np.argsort(keys)
-    keys = keys[order]
     step, back = (np.concatenate([*(part[name] for part in parts), np.zeros(1, np.float32)])[order]
                   for name in ("step", "back"))
+    return keys[order], step, back
+
+
+def _text_bits(texts: pa.Array, model: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Bits that each text costs under the model's weights, and its bytes."""
+    keys, step, back = model
 
     def weights(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         at = np.searchsorted(keys, wanted)
@@ -232,26 +264,33 @@ def _text_bits(texts: pa.Array, model: pa.ChunkedArray) -> tuple[np.ndarray, np.
     return np.concatenate(bits), np.concatenate(sizes)
 
 
-def _scored(slices: DataFrame, model: DataFrame, document: T.StructType) -> DataFrame:
-    """Every ``document`` with its ``lang``, ``bits``, ``bytes`` and whether it is ``held_out``."""
-    def score(rows: pa.Table, weights: pa.Table) -> pa.Table:
+def _scored(slices: DataFrame, trusted: DataFrame, model: DataFrame, document: T.StructType) -> DataFrame:
+    """Every ``document`` with its ``lang``, ``bits``, ``bytes`` and whether it is ``held_out``.
+
+    Weights and places are moved to the slices, which stay where they are if
+    their table is bucketed by ``slice``.
+    """
+    def score(slices: pa.Table, needed: pa.Table) -> pa.Table:
+        weights = _lookup(needed["rows"].drop_null())
+        places = pc.list_flatten(needed["held_out"]).to_numpy()
         found = []
-        for packed, held_out in zip(rows["rows"], rows["held_out"]):
-            batch = _unpacked(packed)
-            bits, sizes = _text_bits(batch["text"], weights["rows"])
-            held = np.zeros(len(batch), bool)
-            held[held_out.as_py() or []] = True
-            found.append(pa.table({
-                "document": batch.select(document.names).to_struct_array(),
-                "lang": batch["lang"].cast(pa.string()), "bits": bits, "bytes": sizes, "held_out": held}))
+        for packed in slices["rows"]:
+            for part, held_out in _with_places(_unpacked(packed), places):
+                bits, sizes = _text_bits(part["text"], weights)
+                held = np.zeros(len(part), bool)
+                held[held_out] = True
+                found.append(pa.table({
+                    "document": part.select(document.names).to_struct_array(),
+                    "lang": part["lang"].cast(pa.string()), "bits": bits, "bytes": sizes, "held_out": held}))
         return pa.concat_tables(found)
 
     schema = T.StructType([T.StructField("document", document), T.StructField("lang", T.StringType()),
                            T.StructField("bits", T.DoubleType()), T.StructField("bytes", T.LongType()),
                            T.StructField("held_out", T.BooleanType())])
-    weights = _for_slices(_runs_asked_for(slices).join(model, "key"))
-    return (slices.select("slice", "rows", "held_out").groupBy("slice")
-            .cogroup(weights.groupBy("slice")).applyInArrow(score, schema))
+    needed = _for_slices(_runs_asked_for(slices).join(model, "key")).unionByName(
+        trusted.select("slice", "held_out"), allowMissingColumns=True)
+    return (slices.select("slice", "rows").groupBy("slice")
+            .cogroup(needed.groupBy("slice")).applyInArrow(score, schema))
 
 
 def judge(documents: DataFrame, trusted_ids: DataFrame, area: str,
@@ -273,12 +312,19 @@ def judge(documents: DataFrame, trusted_ids: DataFrame, area: str,
     columns = columns or documents.columns
     document = documents.select(columns).schema
     needed = list(dict.fromkeys([*columns, "doc_id", "lang", "text"]))
-    _in_slices(documents.select(needed)).write.parquet(f"{area}/slices")
-    slices = spark.read.parquet(f"{area}/slices")
-    _trusted_places(slices, trusted_ids).write.parquet(f"{area}/trusted")
-    slices = slices.select("slice", "rows").join(spark.read.parquet(f"{area}/trusted"), "slice", "left")
-    model = train(count_runs(slices), area)
-    _scored(slices, model, document).write.parquet(f"{area}/scored")
+    # Spark knows the buckets of tables only.  This one leaves the catalog again below.
+    table = f"slices_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        (_in_slices(documents.select(needed)).write.format("parquet").bucketBy(buckets, "slice")
+         .option("path", f"{area}/slices").saveAsTable(table))
+        slices = spark.table(table)
+        _trusted_places(slices, trusted_ids).write.parquet(f"{area}/trusted")
+        trusted = spark.read.parquet(f"{area}/trusted")
+        model = train(count_runs(slices.join(trusted, "slice")), area)
+        _scored(slices, trusted, model, document).write.parquet(f"{area}/scored")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
     scored = spark.read.parquet(f"{area}/scored")
 
     held_out = scored.where("held_out")
