@@ -2,14 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Working arrays hold eight bytes or more for each byte of text.
 SLICE_BYTES = 1_000_000
+BATCH_SIZE_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "2m"):
+    """Tables written inside this block pass rows to Python in batches of about ``size``.
+
+    Spark's own batches hold up to 10,000 texts, which every task keeps twice,
+    in the executor and in Python.  The session's setting is restored afterwards.
+    """
+    before = spark.conf.get(BATCH_SIZE_KEY)
+    spark.conf.set(BATCH_SIZE_KEY, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SIZE_KEY, before)
 
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.LargeStringArray]:
@@ -37,12 +55,12 @@ def text_bytes(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def in_groups(arrays: Iterator[np.ndarray], size: int) -> Iterator[list[np.ndarray]]:
-    """The arrays in lists that hold ``size`` values or little more."""
+def in_groups(arrays: Iterator[np.ndarray], size: int, measure: Callable = len) -> Iterator[list[np.ndarray]]:
+    """The arrays in lists that hold ``size`` values, or what ``measure`` tells, or little more."""
     group, held = [], 0
     for array in arrays:
         group.append(array)
-        held += len(array)
+        held += measure(array)
         if held >= size:
             yield group
             group, held = [], 0

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comanda.llm.arrays import text_slices
+from comanda.llm.arrays import small_batches, text_slices
 from comanda.llm.components import connected_components
 from comanda.llm.words import Words, mixed, powers
 
@@ -195,7 +195,8 @@ def near_duplicates(documents: DataFrame, area: str, shingle_words: int = 5,
     spark = documents.sparkSession
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.option("compression", "zstd").parquet(f"{area}/{name}")
+        with small_batches(spark):
+            rows.write.option("compression", "zstd").parquet(f"{area}/{name}")
         return spark.read.parquet(f"{area}/{name}")
 
     documents = documents.select(F.col("doc_id").cast("long"), "text")

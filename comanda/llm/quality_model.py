@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from comanda.llm.arrays import in_groups, text_bytes, text_slices
+from comanda.llm.arrays import in_groups, small_batches, text_bytes, text_slices
 
 ORDER = 5
 SLICE_BYTES = 32_000_000
@@ -108,16 +108,15 @@ def _with_places(parts: Iterator[pa.RecordBatch], places: np.ndarray) -> Iterato
 
 def _in_slices(documents: DataFrame) -> DataFrame:
     """``slice``, its ``doc_ids`` and its ``rows``, compressed, of about
-    SLICE_BYTES of text each.  Final once written."""
+    SLICE_BYTES each, however small the batches are.  Final once written."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for rows in _in_parts(batch, SLICE_BYTES):
-                ids = rows["doc_id"].cast(pa.string()).to_pylist()
-                packed = _packed(*_in_parts(rows, PART_BYTES))
-                yield pa.record_batch({"slice": [number], "doc_ids": pa.array([ids], pa.list_(pa.string())),
-                                       "rows": pa.array([packed], pa.binary())})
-                number += 1
+        parts = (part for batch in batches for part in _in_parts(batch, PART_BYTES))
+        for rows in in_groups(parts, SLICE_BYTES, lambda part: part.nbytes):
+            ids = [doc_id for part in rows for doc_id in part["doc_id"].cast(pa.string()).to_pylist()]
+            yield pa.record_batch({"slice": [number], "doc_ids": pa.array([ids], pa.list_(pa.string())),
+                                   "rows": pa.array([_packed(*rows)], pa.binary())})
+            number += 1
 
     return documents.mapInArrow(cut, "slice long, doc_ids array<string>, rows binary")
 
@@ -316,13 +315,14 @@ def judge(documents: DataFrame, trusted_ids: DataFrame, area: str,
     table = f"slices_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     try:
-        (_in_slices(documents.select(needed)).write.format("parquet").bucketBy(buckets, "slice")
-         .option("path", f"{area}/slices").saveAsTable(table))
-        slices = spark.table(table)
-        _trusted_places(slices, trusted_ids).write.parquet(f"{area}/trusted")
-        trusted = spark.read.parquet(f"{area}/trusted")
-        model = train(count_runs(slices.join(trusted, "slice")), area)
-        _scored(slices, trusted, model, document).write.parquet(f"{area}/scored")
+        with small_batches(spark):
+            (_in_slices(documents.select(needed)).write.format("parquet").bucketBy(buckets, "slice")
+             .option("path", f"{area}/slices").saveAsTable(table))
+            slices = spark.table(table)
+            _trusted_places(slices, trusted_ids).write.parquet(f"{area}/trusted")
+            trusted = spark.read.parquet(f"{area}/trusted")
+            model = train(count_runs(slices.join(trusted, "slice")), area)
+            _scored(slices, trusted, model, document).write.parquet(f"{area}/scored")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
     scored = spark.read.parquet(f"{area}/scored")
