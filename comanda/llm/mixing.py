@@ -105,20 +105,20 @@ def mix(documents: DataFrame, size: Column, block_size: int,
     numbers = spark.broadcast(pa.array(names, pa.string()))
 
     buckets = min(max((everything.rows or 0) // BUCKET_ROWS, 1), BUCKETS)
+    stream = source if weights is None else F.when(source.isin(list(weights)), source)
+    key = F.xxhash64(*map(_hashable, documents.schema))
+    # One key for both, so that documents are summed and joined where they were moved once.
     rows = documents.select(
-        F.struct("*").alias("document"), size.alias("size"),
-        (source if weights is None else F.when(source.isin(list(weights)), source)).alias("stream"),
-        F.xxhash64(*map(_hashable, documents.schema)).alias("key")
-    ).withColumn("bucket", F.pmod("key", F.lit(buckets)).cast("int"))
+        F.struct("*").alias("document"), size.alias("size"), key.alias("key"),
+        F.struct(stream.alias("stream"), F.pmod(key, F.lit(buckets)).cast("int").alias("bucket")).alias("part"))
     # Sizes are summed over buckets first, so no task orders a whole source.
-    order = Window.partitionBy("stream").orderBy("bucket")
-    before = rows.groupBy("stream", "bucket").agg(F.sum("size").alias("sum")).select(
-        F.col("stream").alias("of"), F.col("bucket").alias("part"),
-        (F.sum("sum").over(order) - F.col("sum")).alias("before"))
-    within = F.sum("size").over(Window.partitionBy("stream", "bucket").orderBy("key")
+    order = Window.partitionBy("part.stream").orderBy("part.bucket")
+    before = rows.groupBy("part").agg(F.sum("size").alias("sum")).select(
+        "part", (F.sum("sum").over(order) - F.col("sum")).alias("before"))
+    within = F.sum("size").over(Window.partitionBy("part").orderBy("key")
                                 .rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    same = F.col("stream").eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("part"))
-    placed = (rows.withColumn("within", within).join(before, same)
+    placed = (rows.withColumn("within", within).join(before, "part")
+              .withColumn("stream", F.col("part.stream"))
               .withColumn("place", F.col("before") + F.col("within"))
               .withColumn("block", F.floor(F.col("place") / block_size)))
 
