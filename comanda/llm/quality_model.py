@@ -98,6 +98,17 @@ def _in_parts(rows: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
         first += len(texts)
 
 
+def _parts_of_all(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in such runs, wherever one batch ends and the next begins."""
+    rest = None
+    for batch in batches:
+        if len(batch):
+            *full, rest = _in_parts(batch if rest is None else pa.concat_batches([rest, batch]), size)
+            yield from full
+    if rest is not None:
+        yield rest
+
+
 def _with_places(parts: Iterator[pa.RecordBatch], places: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Each part with those of the ``places``, counted over all parts, that lie in it."""
     first = 0
@@ -111,8 +122,7 @@ def _in_slices(documents: DataFrame) -> DataFrame:
     SLICE_BYTES each, however small the batches are.  Final once written."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        parts = (part for batch in batches for part in _in_parts(batch, PART_BYTES))
-        for rows in in_groups(parts, SLICE_BYTES, lambda part: part.nbytes):
+        for rows in in_groups(_parts_of_all(batches, PART_BYTES), SLICE_BYTES, lambda part: part.nbytes):
             ids = [doc_id for part in rows for doc_id in part["doc_id"].cast(pa.string()).to_pylist()]
             yield pa.record_batch({"slice": [number], "doc_ids": pa.array([ids], pa.list_(pa.string())),
                                    "rows": pa.array([_packed(*rows)], pa.binary())})
